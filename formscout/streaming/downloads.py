@@ -20,8 +20,9 @@ EMITTED_SCHEMA = "url string, run_id string, file_hash string, host string, batc
 
 
 def first_sightings(batch: DataFrame) -> DataFrame:
-    """Per URL in a batch, the row of its earliest run."""
-    first = F.min_by(F.struct("run_id", "file_hash", "host"), "run_id")
+    """Per URL in a batch, the row of its earliest run (smallest hash, then host, if
+    that run's rows disagree)."""
+    first = F.min(F.struct("run_id", "file_hash", "host"))
     return batch.groupBy("url").agg(first.alias("f")).select("url", "f.run_id", "f.file_hash", "f.host")
 
 
