@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formscout.functions.text import TITLE, phrase_match, term_flag, TITLE_WITH_SUFFIX
+from formscout.operators.skew import salted_join
 from formscout.operators.units import unit_hosts, update_units
 
 
@@ -41,7 +42,7 @@ def check_files(files: DataFrame, texts: DataFrame, phrase: str = TITLE,
     Adds ``is_match`` (null when unreadable) and ``error`` ('missing' without a text
     row, the text's error for unreadable pages, else null).
     """
-    checked = files.join(text_checks(texts, phrase, exclude, max_pages), "file_hash", "left")
+    checked = salted_join(files, text_checks(texts, phrase, exclude, max_pages), "file_hash", "left")
     error = (F.when(F.col("readable").isNull(), F.lit("missing"))
              .when(~F.col("readable"), F.col("text_error")))
     return checked.withColumn("error", error).withColumn(
@@ -81,7 +82,7 @@ def classify_pairs(download_log: DataFrame, units: DataFrame, texts: DataFrame,
     """Verdicts per attributed (unit_id, path) and the quarantine of unreadable paths."""
     hosts = unit_hosts(units)
     verdicts, quarantine = host_verdicts(download_log, texts, hosts, phrase, exclude, max_pages)
-    per_unit = verdicts.join(hosts, "host", "inner").select("unit_id", "path", "is_match")
+    per_unit = salted_join(verdicts, hosts, "host").select("unit_id", "path", "is_match")
     return per_unit, quarantine
 
 
@@ -96,7 +97,7 @@ def matches_per_unit(verdicts: DataFrame) -> DataFrame:
 
 def matches_per_unit_from_hosts(host_level_verdicts: DataFrame, units: DataFrame) -> DataFrame:
     """``matches_per_unit`` computed once per host and then given to the host's units."""
-    return matches_by_host(host_level_verdicts).join(unit_hosts(units), "host", "inner").select(
+    return salted_join(unit_hosts(units), matches_by_host(host_level_verdicts), "host").select(
         "unit_id", "n_matches")
 
 

@@ -18,6 +18,7 @@ from formscout.operators.classify import with_term_flag
 from formscout.operators.fetch import document_hashes
 from formscout.operators.links import header
 from formscout.operators.ranking import number_within
+from formscout.operators.skew import salted_join
 
 NOT_FOUND = "SBC not found via crawling"
 NO_PAGE = "no page"
@@ -85,7 +86,7 @@ def attribute_failures(failures: DataFrame, unit_domains: DataFrame, skip=()) ->
     if skip:
         f = f.filter(~F.col("domain").isin(skip))
         ud = ud.filter(~F.col("domain").isin(skip))
-    return f.join(ud, "domain", "inner").select("url", "unit_id", "domain").distinct()
+    return salted_join(f, ud, "domain").select("url", "unit_id", "domain").distinct()
 
 
 def domain_overlap(failure_domains: DataFrame, unit_domains: DataFrame) -> DataFrame:

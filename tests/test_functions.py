@@ -306,3 +306,16 @@ def test_search_strings_keep_double_space(spark, parts):
     units = _units(spark, [{"unit_id": "u", "name": "ELM CITY ", "state": "TX"}]).repartition(parts)
     got = U.search_strings(units).collect()[0]["query"]
     assert got.startswith("ELM CITY  TX employee health insurance -site:wikipedia.org")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_equals_plain_join(spark, how):
+    from formscout.operators.skew import salted_join
+
+    # "hot" holds most rows of the large side; one key is null, one has no partner.
+    big = spark.createDataFrame([("hot", i) for i in range(400)] + [("cold", 1), ("cold", 1), (None, 2), ("lonely", 3)],
+                                "k string, v int")
+    small = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c"), (None, "n")], "k string, w string")
+    got = sorted(map(tuple, salted_join(big, small, "k", how, rows_per_task=50).collect()), key=repr)
+    want = sorted(map(tuple, big.join(small, "k", how).collect()), key=repr)
+    assert got == want
