@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formscout.operators.partitioning import spread
+
 TEXTS_SCHEMA = "file_hash string, pages array<string>, error string"
 
 
@@ -104,4 +106,4 @@ def extract_texts(documents: DataFrame, extractor: Callable = form_feed_pages, m
     if "file_hash" not in docs.columns:
         docs = docs.withColumn("file_hash", F.md5("body"))
     unique = docs.select("file_hash", "body").dropDuplicates(["file_hash"])
-    return unique.mapInPandas(_extract_batches(extractor, max_pages, timeout), TEXTS_SCHEMA)
+    return spread(unique).mapInPandas(_extract_batches(extractor, max_pages, timeout), TEXTS_SCHEMA)

@@ -2,8 +2,10 @@
 
 Links are pulled from page bodies with regular expressions in the JVM (comments and
 script elements removed first, unclosed markup tolerated) and resolved with
-``resolve_url``. Extraction is a narrow map over the responses: bodies never enter a
-shuffle, and everything downstream works on the small (src_url, url) edge table.
+``resolve_url``. Extraction is a narrow map over the responses: bodies do not enter a
+shuffle (except that an input scanned by fewer tasks than there are cores is first
+spread round-robin), and everything downstream works on the small (src_url, url)
+edge table.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from formscout.functions.urls import (
     DENIED_EXTENSIONS, drop_fragment, hostname_of, is_http, keep_link_type, link_key,
     resolve_url, suffix_candidates, url_path_query,
 )
+from formscout.operators.partitioning import spread
 
 _COMMENT_RE = r"(?s)<!--.*?(?:-->|\z)"
 _SCRIPT_RE = r"(?is)<script\b.*?(?:</script\s*>|\z)"
@@ -49,7 +52,7 @@ def raw_hrefs(pages: DataFrame, anchors_only: bool = False) -> DataFrame:
     """(src_url, href): every href of a/area tags outside comments and scripts, unresolved."""
     pattern = _A_ONLY_RE if anchors_only else _ANCHOR_RE
     hrefs = _unquote(F.regexp_extract_all(_visible_markup(), F.lit(pattern), 1))
-    return pages.select(F.col("url").alias("src_url"), F.explode(hrefs).alias("href"))
+    return spread(pages).select(F.col("url").alias("src_url"), F.explode(hrefs).alias("href"))
 
 
 def extract_links(responses: DataFrame) -> DataFrame:
