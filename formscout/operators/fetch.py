@@ -31,7 +31,8 @@ def resolve_redirects(responses: DataFrame, max_hops: int = 5) -> DataFrame:
     'loop' or 'too_many_redirects'. Only redirecting chains are iterated, one join
     per hop, and the loop stops as soon as no chain is pending.
     """
-    meta = response_meta(responses)
+    # The narrow, de-duplicated metadata is read by every hop: materialise it once.
+    meta = response_meta(responses).checkpoint(eager=True)
     is_redirect = F.col("status").isin(*REDIRECT_STATUSES) & F.col("location").isNotNull()
     start = meta.select(
         "url", F.col("url").alias("cur"), "status", "content_type", "location", "error_class",

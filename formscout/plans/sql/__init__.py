@@ -2,7 +2,7 @@
 
 Each ``<name>.sql`` file is a query over the input tables registered as views under
 their own names (``unit_state``, ``responses`` ...). It states the result of the job
-of the same name in plain SQL, written without reference to the Spark code.
+of the same name in plain SQL, written independently of the Spark code.
 """
 
 from __future__ import annotations

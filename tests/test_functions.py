@@ -88,7 +88,7 @@ def test_resolve_matches_rfc_examples(spark):
 
 
 def _rfc_remove_dots(path: str) -> str:
-    """RFC 3986 section 5.2.4, step by step, as the reference for the property test."""
+    """RFC 3986 section 5.2.4, step by step: the expected values of the property test."""
     inp, out = path, ""
     while inp:
         if inp.startswith("../"):
