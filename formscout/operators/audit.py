@@ -133,3 +133,17 @@ def unit_status_report(units: DataFrame, pages: DataFrame, documents: DataFrame,
              .otherwise(F.lit("matched")))
     return out.select("unit_id", F.col("start_url").isNotNull().alias("has_start_url"),
                       *[v.alias(k) for k, v in cols.items()], stage.alias("stage"))
+
+
+def state_progress(status: DataFrame, units: DataFrame) -> DataFrame:
+    """Per state: units, and how many have a start URL, were crawled, have documents
+    and have a match (from the unit status lines)."""
+    states = units.groupBy("unit_id").agg(F.min("state").alias("state"))
+    s = status.join(states, "unit_id", "left")
+    return s.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_units"),
+        F.count_if("has_start_url").alias("n_with_start_url"),
+        F.count_if(F.col("n_pages") > 0).alias("n_crawled"),
+        F.count_if(F.col("n_documents") > 0).alias("n_with_documents"),
+        F.count_if(F.col("n_matches") > 0).alias("n_matched"),
+    )

@@ -152,3 +152,22 @@ def alternate_candidates(candidates: DataFrame, chosen_units: DataFrame, rank: i
     if rank is not None:
         out = out.filter(F.col("rank") == rank)
     return out.select("unit_id", "searched_at", "rank", "start_url", "name")
+
+
+def search_call_summary(search_responses: DataFrame) -> DataFrame:
+    """Per unit: search calls made, failed, empty and with links, the last call's time
+    and the number of distinct rank-1 links among successful calls.
+
+    Shows quota spent on units that are searched again and again without a result.
+    """
+    calls = search_responses.select("unit_id", "searched_at", "error", _links().alias("items"))
+    ok = F.col("error").isNull()
+    n_links = F.coalesce(F.size("items"), F.lit(0))
+    return calls.groupBy("unit_id").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count_if(~ok).alias("n_failed"),
+        F.count_if(ok & (n_links <= 0)).alias("n_empty"),
+        F.count_if(ok & (n_links > 0)).alias("n_with_links"),
+        F.max("searched_at").alias("last_searched_at"),
+        F.count_distinct(F.when(ok, F.element_at(F.col("items"), 1)["link"])).alias("n_rank1_links"),
+    )

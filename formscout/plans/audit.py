@@ -73,6 +73,11 @@ def unit_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.unit_status_report(units, pages, documents, matches, failed)
 
 
+def state_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Progress of the pipeline per state, from the unit status lines."""
+    return A.state_progress(unit_status_report(spark, data_dir), Tables(spark, data_dir).unit_state)
+
+
 def write_unit_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       run_time: dt.datetime | None = None) -> DataFrame:
     """Write the unit table as a headed, time-stamped CSV report and read it back."""

@@ -52,6 +52,10 @@ def search_result_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.search_result_hosts(S.rank_search_results(Tables(spark, data_dir).search_responses))
 
 
+def search_call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.search_call_summary(Tables(spark, data_dir).search_responses)
+
+
 def alternate_candidates(spark: SparkSession, data_dir: str, rank: int | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     return S.alternate_candidates(_candidates(t), A.leftover_units(t.unit_state), rank)
