@@ -67,7 +67,9 @@ def host_verdicts(download_log: DataFrame, texts: DataFrame, hosts: DataFrame |
     files = download_log.select("host", F.col("relative_path").alias("path"), "file_hash").distinct()
     if hosts is not None:
         files = files.join(hosts.select("host").distinct(), "host", "left_semi")
-    checked = check_files(files, texts, phrase, exclude, max_pages)
+    # Read by both outputs: materialise the narrow checked files once, so the page
+    # arrays are scanned a single time.
+    checked = check_files(files, texts, phrase, exclude, max_pages).checkpoint(eager=True)
     quarantine = checked.filter(F.col("error").isNotNull()).groupBy("path").agg(
         F.min("error").alias("error"))
     verdicts = (checked.filter(F.col("error").isNull())

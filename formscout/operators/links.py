@@ -96,7 +96,11 @@ def in_scope_hosts(hosts: DataFrame, seeds: DataFrame, host_col: str = "link_hos
 
 
 def links_in_scope(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Links whose lower-cased host is a seed host or ends with '.' + a seed host."""
+    """Links whose lower-cased host is a seed host or ends with '.' + a seed host.
+
+    ``links`` is read twice (its distinct hosts, then the rows): pass a materialised
+    table when it is expensive to compute.
+    """
     tagged = links.withColumn("link_host", hostname_of("url"))
     scope = in_scope_hosts(tagged, seeds)
     return tagged.join(scope, "link_host", "left_semi").drop("link_host")
@@ -116,7 +120,7 @@ def robots_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def robots_allowed(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Rows of ``urls`` whose URL the robots rules allow."""
+    """Rows of ``urls`` whose URL the robots rules allow (``urls`` is read twice)."""
     verdicts = robots_verdicts(urls, rules).filter(F.col("allowed")).select("url")
     return urls.join(verdicts, "url", "left_semi")
 

@@ -31,8 +31,8 @@ def distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def links_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return LK.links_in_scope(LK.extract_links(t.responses), LK.seed_hosts(t.unit_state)).select(
-        "src_url", "url")
+    links = LK.extract_links(t.responses).checkpoint(eager=True)
+    return LK.links_in_scope(links, LK.seed_hosts(t.unit_state)).select("src_url", "url")
 
 
 def robots_allowed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,10 @@ def classify_recovered(spark: SparkSession, data_dir: str, term: str = TITLE_WIT
 
 
 def recovery_table(t: Tables, skip=(), term: str = TITLE_WITH_SUFFIX) -> DataFrame:
-    attributed = R.attribute_failures(_failure_domains(t), t.unit_domains, skip)
+    # Both inputs are read several times by the report: materialise them once.
+    attributed = R.attribute_failures(_failure_domains(t), t.unit_domains, skip).checkpoint(eager=True)
     judged = R.classify_recovered(t.responses, t.texts, term).filter(F.col("is_hit")).select("url")
-    hits = judged.join(R.retried_downloads(t.responses), "url", "inner")
+    hits = judged.join(R.retried_downloads(t.responses), "url", "inner").checkpoint(eager=True)
     return R.recovery_report(attributed, hits).select(*RECOVERED_COLUMNS)
 
 
