@@ -24,7 +24,7 @@ def save_table(df: DataFrame, path: str, mode: str = "append", partition_by: lis
     return path
 
 
-def load_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def load_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Scan a state table (this year's or an earlier one) against a declared schema.
 
     Declaring the schema also keeps partition values such as '007' as strings.
