@@ -188,3 +188,116 @@ def test_number_within_spreads_hot_group(spark):
     for g, items in by_group.items():
         items.sort()
         assert [i for _, i in items] == list(range(len(items))), g
+
+
+def _brute_key(url):
+    """Fragment dropped, query arguments sorted by (name, value), scheme and host lower-cased."""
+    base = url.split("#", 1)[0]
+    scheme, rest = base.split(":", 1)
+    netloc_path = rest[2:] if rest.startswith("//") else rest
+    auth, _, tail = netloc_path.partition("/") if "/" in netloc_path.split("?", 1)[0] else (netloc_path.split("?", 1)[0], "", "")
+    path_query = base[len(scheme) + 3 + len(auth):]
+    path, q, query = path_query.partition("?")
+    key = f"{scheme.lower()}://{auth.lower()}{path}"
+    if q:
+        args = query.split("&")
+        args.sort(key=lambda a: (a.split("=", 1)[0], a.split("=", 1)[1] if "=" in a else "", a))
+        key += "?" + "&".join(args)
+    return key
+
+
+def test_link_filters_and_keys_match_python(spark, folder):
+    t = Tables(spark, folder)
+    links = brute_links(html_rows(spark, folder))
+    denied = {d for d in DENIED_EXTENSIONS if d != "pdf"}
+    typed = Counter(l for l in links if _ext(l[1]) not in denied)
+    got = Counter(tuple(r) for r in LK.filter_link_types(LK.extract_links(t.responses)).collect())
+    assert got == typed
+
+    seeds = {_host(r["start_url"]) for r in t.unit_state.collect() if r["start_url"]} - {""}
+    scoped = Counter(l for l in links if any(_host(l[1]) == s or _host(l[1]).endswith("." + s) for s in seeds))
+    edges = LK.extract_links(t.responses).checkpoint(eager=True)
+    got = Counter(tuple(r) for r in LK.links_in_scope(edges, LK.seed_hosts(t.unit_state)).collect())
+    assert got == scoped
+
+    groups = {}
+    for src, url in links:
+        k = (src, _brute_key(url))
+        groups[k] = min(groups.get(k, url), url)
+    got = {(r["src_url"], r["link_key"]): r["url"] for r in LK.distinct_links(edges).collect()}
+    assert got == groups
+
+
+def test_crawl_describes_reached_urls(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    t = Tables(spark, data_dir)
+    meta = {}
+    for r in t.responses.filter(F.col("attempt") == 1).select("url", "status", "headers", "error_class").collect():
+        h = r["headers"] or {}
+        meta.setdefault(r["url"], (r["status"], h.get("content-type"), h.get("location"), r["error_class"]))
+
+    def final(url):
+        seen, cur = [url], url
+        if cur not in meta:
+            return None, "missing"
+        for _ in range(6):
+            status, ct, loc, err = meta[cur]
+            if status in (301, 302, 303, 307, 308) and loc is not None:
+                if len(seen) == 6:
+                    return None, "too_many_redirects"
+                nxt = urljoin(cur, loc)
+                if nxt in seen or nxt not in meta:
+                    return None, "missing"
+                seen.append(nxt)
+                cur = nxt
+                continue
+            return (status, ct), err
+        return None, "too_many_redirects"
+
+    rows = CR.crawl(CR.crawl_seeds(t.unit_state), t.responses, t.rules).collect()
+    assert rows
+    for r in rows:
+        fin, err = final(r["url"])
+        status, ct = fin if fin else (None, None)
+        assert r["status"] == status, r["url"]
+        assert r["content_type"] == (ct.lower() if ct else None), r["url"]
+        assert r["is_document"] == ("pdf" in (ct or "").lower()), r["url"]
+        assert r["error"] == err, r["url"]
+        assert r["host"] == (urlsplit(r["url"]).netloc if "//" in r["url"] else "")
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_page_records_follow_redirect_chains(spark, name):
+    from formscout.operators import fetch as FE
+
+    data_dir = os.path.join(data_root(), name)
+    t = Tables(spark, data_dir)
+    meta = {}
+    for r in t.responses.filter(F.col("attempt") == 1).select("url", "status", "headers").collect():
+        h = r["headers"] or {}
+        meta.setdefault(r["url"], (r["status"], h.get("content-type"), h.get("location")))
+    best = {}
+    for start in meta:
+        cur, seen, ok = start, [start], True
+        while ok:
+            status, ct, loc = meta[cur]
+            if status in (301, 302, 303, 307, 308) and loc is not None:
+                nxt = urljoin(cur, loc)
+                if len(seen) == 6 or nxt in seen or nxt not in meta:
+                    ok = False
+                    break
+                seen.append(nxt)
+                cur = nxt
+                continue
+            break
+        status, ct, _ = meta[cur]
+        if not ok or status != 200 or ct is None:
+            continue
+        host = urlsplit(start).netloc if "//" in start else ""
+        rank = (len(seen) == 1, start)
+        if cur not in best or rank < best[cur][0]:
+            best[cur] = (rank, host, ct.lower())
+    want = {u: (h, c, [u] if "pdf" in c else []) for u, (_, h, c) in best.items()}
+    got = {r["url"]: (r["host"], r["content_type"], list(r["file_urls"]))
+           for r in FE.page_records(FE.resolve_redirects(t.responses)).collect()}
+    assert got == want
