@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formscout.functions.text import TITLE, phrase_match, term_flag, TITLE_WITH_SUFFIX
+from formscout.functions.text import TITLE, TITLE_WITH_SUFFIX, phrase_match, term_flag, value_has_term
 from formscout.operators.skew import salted_join
 from formscout.operators.units import unit_hosts, update_units
 
@@ -123,6 +123,14 @@ def with_term_flag(texts: DataFrame, term: str = TITLE_WITH_SUFFIX, case_sensiti
     return texts.select("file_hash", term_flag("pages", term, case_sensitive).alias("has_term"))
 
 
+def flag_term(df: DataFrame, col: str, term: str = TITLE_WITH_SUFFIX, case_sensitive: bool = True,
+              out: str = "has_term") -> DataFrame:
+    """Add ``out``: does ``col`` contain ``term``? Works on a string column and on
+    arrays of strings nested to any depth; any other type, and null, gives false."""
+    dtype = df.schema[col].dataType
+    return df.withColumn(out, value_has_term(F.col(col), dtype, term, case_sensitive))
+
+
 def purge_candidates(verdicts: DataFrame) -> DataFrame:
     """Paths with at least one verdict and none positive. Unchecked and quarantined
     files never appear, since they have no verdict."""

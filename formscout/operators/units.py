@@ -74,28 +74,31 @@ def conflicting_keys(roster: DataFrame) -> DataFrame:
     return _roster_by_key(roster).filter(F.col("n_variants") > 1).select("unit_id", "n_variants")
 
 
-def constraint_violations(units: DataFrame) -> DataFrame:
-    """Rows breaking the unit table's rules: ``unit_id`` and ``name`` not null,
-    ``unit_id`` unique.
+def constraint_violations(df: DataFrame, key: str = "unit_id",
+                          required: tuple[str, ...] = ("unit_id", "name")) -> DataFrame:
+    """Rows breaking a table's rules: each ``required`` column not null, ``key`` unique.
 
-    One row per broken (rule, unit_id) with the number of rows breaking it; null
-    unit_ids form one group. A single aggregation serves all three rules.
+    One row per broken (rule, key value) with the number of rows breaking it; rules
+    are named ``null_<column>`` and ``duplicate_<key>``, and null keys form one group.
+    A single aggregation on the key serves every rule.
     """
-    per_key = units.groupBy("unit_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("name").isNull()).alias("n_null_name"),
-    )
-    rules = F.array(
-        F.struct(F.lit("null_unit_id").alias("rule"),
-                 F.when(F.col("unit_id").isNull(), F.col("n")).alias("n_rows")),
-        F.struct(F.lit("null_name").alias("rule"),
-                 F.when(F.col("n_null_name") > 0, F.col("n_null_name")).alias("n_rows")),
-        F.struct(F.lit("duplicate_unit_id").alias("rule"),
-                 F.when(F.col("unit_id").isNotNull() & (F.col("n") > 1), F.col("n")).alias("n_rows")),
-    )
-    return (per_key.select("unit_id", F.inline(rules))
+    aggs = [F.count(F.lit(1)).alias("__n")] + [
+        F.count_if(F.col(c).isNull()).alias(f"__null_{c}") for c in required]
+    per_key = df.groupBy(key).agg(*aggs)
+    rules = [
+        F.struct(F.lit(f"null_{c}").alias("rule"),
+                 F.when(F.col(f"__null_{c}") > 0, F.col(f"__null_{c}")).alias("n_rows"))
+        for c in required
+    ] + [F.struct(F.lit(f"duplicate_{key}").alias("rule"),
+                  F.when(F.col(key).isNotNull() & (F.col("__n") > 1), F.col("__n")).alias("n_rows"))]
+    return (per_key.select(F.col(key), F.inline(F.array(*rules)))
             .filter(F.col("n_rows").isNotNull())
-            .select("unit_id", "rule", F.col("n_rows").cast("bigint").alias("n_rows")))
+            .select(F.col(key), "rule", F.col("n_rows").cast("bigint").alias("n_rows")))
+
+
+def units_named(units: DataFrame, name: str) -> DataFrame:
+    """Units whose full name is exactly ``name`` (trailing space included)."""
+    return units.filter(F.col("name") == F.lit(name))
 
 
 def units_to_search(units: DataFrame) -> DataFrame:

@@ -319,3 +319,18 @@ def test_salted_join_equals_plain_join(spark, how):
     got = sorted(map(tuple, salted_join(big, small, "k", how, rows_per_task=50).collect()), key=repr)
     want = sorted(map(tuple, big.join(small, "k", how).collect()), key=repr)
     assert got == want
+
+
+def test_generic_constraints_and_term_flags(spark):
+    df = spark.createDataFrame([("k1", None, "x"), ("k1", "a", None), ("k2", "b", "y")],
+                               "id string, a string, b string")
+    got = sorted((r["rule"], r["id"], r["n_rows"]) for r in U.constraint_violations(df, "id", ("a", "b")).collect())
+    assert got == [("duplicate_id", "k1", 2), ("null_a", "k1", 1), ("null_b", "k1", 1)]
+    nested = spark.createDataFrame([([["no", "Summary of Benefits and Coverage (SBC)"]], "x", 1),
+                                    ([["summary of benefits and coverage (sbc)"]], None, 2)],
+                                   "deep array<array<string>>, s string, n int")
+    flags = C.flag_term(C.flag_term(C.flag_term(nested, "deep"), "s", out="s_flag"), "n", out="n_flag")
+    assert [(r["has_term"], r["s_flag"], r["n_flag"]) for r in flags.collect()] == [(True, False, False), (False, False, False)]
+    assert [r["has_term"] for r in C.flag_term(nested, "deep", case_sensitive=False).collect()] == [True, True]
+    units = _units(spark, [{"unit_id": "u1", "name": "ELM CITY "}, {"unit_id": "u2", "name": "ELM CITY"}])
+    assert [r["unit_id"] for r in U.units_named(units, "ELM CITY ").collect()] == ["u1"]
