@@ -168,3 +168,16 @@ def register_downloads(documents: DataFrame, download_log: DataFrame) -> DataFra
     return documents.join(earlier, "url", "left").select(
         "url", storage_path("url").alias("relative_path"), "file_hash",
         F.when(F.col("__seen"), F.lit("uptodate")).otherwise(F.lit("downloaded")).alias("download_status"))
+
+
+def redirect_report(resolved: DataFrame) -> DataFrame:
+    """Per host (of the first URL, case kept): URLs that redirect, chains ending at a
+    document, broken chains (missing target, loop, too many hops) and the longest
+    chain, to see where sites moved their files."""
+    chains = resolved.filter((F.col("hops") > 0) | F.col("error").isNotNull())
+    is_doc = (F.col("final_status") == 200) & F.coalesce(F.lower("content_type").contains("pdf"), F.lit(False))
+    return chains.groupBy(host_of("url").alias("host")).agg(
+        F.count(F.lit(1)).alias("n_redirects"),
+        F.count_if(is_doc).alias("n_to_documents"),
+        F.count_if(F.col("error").isNotNull()).alias("n_broken"),
+        F.max("hops").alias("max_hops"))

@@ -50,6 +50,10 @@ def resolve_redirects(spark: SparkSession, data_dir: str, max_hops: int = 5) ->
         "url", "final_url", "final_status", "hops", "error")
 
 
+def redirect_report(spark: SparkSession, data_dir: str, max_hops: int = 5) -> DataFrame:
+    return FE.redirect_report(FE.resolve_redirects(Tables(spark, data_dir).responses, max_hops))
+
+
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.page_records(FE.resolve_redirects(Tables(spark, data_dir).responses))
 
