@@ -26,6 +26,23 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, partition_bytes: str = "256m") -> dict[str, str]:
+    """Settings for large inputs on a cluster with ``total_cores`` executor cores.
+
+    Shuffles start with several partitions per core and adaptive execution coalesces
+    them to about ``partition_bytes`` each; scans split files into pieces of the same
+    size, and a partition several times the median and above 512 MB counts as skewed.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 4 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def build_session(app_name: str = "formscout", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings applied."""
