@@ -18,6 +18,7 @@ from formscout.functions.urls import (
     resolve_url, suffix_candidates, url_path_query,
 )
 from formscout.operators.partitioning import spread
+from formscout.operators.skew import salted_join
 
 _COMMENT_RE = r"(?s)<!--.*?(?:-->|\z)"
 _SCRIPT_RE = r"(?is)<script\b.*?(?:</script\s*>|\z)"
@@ -108,14 +109,24 @@ def links_in_scope(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def robots_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Per distinct URL: allowed by its host's rules? Longest matching prefix of
-    path plus query wins, allow wins a tie; no matching rule allows."""
+    path plus query wins, allow wins a tie; no matching rule allows.
+
+    Comparing every URL with every rule of its host costs URLs x rules on a busy host.
+    Instead each URL is cut at the distinct prefix lengths its host's rules use (at
+    most the longest prefix, however many rules there are), and the cuts are
+    equi-joined to the rules on (host, prefix), so only real matches are produced.
+    """
     u = urls.select("url").distinct().select(
         "url", hostname_of("url").alias("rhost"), url_path_query("url").alias("pq"))
-    r = rules.select(F.lower("host").alias("rule_host"), "path_prefix", "allow")
-    cond = (u["rhost"] == r["rule_host"]) & u["pq"].startswith(r["path_prefix"])
-    matched = u.join(r, cond, "left")
-    rank = F.struct(F.length("path_prefix").alias("n"), F.col("allow").cast("int").alias("a"))
-    return matched.groupBy("url").agg(F.max_by("allow", rank).alias("allow")).select(
+    r = rules.select(F.lower("host").alias("rhost"), F.col("path_prefix").alias("prefix"), "allow")
+    lengths = r.groupBy("rhost").agg(F.collect_set(F.length("prefix")).alias("lens"))
+    cuts = salted_join(u, lengths, "rhost", "left").select(
+        "url", "rhost", F.explode_outer("lens").alias("n"), "pq")
+    cuts = cuts.select("url", "rhost", F.expr("substring(pq, 1, n)").alias("prefix"))
+    matched = salted_join(cuts, r, ["rhost", "prefix"], "left")
+    rank = F.struct(F.length("prefix").alias("n"), F.col("allow").cast("int").alias("a"))
+    best = F.max_by("allow", F.when(F.col("allow").isNotNull(), rank))
+    return matched.groupBy("url").agg(best.alias("allow")).select(
         "url", F.coalesce(F.col("allow"), F.lit(True)).alias("allowed"))
 
 
