@@ -37,6 +37,28 @@ def phrase_match(pages: Column | str, phrase: str = TITLE, exclude: str | None =
     return hit
 
 
+# ASCII white space (space, tab, line feed, vertical tab, form feed, carriage return).
+SPACE_RUN = r"[ \t\n\x0B\f\r]+"
+
+
+def collapse_space(text: Column) -> Column:
+    """``text`` with every run of white space replaced by one space."""
+    return F.regexp_replace(text, SPACE_RUN, " ")
+
+
+def first_page_with(pages: Column | str, phrase: str = TITLE, max_pages: int = 3) -> Column:
+    """Number (from 1) of the first of the first ``max_pages`` pages that contains
+    ``phrase`` ignoring case once runs of white space are collapsed on both sides;
+    null when none does. Pages are tested one by one, so the phrase never spans two."""
+    needle = " ".join(phrase.lower().split())
+
+    def test(p: Column) -> Column:
+        return F.coalesce(F.instr(collapse_space(F.lower(p)), needle) > 0, F.lit(False))
+
+    found = F.array_position(F.transform(F.slice(_c(pages), 1, max_pages), test), F.lit(True))
+    return F.when(found > 0, found.cast("int"))
+
+
 def term_flag(pages: Column | str, term: str = TITLE_WITH_SUFFIX, case_sensitive: bool = True) -> Column:
     """True if any page contains ``term``; null pages or elements give false."""
     needle = term if case_sensitive else term.lower()

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formscout.functions.text import TITLE, TITLE_WITH_SUFFIX, phrase_match, term_flag, value_has_term
+from formscout.functions.text import (
+    TITLE, TITLE_WITH_SUFFIX, first_page_with, phrase_match, term_flag, value_has_term,
+)
 from formscout.operators.skew import salted_join
 from formscout.operators.units import unit_hosts, update_units
 
@@ -49,6 +51,27 @@ def check_files(files: DataFrame, texts: DataFrame, phrase: str = TITLE,
         "is_match", F.when(F.col("error").isNull(), F.col("is_match"))).drop("readable", "text_error")
 
 
+def near_misses(texts: DataFrame, download_log: DataFrame, phrase: str = TITLE,
+                max_pages: int = 3) -> DataFrame:
+    """Contents the plain phrase test rejects although one of their first pages holds
+    the phrase once white space is collapsed (a title broken across lines, or with
+    double spaces), with the number of that page and of the stored paths holding the
+    content. These are the forms the strict rule misses.
+
+    Both sides are reduced per content hash before they meet: the text tests are a
+    narrow map over ``texts`` and the path counts a partial aggregation of the log.
+    """
+    page = first_page_with("pages", phrase, max_pages)
+    missed = (texts.filter(F.col("pages").isNotNull())
+              .select("file_hash", phrase_match("pages", phrase, None, max_pages).alias("strict"),
+                      page.alias("page"))
+              .filter(~F.col("strict") & F.col("page").isNotNull()))
+    paths = (download_log.filter(F.col("relative_path").isNotNull())
+             .groupBy("file_hash").agg(F.count_distinct("relative_path").alias("n_paths")))
+    return missed.join(paths, "file_hash", "left").select(
+        "file_hash", "page", F.coalesce(F.col("n_paths"), F.lit(0)).cast("bigint").alias("n_paths"))
+
+
 def quarantine_errors(download_log: DataFrame, texts: DataFrame) -> DataFrame:
     """Stored files that cannot be read, with a non-null error ('timeout' kept as is)."""
     files = download_log.select(F.col("relative_path").alias("path"), "file_hash").distinct()

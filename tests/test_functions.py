@@ -187,6 +187,28 @@ def test_phrase_match_cases(spark):
     assert column(df, phrase_match("pages", max_pages=4)) == [True, True, False, False, True, True]
 
 
+def test_near_misses_only_where_collapsing_space_finds_the_title(spark):
+    title = "Summary of Benefits and Coverage"
+    texts = spark.createDataFrame([
+        ("broken", ["cover", "Summary of\nBenefits and  Coverage"]),   # page 2, line break and double space
+        ("tabs", ["SUMMARY\tOF BENEFITS\r\nAND COVERAGE"]),            # page 1, tab and CR LF
+        ("strict", ["Summary of  Benefits and Coverage", title]),       # plain test already matches
+        ("split", ["Summary of Benefits", "and Coverage"]),             # across two pages
+        ("late", ["a", "b", "c", "Summary of\nBenefits and Coverage"]),  # page 4, beyond the first three
+        ("unread", None),
+        ("nulls", [None, "Summary  of Benefits and Coverage"]),
+        ("unstored", ["Summary of Benefits and\n\nCoverage"]),
+    ], "file_hash string, pages array<string>")
+    log = spark.createDataFrame([
+        ("broken", "full/a.pdf"), ("broken", "full/b.pdf"), ("broken", "full/a.pdf"), ("broken", None),
+        ("tabs", "full/c.pdf"), ("nulls", "full/d.pdf"), ("strict", "full/e.pdf"),
+    ], "file_hash string, relative_path string")
+    got = {r["file_hash"]: (r["page"], r["n_paths"]) for r in C.near_misses(texts, log).collect()}
+    assert got == {"broken": (2, 2), "tabs": (1, 1), "nulls": (2, 1), "unstored": (1, 0)}
+    wider = {r["file_hash"] for r in C.near_misses(texts, log, max_pages=4).collect()}
+    assert wider == {"broken", "tabs", "nulls", "unstored", "late"}
+
+
 def test_term_flag_never_null(spark):
     df = spark.createDataFrame([(None,), ([None],), (["Summary of Benefits and Coverage (SBC)"],),
                                 (["summary of benefits and coverage (sbc)"],)], "pages array<string>")
