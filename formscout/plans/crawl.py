@@ -98,7 +98,7 @@ def crawl_and_log(spark: SparkSession, units: DataFrame, responses: DataFrame, r
     failure log of URLs that could not be processed. Returns the crawl table.
     """
     crawled = CR.crawl(CR.crawl_seeds(units), responses, rules, max_depth)
-    path = save_table(crawled, f"{out_dir}/crawl/{run_id}", "overwrite")
+    path = save_table(crawled, f"{out_dir}/crawl/{run_id}", "error")
     crawled = spark.read.parquet(path)
 
     ok = crawled.filter((F.col("status") == 200) & F.col("content_type").isNotNull()

@@ -8,7 +8,7 @@ from formscout.operators import audit as A
 from formscout.operators import search as S
 from formscout.schemas import UNITS
 from formscout.session import work_dir
-from formscout.sources.state import load_table, save_table
+from formscout.sources.state import load_table, new_tag, save_snapshot
 from formscout.sources.tables import Tables
 
 
@@ -43,8 +43,9 @@ def find_start_urls(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or work_dir(spark, "find_start_urls")
     t = Tables(spark, data_dir)
     updated, candidates = S.find_start_urls(t.unit_state, t.search_responses)
-    save_table(candidates, f"{out_dir}/candidates", "overwrite")
-    path = save_table(updated, f"{out_dir}/units", "overwrite")
+    tag = new_tag()
+    save_snapshot(candidates, f"{out_dir}/candidates", tag)
+    path = save_snapshot(updated, f"{out_dir}/units", tag)
     return load_table(spark, path, UNITS).select("unit_id", "start_url", "is_searched", "searched_at")
 
 

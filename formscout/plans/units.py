@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formscout.operators import units as U
 from formscout.schemas import UNITS
 from formscout.session import work_dir
-from formscout.sources.state import load_table, save_table
+from formscout.sources.state import latest_snapshot, load_table, new_tag, save_snapshot, save_table
 from formscout.sources.tables import Tables
 
 LOAD_UNITS_COLUMNS = ["unit_id", "source_id", "plant", "name1", "name2", "state", "name",
@@ -23,9 +23,10 @@ def load_units(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """
     out_dir = out_dir or work_dir(spark, "load_units")
     roster = Tables(spark, data_dir).roster
-    units_path = save_table(U.load_units(roster), f"{out_dir}/units", "overwrite")
-    save_table(U.rejected_roster_rows(roster), f"{out_dir}/rejected", "overwrite")
-    save_table(U.conflicting_keys(roster), f"{out_dir}/conflicts", "overwrite")
+    tag = new_tag()
+    units_path = save_snapshot(U.load_units(roster), f"{out_dir}/units", tag)
+    save_snapshot(U.rejected_roster_rows(roster), f"{out_dir}/rejected", tag)
+    save_snapshot(U.conflicting_keys(roster), f"{out_dir}/conflicts", tag)
     return load_table(spark, units_path, UNITS).select(*LOAD_UNITS_COLUMNS)
 
 
@@ -49,12 +50,14 @@ def with_host(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_state_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Round trip of the unit table through a state folder: replace, append, scan.
 
-    The earlier year's table is written, replaced, then appended to once more, and
-    scanned back with the declared schema; the result holds every unit twice.
+    The earlier year's table is written as a snapshot, replaced by a newer snapshot,
+    appended to once more, and the latest snapshot is scanned back with the declared
+    schema; the result holds every unit twice.
     """
     out_dir = out_dir or work_dir(spark, "state")
     units = Tables(spark, data_dir).unit_state
-    path = f"{out_dir}/unit_state"
-    save_table(units, path, "overwrite")
-    save_table(units, path, "append")
-    return load_table(spark, path, UNITS)
+    base = f"{out_dir}/unit_state"
+    save_snapshot(units, base)
+    newer = save_snapshot(units, base)
+    save_table(units, newer, "append")
+    return latest_snapshot(spark, base, UNITS)

@@ -77,8 +77,8 @@ UNIT_DOCUMENTS = _struct(
     ("download_status", S), ("host", S), ("run_id", S),
 )
 
-# Log runs already ingested, per log kind.
-INGESTED_RUNS = _struct(("kind", S), ("run_id", S))
+# Log runs already ingested, per log kind, with the attempt whose rows count.
+INGESTED_RUNS = _struct(("kind", S), ("run_id", S), ("attempt", S))
 
 # Headerless CSV run logs, as a crawler appends them: column order is positional.
 CRAWL_LOG_CSV = _struct(("referring_url", S), ("url", S), ("host", S), ("content_type", S))

@@ -1,29 +1,74 @@
-"""State tables on Parquet: append, replace or scan, always with a declared schema.
+"""State tables on Parquet: append, snapshot or scan, always with a declared schema.
 
-A job never overwrites a folder that its own plan reads: each new snapshot of the
-unit table goes to a new folder, and append-only tables are partitioned by run id so
-that replaying a run replaces its partition instead of adding to it.
+Nothing here deletes or replaces data that is already stored. A table that changes
+as a whole (the unit table, a candidate list) is written as a new snapshot folder
+next to the earlier ones and read back as the latest; an append-only table takes new
+rows in folders of their own. Where a retried task or a replayed batch could write
+the same rows twice, each attempt appends under its own attempt id and the rows
+become visible only when the attempt is recorded in a commit table afterwards, so an
+attempt that failed half-way leaves files that no reader ever takes.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+SNAPSHOT_PREFIX = "snapshot="
 
-def save_table(df: DataFrame, path: str, mode: str = "append", partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to ``path`` with mode 'append', 'overwrite' or 'error'.
 
-    With ``partition_by`` and mode 'overwrite', only the partitions present in ``df``
-    are replaced (dynamic partition overwrite).
-    """
+def save_table(df: DataFrame, path: str, mode: str = "append", partition_by: list[str] | None = None) -> str:
+    """Write ``df`` to ``path`` with mode 'append', or 'error' for a new table (the
+    write fails if something is already there). Existing data is never replaced."""
+    if mode not in ("append", "error"):
+        raise ValueError(f"mode must be 'append' or 'error', not {mode!r}")
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
 
+def new_tag(when: dt.datetime | None = None) -> str:
+    """A unique tag that sorts by creation time: 'yyyyMMddTHHmmss' plus a random suffix."""
+    when = when or dt.datetime.now()
+    return f"{when.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+
+
+def save_snapshot(df: DataFrame, base: str, tag: str | None = None) -> str:
+    """Write ``df`` as a new snapshot folder under ``base`` and return its path."""
+    return save_table(df, f"{base.rstrip('/')}/{SNAPSHOT_PREFIX}{tag or new_tag()}", "error")
+
+
+def snapshot_names(spark: SparkSession, base: str) -> list[str]:
+    """Names of the finished snapshot folders under ``base``, oldest first."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    finished = [n for n in names if n.startswith(SNAPSHOT_PREFIX)
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{n}/_SUCCESS"))]
+    return sorted(finished)
+
+
+def latest_snapshot(spark: SparkSession, base: str, schema: StructType | str) -> DataFrame:
+    """The newest finished snapshot under ``base``."""
+    names = snapshot_names(spark, base)
+    if not names:
+        raise FileNotFoundError(f"no snapshot under {base}")
+    return load_table(spark, f"{base.rstrip('/')}/{names[-1]}", schema)
+
+
+def committed(rows: DataFrame, commits: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose (``keys``, attempt) was recorded in ``commits``."""
+    return rows.join(commits.select(*keys, "attempt").distinct(), [*keys, "attempt"], "left_semi")
+
+
 def load_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Scan a state table (this year's or an earlier one) against a declared schema.
 

@@ -1,22 +1,27 @@
 """Emit each document URL only the first time it appears in the download stream.
 
 Within a micro-batch the earliest run of each URL is kept (a reduction on URL); the
-batch is then anti-joined with the URLs emitted by earlier batches, which are kept as
-a table partitioned by batch id. A replayed batch rewrites only its own partition
-and ignores it when looking up what was seen, so retries and restarts never emit a
-URL twice. The table grows with the number of distinct URLs; on a cluster it is the
-natural place for bucketing by URL.
+batch is then anti-joined with the URLs emitted by earlier batches. Emitted rows are
+appended under the batch id and an attempt id of their own, and the attempt is then
+recorded in a commit table; readers, and the lookup of what was seen, take only
+committed attempts. A replayed batch that was committed is skipped, and one that
+failed half-way is written again under a new attempt, so retries and restarts never
+emit a URL twice and nothing is ever deleted. The seen table grows with the number
+of distinct URLs; on a cluster it is the natural place for bucketing by URL.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formscout.sources.state import table_exists
+from formscout.sources.state import committed, load_table, save_table, table_exists
 from formscout.streaming.logs import stream_document_log
 
-EMITTED_SCHEMA = "url string, run_id string, file_hash string, host string, batch bigint"
+EMITTED_SCHEMA = "url string, run_id string, file_hash string, host string, batch bigint, attempt string"
+COMMITS_SCHEMA = "batch bigint, attempt string"
 
 
 def first_sightings(batch: DataFrame) -> DataFrame:
@@ -29,17 +34,24 @@ def first_sightings(batch: DataFrame) -> DataFrame:
 def start_new_downloads_stream(spark: SparkSession, document_dir: str, out_dir: str, checkpoint_dir: str,
                                fmt: str = "parquet", max_files_per_trigger: int | None = None,
                                available_now: bool = True):
-    """Start the stream; emitted rows accumulate in ``out_dir`` (partitioned by batch)."""
+    """Start the stream; emitted rows accumulate under ``out_dir`` (see ``emitted_downloads``)."""
     stream = stream_document_log(spark, document_dir, fmt, max_files_per_trigger)
 
+    rows_path, commits_path = f"{out_dir}/rows", f"{out_dir}/commits"
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        commits = load_table(spark, commits_path, COMMITS_SCHEMA) if table_exists(spark, commits_path) else None
+        if commits is not None and not commits.filter(F.col("batch") == batch_id).isEmpty():
+            return
         firsts = first_sightings(batch.filter(F.col("url").isNotNull()))
-        if table_exists(spark, out_dir):
-            seen = spark.read.schema(EMITTED_SCHEMA).parquet(out_dir).filter(F.col("batch") < batch_id)
+        if commits is not None and table_exists(spark, rows_path):
+            seen = committed(load_table(spark, rows_path, EMITTED_SCHEMA),
+                             commits.filter(F.col("batch") < batch_id), ["batch"])
             firsts = firsts.join(seen.select("url"), "url", "left_anti")
-        (firsts.withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(out_dir))
+        attempt = uuid.uuid4().hex[:12]
+        save_table(firsts.select("*", F.lit(batch_id).cast("bigint").alias("batch"), F.lit(attempt).alias("attempt")),
+                   rows_path, "append", partition_by=["batch", "attempt"])
+        save_table(spark.createDataFrame([(batch_id, attempt)], COMMITS_SCHEMA), commits_path, "append")
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -47,4 +59,10 @@ def start_new_downloads_stream(spark: SparkSession, document_dir: str, out_dir:
 
 
 def emitted_downloads(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(EMITTED_SCHEMA).parquet(out_dir).select("url", "run_id", "file_hash", "host")
+    """Every URL the stream emitted, from committed attempts only."""
+    rows_path, commits_path = f"{out_dir}/rows", f"{out_dir}/commits"
+    if not table_exists(spark, rows_path) or not table_exists(spark, commits_path):
+        return spark.createDataFrame([], EMITTED_SCHEMA).select("url", "run_id", "file_hash", "host")
+    rows = committed(load_table(spark, rows_path, EMITTED_SCHEMA),
+                     load_table(spark, commits_path, COMMITS_SCHEMA), ["batch"])
+    return rows.select("url", "run_id", "file_hash", "host")

@@ -3,13 +3,14 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from formscout.schemas import UNITS
 from formscout.sources import logs as LG
 from formscout.sources.files import read_documents, read_roster
 from formscout.sources.reports import write_report
-from formscout.sources.state import load_table, save_table
+from formscout.sources.state import latest_snapshot, load_table, save_snapshot, save_table
 
 
 def test_roster_csv_keeps_leading_zeros(spark, tmp_path):
@@ -55,11 +56,60 @@ def test_report_name_and_header(spark, tmp_path):
 
 def test_state_table_append_replace_scan(spark, tmp_path, sf0001):
     units = spark.read.schema(UNITS).parquet(os.path.join(sf0001, "unit_state.parquet"))
-    path = str(tmp_path / "units")
-    save_table(units, path, "overwrite")
-    save_table(units.limit(3), path, "append")
-    assert load_table(spark, path, UNITS).count() == units.count() + 3
-    save_table(units, path, "overwrite")
-    back = load_table(spark, path, UNITS)
+    base = str(tmp_path / "units")
+    first = save_snapshot(units, base)
+    save_table(units.limit(3), first, "append")
+    assert latest_snapshot(spark, base, UNITS).count() == units.count() + 3
+    with pytest.raises(ValueError):
+        save_table(units, first, "overwrite")
+    with pytest.raises(Exception):
+        save_table(units, first, "error")
+    save_snapshot(units, base)
+    back = latest_snapshot(spark, base, UNITS)
     assert back.count() == units.count()
     assert back.filter(F.col("unit_id").startswith("0")).count() == units.filter(F.col("unit_id").startswith("0")).count()
+    # The replaced snapshot is kept whole, not deleted.
+    assert load_table(spark, first, UNITS).count() == units.count() + 3
+
+
+def test_copies_are_idempotent_and_never_replace_other_files(spark, tmp_path):
+    from formscout.operators.export import export_files
+
+    store, out = tmp_path / "store", tmp_path / "export"
+    (store / "full").mkdir(parents=True)
+    (store / "full" / "a.pdf").write_bytes(b"%PDF a")
+    (store / "full" / "b.pdf").write_bytes(b"%PDF b")
+    (out / "u2").mkdir(parents=True)
+    (out / "u2" / "b.pdf").write_bytes(b"someone else's file")
+    plan = spark.createDataFrame([
+        ("u1", "full/a.pdf", str(out / "u1" / "a.pdf")),
+        ("u2", "full/b.pdf", str(out / "u2" / "b.pdf")),       # a different file is already there
+        ("u3", "full/missing.pdf", str(out / "u3" / "m.pdf")),
+        ("u4", "../outside.pdf", str(out / "u4" / "o.pdf")),
+        ("u5", "full/a.pdf", str(tmp_path / "elsewhere.pdf")),
+    ], "unit_id string, path string, target_path string")
+
+    def statuses():
+        rows = export_files(plan, str(store), str(out)).collect()
+        return {r["unit_id"]: r["status"] for r in rows}
+
+    assert statuses() == {"u1": "copied", "u2": "failed", "u3": "failed", "u4": "failed", "u5": "failed"}
+    assert (out / "u1" / "a.pdf").read_bytes() == b"%PDF a"
+    assert (out / "u2" / "b.pdf").read_bytes() == b"someone else's file"
+    assert not (tmp_path / "elsewhere.pdf").exists()
+    assert not list(out.rglob("*.part-*"))
+    assert statuses()["u1"] == "present"
+
+
+def test_purge_lists_without_deleting(spark, tmp_path):
+    from formscout.operators.export import purge_files
+
+    (tmp_path / "full").mkdir()
+    (tmp_path / "full" / "x.pdf").write_bytes(b"x")
+    paths = spark.createDataFrame([("full/x.pdf",), ("../x.pdf",), ("/etc/x",), ("a/../../x",)], "path string")
+    rows = {r["path"]: r for r in purge_files(paths, str(tmp_path)).collect()}
+    assert rows["full/x.pdf"]["full_path"] == f"{tmp_path}/full/x.pdf"
+    assert rows["full/x.pdf"]["error"] is None
+    assert all(rows[p]["error"] == "path outside the storage root" for p in ["../x.pdf", "/etc/x", "a/../../x"])
+    assert not any(r["deleted"] for r in rows.values())
+    assert (tmp_path / "full" / "x.pdf").exists()
