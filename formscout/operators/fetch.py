@@ -29,7 +29,8 @@ def resolve_redirects(responses: DataFrame, max_hops: int = 5) -> DataFrame:
     the last two of the final response. A location without a response, a repeated
     URL or running out of hops gives a null final status and the error 'missing',
     'loop' or 'too_many_redirects'. Only redirecting chains are iterated, one join
-    per hop, and the loop stops as soon as no chain is pending.
+    per hop against the responses of redirect targets only, and the loop stops as
+    soon as no chain is pending.
     """
     # The narrow, de-duplicated metadata is read by every hop: materialise it once.
     meta = response_meta(responses).checkpoint(eager=True)
@@ -40,9 +41,15 @@ def resolve_redirects(responses: DataFrame, max_hops: int = 5) -> DataFrame:
         F.lit(None).cast("string").alias("error"))
     done = start.filter(~F.coalesce(is_redirect, F.lit(False)))
     chains = start.filter(F.coalesce(is_redirect, F.lit(False)))
-    lookup = meta.select(F.col("url").alias("next"), F.col("status").alias("n_status"),
-                         F.col("content_type").alias("n_ct"), F.col("location").alias("n_loc"),
-                         F.col("error_class").alias("n_err"), F.lit(True).alias("n_hit"))
+    # Every hop looks up a redirect target, and every target is the resolved location
+    # of some redirecting response: narrow the metadata to those once, so that the
+    # hops join tables bounded by the redirects instead of re-shuffling every URL.
+    targets = meta.filter(F.coalesce(is_redirect, F.lit(False))).select(
+        resolve_url(F.col("url"), F.col("location")).alias("url"))
+    lookup = meta.join(targets, "url", "left_semi").select(
+        F.col("url").alias("next"), F.col("status").alias("n_status"),
+        F.col("content_type").alias("n_ct"), F.col("location").alias("n_loc"),
+        F.col("error_class").alias("n_err"), F.lit(True).alias("n_hit")).checkpoint(eager=True)
     for _ in range(max_hops):
         if chains.isEmpty():
             break

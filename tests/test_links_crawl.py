@@ -152,8 +152,10 @@ def brute_crawl(spark, data_dir, max_depth=2):
     return {u: (d, referrer[u]) for u, d in reached.items()}
 
 
+@pytest.mark.parametrize("broadcast_limit", [CR.FRONTIER_BROADCAST_LIMIT, 0], ids=["broadcast", "shuffle"])
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_crawl_matches_breadth_first_search(spark, name):
+def test_crawl_matches_breadth_first_search(spark, name, broadcast_limit, monkeypatch):
+    monkeypatch.setattr(CR, "FRONTIER_BROADCAST_LIMIT", broadcast_limit)
     data_dir = os.path.join(data_root(), name)
     t = Tables(spark, data_dir)
     crawled = CR.crawl(CR.crawl_seeds(t.unit_state), t.responses, t.rules).collect()
