@@ -6,8 +6,9 @@ appended under the batch id and an attempt id of their own, and the attempt is t
 recorded in a commit table; readers, and the lookup of what was seen, take only
 committed attempts. A replayed batch that was committed is skipped, and one that
 failed half-way is written again under a new attempt, so retries and restarts never
-emit a URL twice and nothing is ever deleted. The seen table grows with the number
-of distinct URLs; on a cluster it is the natural place for bucketing by URL.
+emit a URL twice and nothing is ever deleted. The history of emitted URLs grows with
+the number of distinct URLs; a batch of checked size is broadcast to it, so each
+trigger scans the history's URL column once and shuffles only the batch.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from formscout.streaming.logs import stream_document_log
 
 EMITTED_SCHEMA = "url string, run_id string, file_hash string, host string, batch bigint, attempt string"
 COMMITS_SCHEMA = "batch bigint, attempt string"
+# A micro-batch with at most this many distinct URLs is broadcast to the history.
+BATCH_BROADCAST_LIMIT = 500_000
 
 
 def first_sightings(batch: DataFrame) -> DataFrame:
@@ -43,11 +46,16 @@ def start_new_downloads_stream(spark: SparkSession, document_dir: str, out_dir:
         commits = load_table(spark, commits_path, COMMITS_SCHEMA) if table_exists(spark, commits_path) else None
         if commits is not None and not commits.filter(F.col("batch") == batch_id).isEmpty():
             return
-        firsts = first_sightings(batch.filter(F.col("url").isNotNull()))
+        firsts = first_sightings(batch.filter(F.col("url").isNotNull())).checkpoint(eager=True)
         if commits is not None and table_exists(spark, rows_path):
             seen = committed(load_table(spark, rows_path, EMITTED_SCHEMA),
-                             commits.filter(F.col("batch") < batch_id), ["batch"])
-            firsts = firsts.join(seen.select("url"), "url", "left_anti")
+                             commits.filter(F.col("batch") < batch_id), ["batch"]).select("url")
+            # A batch of checked size is broadcast, so the history is only scanned
+            # for the batch's URLs instead of being shuffled on every trigger.
+            urls = firsts.select("url")
+            probe = F.broadcast(urls) if firsts.count() <= BATCH_BROADCAST_LIMIT else urls
+            already = seen.join(probe, "url", "left_semi")
+            firsts = firsts.join(already, "url", "left_anti")
         attempt = uuid.uuid4().hex[:12]
         save_table(firsts.select("*", F.lit(batch_id).cast("bigint").alias("batch"), F.lit(attempt).alias("attempt")),
                    rows_path, "append", partition_by=["batch", "attempt"])
