@@ -147,3 +147,22 @@ def state_progress(status: DataFrame, units: DataFrame) -> DataFrame:
         F.count_if(F.col("n_documents") > 0).alias("n_with_documents"),
         F.count_if(F.col("n_matches") > 0).alias("n_matched"),
     )
+
+
+def document_versions(download_log: DataFrame) -> DataFrame:
+    """Per stored path: its URL, the runs that logged it, the distinct contents stored
+    under it, the first and last run, and whether the content changed.
+
+    A download counts as up to date when its URL was stored before, whatever its
+    content; a path with several contents is a form that changed between crawls and
+    was kept in an old version. One aggregation keyed by path (partial aggregation
+    before the shuffle); the log's rows never meet another table.
+    """
+    logged = download_log.filter(F.col("relative_path").isNotNull())
+    return logged.groupBy("relative_path").agg(
+        F.min("url").alias("url"),
+        F.count_distinct("run_id").alias("n_runs"),
+        F.count_distinct("file_hash").alias("n_versions"),
+        F.min("run_id").alias("first_run"),
+        F.max("run_id").alias("last_run"),
+    ).withColumn("changed", F.col("n_versions") > 1)

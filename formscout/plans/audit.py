@@ -73,6 +73,11 @@ def unit_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.unit_status_report(units, pages, documents, matches, failed)
 
 
+def document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored paths with their runs and distinct contents, flagging forms that changed."""
+    return A.document_versions(Tables(spark, data_dir).download_log)
+
+
 def state_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Progress of the pipeline per state, from the unit status lines."""
     return A.state_progress(unit_status_report(spark, data_dir), Tables(spark, data_dir).unit_state)

@@ -356,3 +356,22 @@ def test_generic_constraints_and_term_flags(spark):
     assert [r["has_term"] for r in C.flag_term(nested, "deep", case_sensitive=False).collect()] == [True, True]
     units = _units(spark, [{"unit_id": "u1", "name": "ELM CITY "}, {"unit_id": "u2", "name": "ELM CITY"}])
     assert [r["unit_id"] for r in U.units_named(units, "ELM CITY ").collect()] == ["u1"]
+
+
+def test_document_versions_flag_changed_contents(spark):
+    from formscout.operators.audit import document_versions
+
+    log = spark.createDataFrame([
+        ("http://a.test/f.pdf", "full/1.pdf", "h1", "downloaded", "a.test", "2021-01-01_0000"),
+        ("http://a.test/f.pdf", "full/1.pdf", "h2", "uptodate", "a.test", "2021-02-01_0000"),
+        ("http://a.test/f.pdf", "full/1.pdf", "h2", "uptodate", "a.test", "2021-02-01_0000"),
+        ("http://b.test/g.pdf", "full/2.pdf", "h3", "downloaded", "b.test", "2021-01-01_0000"),
+        ("http://b.test/g.pdf", "full/2.pdf", None, "uptodate", "b.test", "2021-03-01_0000"),
+        ("http://c.test/h.pdf", None, "h4", "downloaded", "c.test", "2021-01-01_0000"),
+    ], "url string, relative_path string, file_hash string, download_status string, host string, run_id string")
+    got = {r["relative_path"]: (r["n_runs"], r["n_versions"], r["first_run"], r["last_run"], r["changed"])
+           for r in document_versions(log).collect()}
+    assert got == {
+        "full/1.pdf": (2, 2, "2021-01-01_0000", "2021-02-01_0000", True),
+        "full/2.pdf": (2, 1, "2021-01-01_0000", "2021-03-01_0000", False),
+    }
