@@ -44,16 +44,23 @@ def save_snapshot(df: DataFrame, base: str, tag: str | None = None) -> str:
 
 
 def snapshot_names(spark: SparkSession, base: str) -> list[str]:
-    """Names of the finished snapshot folders under ``base``, oldest first."""
+    """Names of the finished snapshot folders under ``base``, oldest first.
+
+    A snapshot is finished when its write left the ``_SUCCESS`` marker; where the
+    cluster is set not to write markers, every snapshot folder counts.
+    """
     jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(base)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs = hpath.getFileSystem(conf)
     if not fs.exists(hpath):
         return []
-    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-    finished = [n for n in names if n.startswith(SNAPSHOT_PREFIX)
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{n}/_SUCCESS"))]
-    return sorted(finished)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)
+             if st.isDirectory() and st.getPath().getName().startswith(SNAPSHOT_PREFIX)]
+    if conf.get("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").lower() == "false":
+        return sorted(names)
+    marked = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{n}/_SUCCESS"))]
+    return sorted(marked)
 
 
 def latest_snapshot(spark: SparkSession, base: str, schema: StructType | str) -> DataFrame:

@@ -113,3 +113,12 @@ def test_purge_lists_without_deleting(spark, tmp_path):
     assert all(rows[p]["error"] == "path outside the storage root" for p in ["../x.pdf", "/etc/x", "a/../../x"])
     assert not any(r["deleted"] for r in rows.values())
     assert (tmp_path / "full" / "x.pdf").exists()
+
+
+def test_latest_snapshot_skips_unfinished_writes(spark, tmp_path, sf0001):
+    units = spark.read.schema(UNITS).parquet(os.path.join(sf0001, "unit_state.parquet"))
+    base = str(tmp_path / "units")
+    save_snapshot(units, base)
+    # A folder sorting last but without the marker stands for a write that never finished.
+    (tmp_path / "units" / "snapshot=99999999T999999999999-unfinished").mkdir()
+    assert latest_snapshot(spark, base, UNITS).count() == units.count()
