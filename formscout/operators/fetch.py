@@ -41,18 +41,21 @@ def resolve_redirects(responses: DataFrame, max_hops: int = 5) -> DataFrame:
         F.lit(None).cast("string").alias("error"))
     done = start.filter(~F.coalesce(is_redirect, F.lit(False)))
     chains = start.filter(F.coalesce(is_redirect, F.lit(False)))
-    # Every hop looks up a redirect target, and every target is the resolved location
-    # of some redirecting response: narrow the metadata to those once, so that the
-    # hops join tables bounded by the redirects instead of re-shuffling every URL.
-    targets = meta.filter(F.coalesce(is_redirect, F.lit(False))).select(
-        resolve_url(F.col("url"), F.col("location")).alias("url"))
-    lookup = meta.join(targets, "url", "left_semi").select(
-        F.col("url").alias("next"), F.col("status").alias("n_status"),
-        F.col("content_type").alias("n_ct"), F.col("location").alias("n_loc"),
-        F.col("error_class").alias("n_err"), F.lit(True).alias("n_hit")).checkpoint(eager=True)
+    lookup = None
     for _ in range(max_hops):
         if chains.isEmpty():
             break
+        if lookup is None:
+            # Every hop looks up a redirect target, and every target is the resolved
+            # location of some redirecting response: narrow the metadata to those once,
+            # so that the hops join tables bounded by the redirects instead of
+            # re-shuffling every URL.
+            targets = meta.filter(F.coalesce(is_redirect, F.lit(False))).select(
+                resolve_url(F.col("url"), F.col("location")).alias("url"))
+            lookup = meta.join(targets, "url", "left_semi").select(
+                F.col("url").alias("next"), F.col("status").alias("n_status"),
+                F.col("content_type").alias("n_ct"), F.col("location").alias("n_loc"),
+                F.col("error_class").alias("n_err"), F.lit(True).alias("n_hit")).checkpoint(eager=True)
         step = chains.withColumn("next", resolve_url(F.col("cur"), F.col("location")))
         step = step.join(lookup, "next", "left")
         looped = F.array_contains(F.col("seen"), F.col("next"))
