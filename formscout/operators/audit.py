@@ -88,7 +88,9 @@ def run_summary(crawl_log: DataFrame, download_log: DataFrame, failures: DataFra
 
 def run_start(run_id_col: str = "run_id"):
     """Start of a run: its id read as 'yyyy-MM-dd_HHmm' local time."""
-    return F.try_to_timestamp(F.col(run_id_col), F.lit("yyyy-MM-dd_HHmm")).cast("timestamp_ntz")
+    # Rewritten as an ISO time and cast, so that no session time zone's clock change shifts it.
+    iso = F.regexp_replace(run_id_col, r"^(\d{4}-\d{2}-\d{2})_(\d{2})(\d{2})$", "$1 $2:$3:00")
+    return iso.try_cast("timestamp_ntz")
 
 
 def late_log_rows(crawl_log: DataFrame) -> DataFrame:
@@ -166,3 +168,31 @@ def document_versions(download_log: DataFrame) -> DataFrame:
         F.min("run_id").alias("first_run"),
         F.max("run_id").alias("last_run"),
     ).withColumn("changed", F.col("n_versions") > 1)
+
+
+def unit_history(snapshots: DataFrame) -> DataFrame:
+    """Per unit, its steps: stretches of snapshots with one start URL and scrape outcome.
+
+    ``change`` tells how a step began: 'first', 'outcome' (the URL stayed), 'override' (a
+    new URL with the scrape flag and all counts reset at once) or 'url'.
+    """
+    counts = ["page_count", "document_count", "match_count"]
+    by_time = Window.partitionBy("unit_id").orderBy("snapshot_at")
+    reset = F.coalesce((F.col("is_scraped") == F.lit(False)) & (F.greatest(*counts) == 0) & (F.least(*counts) == 0)
+                       & F.col("page_count").isNotNull() & F.col("document_count").isNotNull()
+                       & F.col("match_count").isNotNull(), F.lit(False))
+    marked = snapshots.withColumn("reset", reset).withColumn(
+        "before", F.lag(F.struct("start_url", "is_scraped", "reset")).over(by_time))
+    same_url = F.col("start_url").eqNullSafe(F.col("before.start_url"))
+    starts = F.col("before").isNull() | ~same_url | ~F.col("is_scraped").eqNullSafe(F.col("before.is_scraped"))
+    change = (F.when(F.col("before").isNull(), "first").when(same_url, "outcome")
+              .when(F.col("reset") & ~F.col("before.reset"), "override").otherwise("url"))
+    steps = marked.withColumn("change", F.when(starts, change)).withColumn(
+        "step", F.sum(F.col("change").isNotNull().cast("int")).over(by_time).cast("int"))
+    last = F.max_by(F.struct(*counts), "snapshot_at")
+    return (steps.groupBy("unit_id", "step").agg(
+        F.max("start_url").alias("start_url"), F.max("is_scraped").alias("is_scraped"), F.max("change").alias("change"),
+        F.min("snapshot_at").alias("first_at"), F.max("snapshot_at").alias("last_at"),
+        F.count(F.lit(1)).alias("n_snapshots"), last.alias("last"))
+        .select("unit_id", "step", "start_url", "is_scraped", "change", "first_at", "last_at", "n_snapshots",
+                *[F.col(f"last.{c}").alias(c) for c in counts]))

@@ -1,17 +1,16 @@
 """Extracting the first pages of stored documents, once per content hash.
 
 The job is Spark's; the decoder is a parameter: ``extractor(data, max_pages)``
-returns the text of the first ``max_pages`` pages, or raises. Documents are reduced
-to one row per content hash before the (Python) extraction, and the reduction is
-partial per partition first, so a content stored a million times is decoded once and
-never gathers in one task. Each document gets a time limit; an error or timeout
+returns the text of the first ``max_pages`` pages, or raises. Bodies are decoded where
+they are read and never enter a shuffle: a task skips contents that it has already
+seen, and only the extracted texts are reduced to one row per content hash. Each
+document gets a time limit; an error or timeout
 becomes a row with ``pages`` null and the error text ('timeout' for a timeout), so a
 timed-out document can be retried later.
 """
 
 from __future__ import annotations
 
-import signal
 import threading
 from collections.abc import Callable
 
@@ -19,8 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formscout.operators.partitioning import spread
-
 TEXTS_SCHEMA = "file_hash string, pages array<string>, error string"
 
 
@@ -58,25 +55,36 @@ def pdfminer_pages(data: bytes, max_pages: int = 3) -> list[str]:
 
 
 def _with_time_limit(fn: Callable, seconds: int):
-    use_alarm = seconds and threading.current_thread() is threading.main_thread()
-
-    def handler(signum, frame):
-        raise ExtractionTimeout()
-
-    if not use_alarm:
+    """Run ``fn`` in a thread of its own, so that the limit holds from any thread. A call
+    that goes on after it is left behind and ends with the worker."""
+    if not seconds:
         return fn()
-    previous = signal.signal(signal.SIGALRM, handler)
-    signal.alarm(seconds)
-    try:
-        return fn()
-    finally:
-        signal.alarm(0)
-        signal.signal(signal.SIGALRM, previous)
+    result: list = []
+
+    def run():
+        try:
+            result.append((fn(), None))
+        except Exception as exc:
+            result.append((None, exc))
+
+    worker = threading.Thread(target=run, daemon=True)
+    worker.start()
+    worker.join(seconds)
+    if not result:
+        raise ExtractionTimeout()
+    value, error = result[0]
+    if error:
+        raise error
+    return value
 
 
 def _extract_batches(extractor: Callable, max_pages: int, timeout: int):
     def run(batches):
+        seen = set()
         for pdf in batches:
+            first = ~pdf["file_hash"].duplicated() & ~pdf["file_hash"].isin(seen)
+            pdf = pdf[first]
+            seen.update(pdf["file_hash"])
             out_pages, out_err = [], []
             for body in pdf["body"]:
                 try:
@@ -91,7 +99,7 @@ def _extract_batches(extractor: Callable, max_pages: int, timeout: int):
                 except Exception as exc:
                     out_pages.append(None)
                     out_err.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"file_hash": pdf["file_hash"], "pages": out_pages, "error": out_err})
+            yield pd.DataFrame({"file_hash": pdf["file_hash"].to_numpy(), "pages": out_pages, "error": out_err})
     return run
 
 
@@ -105,5 +113,7 @@ def extract_texts(documents: DataFrame, extractor: Callable = form_feed_pages, m
     docs = documents
     if "file_hash" not in docs.columns:
         docs = docs.withColumn("file_hash", F.md5("body"))
-    unique = docs.select("file_hash", "body").dropDuplicates(["file_hash"])
-    return spread(unique).mapInPandas(_extract_batches(extractor, max_pages, timeout), TEXTS_SCHEMA)
+    texts = docs.select("file_hash", "body").mapInPandas(_extract_batches(extractor, max_pages, timeout), TEXTS_SCHEMA)
+    # Of several readings of one content a successful one counts.
+    best = F.min_by(F.struct("pages", "error"), F.struct(F.col("pages").isNull(), F.coalesce("error", F.lit(""))))
+    return texts.groupBy("file_hash").agg(best.alias("text")).select("file_hash", "text.pages", "text.error")

@@ -136,7 +136,8 @@ def not_found_stats(responses: DataFrame) -> DataFrame:
 def error_stats(responses: DataFrame) -> DataFrame:
     """Fetch errors of the first attempt per error class, plus a null-class total row."""
     errs = responses.filter((F.col("attempt") == 1) & F.col("error_class").isNotNull())
-    return errs.rollup("error_class").agg(F.count(F.lit(1)).alias("n_errors"))
+    total = errs.agg(F.count(F.lit(1)).alias("n_errors")).select(F.lit(None).cast("string").alias("error_class"), "n_errors")
+    return errs.groupBy("error_class").agg(F.count(F.lit(1)).alias("n_errors")).union(total)
 
 
 def retry_outcomes(responses: DataFrame) -> DataFrame:

@@ -20,11 +20,17 @@ from formscout.functions.urls import (
 from formscout.operators.partitioning import spread
 from formscout.operators.skew import salted_join
 
-_COMMENT_RE = r"(?s)<!--.*?(?:-->|\z)"
-_SCRIPT_RE = r"(?is)<script\b.*?(?:</script\s*>|\z)"
-_HREF_VALUE = r"""href\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
-_ANCHOR_RE = r"(?i)<(?:a|area)\s(?:[^>]*?\s)?" + _HREF_VALUE
-_A_ONLY_RE = r"(?i)<a\s(?:[^>]*?\s)?" + _HREF_VALUE
+# Comments and script elements, whichever starts first: either may hold the other's marks.
+_UNSEEN_RE = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"
+# The attributes before the first href, each taken whole so that quoted '>' and 'href=' do
+# not count; possessive and without '<' in names, so no part of a page is read over and over.
+_HREF_RE = (r"""(?:[\s/]++(?!href[\s=])[^\s=<>/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+)*+"""
+            r"""[\s/]++href\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)""")
+_ANCHOR_RE = r"(?i)<(?:a|area)(?=[\s/])" + _HREF_RE
+_A_ONLY_RE = r"(?i)<a(?=[\s/])" + _HREF_RE
+# Character references by name that occur in URLs; '&amp;' comes last, so nothing is decoded twice.
+_NAMED_REFERENCES = {"quot": '"', "apos": "'", "lt": "<", "gt": ">", "nbsp": "\u00a0", "amp": "&"}
+_NUMERIC_REFERENCE_RE = r"&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
 
 
 def header(name: str):
@@ -41,7 +47,23 @@ def html_pages(responses: DataFrame) -> DataFrame:
 
 def _visible_markup(body_col: str = "body"):
     html = F.col(body_col).cast("string")
-    return F.regexp_replace(F.regexp_replace(html, _COMMENT_RE, " "), _SCRIPT_RE, " ")
+    return F.regexp_replace(html, _UNSEEN_RE, " ")
+
+
+def _character(reference):
+    """The character of a numeric reference such as '&#38;' or '&#x26;'."""
+    digits = F.regexp_extract(reference, "([0-9a-fA-F]+);", 1)
+    code = F.when(F.lower(reference).startswith("&#x"), F.conv(digits, 16, 16)).otherwise(F.conv(digits, 10, 16))
+    return F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+
+
+def decode_references(value):
+    """Character references of an attribute value as the characters they stand for."""
+    numeric = F.array_distinct(F.regexp_extract_all(value, F.lit(_NUMERIC_REFERENCE_RE), F.lit(0)))
+    text = F.aggregate(numeric, value, lambda done, ref: F.replace(done, ref, _character(ref)))
+    for name, character in _NAMED_REFERENCES.items():
+        text = F.replace(text, F.lit(f"&{name};"), F.lit(character))
+    return F.when(value.contains("&"), text).otherwise(value)
 
 
 def _unquote(values):
@@ -53,7 +75,8 @@ def raw_hrefs(pages: DataFrame, anchors_only: bool = False) -> DataFrame:
     """(src_url, href): every href of a/area tags outside comments and scripts, unresolved."""
     pattern = _A_ONLY_RE if anchors_only else _ANCHOR_RE
     hrefs = _unquote(F.regexp_extract_all(_visible_markup(), F.lit(pattern), 1))
-    return spread(pages).select(F.col("url").alias("src_url"), F.explode(hrefs).alias("href"))
+    found = spread(pages).select(F.col("url").alias("src_url"), F.explode(hrefs).alias("href"))
+    return found.select("src_url", decode_references(F.col("href")).alias("href"))
 
 
 def extract_links(responses: DataFrame) -> DataFrame:

@@ -127,7 +127,7 @@ def find_start_urls(units: DataFrame, search_responses: DataFrame) -> tuple[Data
     units searched without result, which are therefore searched again next time.
     """
     candidates = latest_call_candidates(search_responses, units)
-    rank1 = candidates.filter(F.col("rank") == 1).select(
+    rank1 = candidates.filter((F.col("rank") == 1) & F.col("start_url").isNotNull()).select(
         "unit_id", F.col("start_url").alias("new_url"), F.col("searched_at").alias("new_at"))
     updated = update_units(
         units, rank1,
@@ -169,5 +169,5 @@ def search_call_summary(search_responses: DataFrame) -> DataFrame:
         F.count_if(ok & (n_links <= 0)).alias("n_empty"),
         F.count_if(ok & (n_links > 0)).alias("n_with_links"),
         F.max("searched_at").alias("last_searched_at"),
-        F.count_distinct(F.when(ok, F.element_at(F.col("items"), 1)["link"])).alias("n_rank1_links"),
+        F.count_distinct(F.when(ok, F.try_element_at(F.col("items"), F.lit(1))["link"])).alias("n_rank1_links"),
     )

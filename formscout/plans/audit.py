@@ -12,7 +12,7 @@ from formscout.operators import classify as C
 from formscout.operators import recovery as R
 from formscout.operators.units import unit_hosts
 from formscout.session import work_dir
-from formscout.sources.reports import write_report
+from formscout.sources.reports import read_report, write_report
 from formscout.sources.tables import Tables
 
 
@@ -73,6 +73,11 @@ def unit_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.unit_status_report(units, pages, documents, matches, failed)
 
 
+def unit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start URLs and scrape outcomes of every unit over the snapshots of the unit table."""
+    return A.unit_history(Tables(spark, data_dir).unit_snapshots)
+
+
 def document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored paths with their runs and distinct contents, flagging forms that changed."""
     return A.document_versions(Tables(spark, data_dir).download_log)
@@ -89,4 +94,4 @@ def write_unit_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or work_dir(spark, "reports")
     units = Tables(spark, data_dir).unit_state
     path = write_report(units, out_dir, "units", run_time)
-    return spark.read.schema(units.schema).option("header", "true").option("escape", '"').csv(path)
+    return read_report(spark, path, units.schema)

@@ -94,8 +94,9 @@ def crawl_and_log(spark: SparkSession, units: DataFrame, responses: DataFrame, r
 
     Writes the crawl table, the page log (pages with a 200 response and a content
     type, as a crawler logs them: final URL, pre-redirect host), the document log
-    (each document registered once across runs against ``earlier_downloads``) and the
-    failure log of URLs that could not be processed. Returns the crawl table.
+    (each document registered once across runs against ``earlier_downloads``, with a row
+    for every host that led to it, so that each host's units get credit) and the failure
+    log of URLs that could not be processed. Returns the crawl table.
     """
     crawled = CR.crawl(CR.crawl_seeds(units), responses, rules, max_depth)
     path = save_table(crawled, f"{out_dir}/crawl/{run_id}", "error")
@@ -104,12 +105,13 @@ def crawl_and_log(spark: SparkSession, units: DataFrame, responses: DataFrame, r
     ok = crawled.filter((F.col("status") == 200) & F.col("content_type").isNotNull()
                         & F.col("error").isNull())
     pages = ok.select("referring_url", F.col("final_url").alias("url"), "host", "content_type")
-    doc_rows = ok.filter(F.col("is_document")).select(F.col("final_url").alias("url"), "host").dropDuplicates(["url"])
+    doc_rows = ok.filter(F.col("is_document")).select(F.col("final_url").alias("url"), "host").distinct()
     hashes = FE.document_hashes(responses).select("url", "file_hash")
-    registered = FE.register_downloads(doc_rows.join(hashes, "url", "inner"), earlier_downloads)
+    registered = FE.register_downloads(hashes.join(doc_rows, "url", "left_semi"), earlier_downloads)
     documents = registered.join(doc_rows, "url", "inner")
     failures = crawled.filter(F.col("error").isNotNull() | F.col("status").isNull()
-                              | ~F.col("status").between(200, 399)).select("url")
+                              | ~F.col("status").between(200, 399)
+                              | ((F.col("status") == 200) & F.col("content_type").isNull())).select("url")
     LG.write_run_logs(pages, documents, failures, f"{out_dir}/logs", run_id)
     return crawled
 
@@ -125,6 +127,18 @@ def crawl_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return crawled.select(*CR.CRAWL_COLUMNS)
 
 
+def log_crawl_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        run_time: dt.datetime | None = None, max_depth: int = 2) -> DataFrame:
+    """Crawl, write the run's logs, and read its document log back: one row for each host
+    that led to a document, so that every unit gets credit for a shared file."""
+    out_dir = out_dir or work_dir(spark, "crawl_documents")
+    t = Tables(spark, data_dir)
+    run_id = run_id_of(run_time or dt.datetime.now())
+    crawl_and_log(spark, t.unit_state, t.responses, t.rules, t.download_log, out_dir, run_id, max_depth)
+    return LG.read_download_log_csv(spark, LG.log_paths(f"{out_dir}/logs", LG.DOCUMENT_LOG, [run_id])).select(
+        "url", "host", "relative_path", "file_hash", "download_status")
+
+
 def crawl_depth_profile(spark: SparkSession, data_dir: str, max_depth: int = 2) -> DataFrame:
     t = Tables(spark, data_dir)
     crawled = CR.crawl(CR.crawl_seeds(t.unit_state), t.responses, t.rules, max_depth)

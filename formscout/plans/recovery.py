@@ -11,7 +11,7 @@ from formscout.functions.text import TITLE_WITH_SUFFIX
 from formscout.operators import audit as A
 from formscout.operators import recovery as R
 from formscout.session import work_dir
-from formscout.sources.reports import write_report
+from formscout.sources.reports import read_report, write_report
 from formscout.sources.tables import Tables
 
 RECOVERED_COLUMNS = ["unit_id", "page", "file_url", "filename", "domain"]
@@ -68,7 +68,7 @@ def recover_failures(spark: SparkSession, data_dir: str, skip=(), out_dir: str |
     report = recovery_table(Tables(spark, data_dir), skip)
     path = write_report(report, out_dir, "recovered", run_time, style="run")
     schema = ", ".join(f"{c} string" for c in RECOVERED_COLUMNS)
-    return spark.read.schema(schema).option("header", "true").option("escape", '"').csv(path)
+    return read_report(spark, path, schema)
 
 
 def newly_recovered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ UNIT_DOCUMENTS = _struct(
 )
 
 # Log runs already ingested, per log kind, with the attempt whose rows count.
-INGESTED_RUNS = _struct(("kind", S), ("run_id", S), ("attempt", S))
+# One row for each file that brought rows of a run; logs that are no files have empty names.
+INGESTED_RUNS = _struct(("kind", S), ("run_id", S), ("folder", S), ("file", S), ("attempt", S))
 
 # Headerless CSV run logs, as a crawler appends them: column order is positional.
 CRAWL_LOG_CSV = _struct(("referring_url", S), ("url", S), ("host", S), ("content_type", S))
@@ -86,6 +87,11 @@ DOWNLOAD_LOG_CSV = _struct(
     ("url", S), ("relative_path", S), ("file_hash", S), ("download_status", S), ("host", S),
 )
 
+UNIT_SNAPSHOTS = _struct(
+    ("unit_id", S), ("snapshot_at", TS), ("start_url", S), ("is_searched", B), ("is_scraped", B),
+    ("page_count", L), ("document_count", L), ("match_count", L),
+)
+
 # Tables held in a data folder as ``<name>.parquet``.
 TABLES: dict[str, T.StructType] = {
     "roster": ROSTER,
@@ -100,4 +106,5 @@ TABLES: dict[str, T.StructType] = {
     "known_forms": KNOWN_FORMS,
     "rules": RULES,
     "suffixes": SUFFIXES,
+    "unit_snapshots": UNIT_SNAPSHOTS,
 }

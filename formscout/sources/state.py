@@ -86,10 +86,7 @@ def load_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 def load_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan a state table, or an empty one of that schema if it does not exist yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return load_table(spark, path, schema) if table_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -2,9 +2,10 @@
 
 Within a micro-batch the earliest run of each URL is kept (a reduction on URL); the
 batch is then anti-joined with the URLs emitted by earlier batches. Emitted rows are
-appended under the batch id and an attempt id of their own, and the attempt is then
-recorded in a commit table; readers, and the lookup of what was seen, take only
-committed attempts. A replayed batch that was committed is skipped, and one that
+appended under an attempt id of their own, and the attempt is then recorded in a commit
+table with the stream (the id in its checkpoint) and the batch; readers, and the lookup
+of what was seen, take only committed attempts. A replayed batch that was committed is
+skipped, a new checkpoint over earlier output only adds what is new, and a batch that
 failed half-way is written again under a new attempt, so retries and restarts never
 emit a URL twice and nothing is ever deleted. The history of emitted URLs grows with
 the number of distinct URLs; a batch of checked size is broadcast to it, so each
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from formscout.sources.state import committed, load_table, save_table, table_exists
 from formscout.streaming.logs import stream_document_log
 
-EMITTED_SCHEMA = "url string, run_id string, file_hash string, host string, batch bigint, attempt string"
-COMMITS_SCHEMA = "batch bigint, attempt string"
+EMITTED_SCHEMA = "url string, run_id string, file_hash string, host string, attempt string"
+COMMITS_SCHEMA = "stream string, batch bigint, attempt string"
 # A micro-batch with at most this many distinct URLs is broadcast to the history.
 BATCH_BROADCAST_LIMIT = 500_000
 
@@ -34,6 +35,11 @@ def first_sightings(batch: DataFrame) -> DataFrame:
     return batch.groupBy("url").agg(first.alias("f")).select("url", "f.run_id", "f.file_hash", "f.host")
 
 
+def checkpoint_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark gave the stream of a checkpoint folder; a restart keeps it."""
+    return spark.read.json(f"{checkpoint_dir.rstrip('/')}/metadata").first()["id"]
+
+
 def start_new_downloads_stream(spark: SparkSession, document_dir: str, out_dir: str, checkpoint_dir: str,
                                fmt: str = "parquet", max_files_per_trigger: int | None = None,
                                available_now: bool = True):
@@ -44,12 +50,13 @@ def start_new_downloads_stream(spark: SparkSession, document_dir: str, out_dir:
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         commits = load_table(spark, commits_path, COMMITS_SCHEMA) if table_exists(spark, commits_path) else None
-        if commits is not None and not commits.filter(F.col("batch") == batch_id).isEmpty():
+        stream_id = checkpoint_id(spark, checkpoint_dir)
+        if commits is not None and not commits.filter(
+                (F.col("stream") == stream_id) & (F.col("batch") == batch_id)).isEmpty():
             return
         firsts = first_sightings(batch.filter(F.col("url").isNotNull())).checkpoint(eager=True)
         if commits is not None and table_exists(spark, rows_path):
-            seen = committed(load_table(spark, rows_path, EMITTED_SCHEMA),
-                             commits.filter(F.col("batch") < batch_id), ["batch"]).select("url")
+            seen = committed(load_table(spark, rows_path, EMITTED_SCHEMA), commits, []).select("url")
             # A batch of checked size is broadcast, so the history is only scanned
             # for the batch's URLs instead of being shuffled on every trigger.
             urls = firsts.select("url")
@@ -57,9 +64,8 @@ def start_new_downloads_stream(spark: SparkSession, document_dir: str, out_dir:
             already = seen.join(probe, "url", "left_semi")
             firsts = firsts.join(already, "url", "left_anti")
         attempt = uuid.uuid4().hex[:12]
-        save_table(firsts.select("*", F.lit(batch_id).cast("bigint").alias("batch"), F.lit(attempt).alias("attempt")),
-                   rows_path, "append", partition_by=["batch", "attempt"])
-        save_table(spark.createDataFrame([(batch_id, attempt)], COMMITS_SCHEMA), commits_path, "append")
+        save_table(firsts.select("*", F.lit(attempt).alias("attempt")), rows_path, "append", partition_by=["attempt"])
+        save_table(spark.createDataFrame([(stream_id, batch_id, attempt)], COMMITS_SCHEMA), commits_path, "append")
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -72,5 +78,5 @@ def emitted_downloads(spark: SparkSession, out_dir: str) -> DataFrame:
     if not table_exists(spark, rows_path) or not table_exists(spark, commits_path):
         return spark.createDataFrame([], EMITTED_SCHEMA).select("url", "run_id", "file_hash", "host")
     rows = committed(load_table(spark, rows_path, EMITTED_SCHEMA),
-                     load_table(spark, commits_path, COMMITS_SCHEMA), ["batch"])
+                     load_table(spark, commits_path, COMMITS_SCHEMA), [])
     return rows.select("url", "run_id", "file_hash", "host")
