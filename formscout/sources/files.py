@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formscout.schemas import ROSTER
 
+# Scheme and host of a path, as in 'hdfs://name:8020/data' or 'file:/data'.
+_FILE_SYSTEM_RE = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:(?://[^/]*)?)?"
+
 
 def read_roster(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Read a roster with every column as text, so identifiers keep leading zeros.
@@ -23,16 +28,18 @@ def read_documents(spark: SparkSession, root: str, pattern: str | None = None) -
     """Stored document files under ``root``: (relative_path, body, length).
 
     ``relative_path`` is the path below ``root`` (for example ``full/<sha1>.pdf``), so it
-    joins with the document log. The binary file source reports URIs; the root is
-    matched after the same normalisation.
+    joins with the document log. The binary file source reports full URIs, also for a root
+    on the default file system that names none, so only the folders below scheme and host
+    are compared. A relative root is refused.
     """
+    base = re.sub(_FILE_SYSTEM_RE, "", root).rstrip("/")
+    if base and not base.startswith("/"):
+        raise ValueError(f"the document folder must be absolute, not {root!r}")
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     files = reader.load(root)
-    base = root.rstrip("/")
-    base = base[len("file:"):] if base.startswith("file:") else base
-    rel = F.regexp_extract(F.col("path"), r"^(?:file:)?(?://)?" + _regex_quote(base) + r"/(.*)$", 1)
+    rel = F.regexp_extract(F.col("path"), _FILE_SYSTEM_RE + _regex_quote(base) + r"/+(.*)$", 1)
     return files.select(rel.alias("relative_path"), F.col("content").alias("body"), "length")
 
 

@@ -24,8 +24,11 @@ def test_documents_read_back_by_relative_path(spark, tmp_path):
     store = tmp_path / "store"
     (store / "full").mkdir(parents=True)
     (store / "full" / "abc.pdf").write_bytes(b"%PDF-1.5\nhello\x0cworld")
-    docs = read_documents(spark, str(store)).collect()
-    assert [(r["relative_path"], bytes(r["body"])) for r in docs] == [("full/abc.pdf", b"%PDF-1.5\nhello\x0cworld")]
+    for root in (str(store), f"file:{store}/", f"file://{store}"):
+        docs = read_documents(spark, root).collect()
+        assert [(r["relative_path"], bytes(r["body"])) for r in docs] == [("full/abc.pdf", b"%PDF-1.5\nhello\x0cworld")]
+    with pytest.raises(ValueError):
+        read_documents(spark, "store")
 
 
 def test_run_logs_round_trip(spark, tmp_path):
