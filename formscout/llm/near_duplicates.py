@@ -110,16 +110,20 @@ def _describe(size: int, id_type: pa.DataType):
     return describe
 
 
-def _in_parts(df: DataFrame, key: str, row: str, size: int = PART_ROWS) -> DataFrame:
-    """Drop groups of one row; give each other row its part of the group (``side``) and one
-    copy for every pair of parts (``tile``) that it belongs to."""
+def _with_parts(df: DataFrame, key: str, size: int = PART_ROWS) -> DataFrame:
+    """Drop groups of one row, and tell every other row in how many parts its group is cut.
+    Meant for narrow rows: wide columns are attached to those that remain."""
     counts = df.groupBy(key).agg(F.count("*").alias("members")).filter("members > 1")
-    parts = F.ceil(F.col("members") / size).cast("int")
-    return (df.join(counts, key).withColumn("parts", parts)
-            .withColumn("side", F.pmod(F.xxhash64(row), F.col("parts")).cast("int"))
+    return df.join(counts.select(key, F.ceil(F.col("members") / size).cast("int").alias("parts")), key)
+
+
+def _in_tiles(df: DataFrame, row: str) -> DataFrame:
+    """One copy of each row for every pair of parts (``tile``) that its own part belongs to."""
+    side = F.pmod(F.xxhash64(row), F.col("parts")).cast("int")
+    return (df.withColumn("side", side)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .withColumn("tile", F.least("side", "other") * F.col("parts") + F.greatest("side", "other"))
-            .drop("members", "parts", "other"))
+            .drop("parts", "side", "other"))
 
 
 def _similar_sketches(limit: int):
@@ -165,8 +169,9 @@ def _shingles_of(size: int):
         for batch in rows_of(batches):
             sets = [shingle_set(text, size) for text in raw_texts(batch)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("class_id"), batch.column("group"), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["class_id", "group", "shingles"])
+                [batch.column("class_id"), batch.column("group"), batch.column("parts"),
+                 pa.array([s.tobytes() for s in sets], pa.binary())],
+                ["class_id", "group", "parts", "shingles"])
     return read
 
 
@@ -210,20 +215,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
     described = stored(docs.mapInArrow(
         _describe(shingle_words, pa.int64()),
         "doc_id long, n_shingles long, print binary, bands array<long>, sketch binary"), "near-described")
-    classes = stored(described.filter("print is not null").groupBy("print").agg(F.min("doc_id").alias("class_id")),
-                     "near-classes")
-    # One row for each class: its smallest document, and of equal rows any one.
-    heads = (described.filter("print is not null").select(F.col("doc_id").alias("class_id"), "print", "bands", "sketch")
-             .join(classes, ["class_id", "print"], "left_semi"))
-    buckets = _in_parts(heads.select("class_id", "sketch", F.explode("bands").alias("bucket")), "bucket", "class_id")
-    coarse = (buckets.select("bucket", "tile", "class_id", "sketch").repartition("bucket", "tile")
+    # Equal sets have equal bands and sketches, so any row's will do.
+    classes = stored(described.filter("print is not null").groupBy("print").agg(
+        F.min("doc_id").alias("class_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
+        "near-classes").withColumn("head", F.xxhash64("print"))
+    heads = classes.filter("class_id is not null")
+    buckets = _with_parts(heads.select("head", F.explode("bands").alias("bucket")), "bucket")
+    coarse = (_in_tiles(buckets.join(heads.select("head", "class_id", "sketch"), "head"), "class_id")
+              .select("bucket", "tile", "class_id", "sketch").repartition("bucket", "tile")
               .sortWithinPartitions("bucket", "tile").mapInArrow(_similar_sketches(limit), "a long, b long"))
-    groups = stored(components(coarse).select(F.col("node").alias("class_id"), F.col("component").alias("group")),
-                    "near-groups")
-    members = stored(small_join(docs.withColumnRenamed("doc_id", "class_id"), groups, "class_id")
-                     .mapInArrow(_shingles_of(shingle_words), "class_id long, group long, shingles binary"), "near-sets")
-    links = (_in_parts(members.filter("length(shingles) > 0"), "group", "class_id").groupBy("group", "tile")
-             .applyInPandas(_confirm(percent, limit), "a long, b long"))
+    groups = stored(_with_parts(components(coarse).select(F.col("node").alias("class_id"), F.col("component").alias("group")),
+                                "group"), "near-groups")
+    members = (small_join(docs.withColumnRenamed("doc_id", "class_id"), groups, "class_id")
+               .mapInArrow(_shingles_of(shingle_words), "class_id long, group long, parts int, shingles binary")
+               .filter("length(shingles) > 0"))
+    links = _in_tiles(members, "class_id").groupBy("group", "tile").applyInPandas(_confirm(percent, limit), "a long, b long")
     linked = stored(components(links).select(F.col("node").alias("class_id"), "component"), "near-links")
     labels = classes.join(linked, "class_id", "left").select("print", F.coalesce("component", "class_id").alias("component_id"))
     return (described.select("doc_id", "n_shingles", "print").join(labels, "print", "left")

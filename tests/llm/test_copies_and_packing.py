@@ -28,7 +28,7 @@ def _smallest_reachable(nodes, links):
 
 @pytest.mark.parametrize("part_rows", [512, 3])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, part_rows):
-    monkeypatch.setattr(near_duplicates._in_parts, "__defaults__", (part_rows,))
+    monkeypatch.setattr(near_duplicates._with_parts, "__defaults__", (part_rows,))
     rng = random.Random(5)
     texts = [None, "", "one two", "One  two", "one two three"]
     for _ in range(12):
