@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formscout.functions.text import (
-    TITLE, TITLE_WITH_SUFFIX, first_page_with, phrase_match, term_flag, value_has_term,
+    PAGE_SEPARATOR, TITLE, TITLE_WITH_SUFFIX, first_page_with, phrase_match, term_flag, value_has_term,
 )
 from formscout.operators.skew import salted_join
 from formscout.operators.units import unit_hosts, update_units
@@ -51,6 +51,38 @@ def check_files(files: DataFrame, texts: DataFrame, phrase: str = TITLE,
         "is_match", F.when(F.col("error").isNull(), F.col("is_match"))).drop("readable", "text_error")
 
 
+def judge_bodies(files: DataFrame, phrase: str = TITLE, exclude: str | None = None,
+                 max_pages: int = 3) -> DataFrame:
+    """Replace ``body`` by its verdict ``is_match`` and ``error``.
+
+    A body is UTF-8 text whose pages are separated by form feeds. One that is not gets no
+    verdict but an error. Both columns are computed where the body is read.
+    """
+    text = F.col("body").cast("string")
+    readable = F.is_valid_utf8(text)
+    return (files.withColumn("is_match", F.when(readable, phrase_match(F.split(text, PAGE_SEPARATOR), phrase, exclude, max_pages)))
+            .withColumn("error", F.when(~readable, F.lit("not valid UTF-8 text"))).drop("body"))
+
+
+def retry_files(checked: DataFrame, responses: DataFrame, errors, phrase: str = TITLE,
+                exclude: str | None = None, max_pages: int = 3) -> DataFrame:
+    """``checked`` files, those with one of ``errors`` read anew from captured bodies.
+
+    A file finds its body by the content hash; without one it keeps being unreadable.
+    Adds ``retried``. Bodies are hashed and judged in the scan and never shuffled.
+    """
+    bodies = judge_bodies(responses.filter(F.col("body").isNotNull()).select(F.md5("body").alias("file_hash"), "body"),
+                          phrase, exclude, max_pages)
+    anew = bodies.select("file_hash", F.struct("is_match", "error").alias("anew")).dropDuplicates(["file_hash"])
+    retried = F.coalesce(F.col("error").isin(*errors), F.lit(False))
+    again = F.coalesce("anew", F.struct(F.lit(None).cast("boolean").alias("is_match"),
+                                        F.lit("no captured body").alias("error")))
+    return (salted_join(checked.withColumn("retried", retried), anew, "file_hash", "left")
+            .withColumn("is_match", F.when(F.col("retried"), again["is_match"]).otherwise(F.col("is_match")))
+            .withColumn("error", F.when(F.col("retried"), again["error"]).otherwise(F.col("error")))
+            .drop("anew"))
+
+
 def near_misses(texts: DataFrame, download_log: DataFrame, phrase: str = TITLE,
                 max_pages: int = 3) -> DataFrame:
     """Contents the plain phrase test rejects although one of their first pages holds
@@ -87,12 +119,20 @@ def host_verdicts(download_log: DataFrame, texts: DataFrame, hosts: DataFrame |
     ``hosts`` (a ``host`` column) restricts the files to attributed hosts. A path with
     any unreadable content is quarantined and gets no verdict.
     """
-    files = download_log.select("host", F.col("relative_path").alias("path"), "file_hash").distinct()
-    if hosts is not None:
-        files = files.join(hosts.select("host").distinct(), "host", "left_semi")
     # Read by both outputs: materialise the narrow checked files once, so the page
     # arrays are scanned a single time.
-    checked = check_files(files, texts, phrase, exclude, max_pages).checkpoint(eager=True)
+    files = host_files(download_log, hosts)
+    return path_verdicts(check_files(files, texts, phrase, exclude, max_pages).checkpoint(eager=True))
+
+
+def host_files(download_log: DataFrame, hosts: DataFrame | None = None) -> DataFrame:
+    """Distinct stored contents (host, path, file_hash), of the given hosts only if any."""
+    files = download_log.select("host", F.col("relative_path").alias("path"), "file_hash").distinct()
+    return files if hosts is None else files.join(hosts.select("host").distinct(), "host", "left_semi")
+
+
+def path_verdicts(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checked files as verdicts per (host, path) and the quarantine of unreadable paths."""
     quarantine = checked.filter(F.col("error").isNotNull()).groupBy("path").agg(
         F.min("error").alias("error"))
     verdicts = (checked.filter(F.col("error").isNull())

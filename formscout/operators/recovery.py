@@ -148,6 +148,26 @@ def newly_recovered(report: DataFrame, known_forms: DataFrame) -> DataFrame:
     return number_within(new, [], ["unit_id"], out="position", start=1).select("position", "unit_id")
 
 
+def compare_years(units: DataFrame, crawled: DataFrame, report: DataFrame, known_forms: DataFrame) -> DataFrame:
+    """Which units kept, gained or lost their form since earlier collections.
+
+    ``crawled`` holds the unit_ids with a crawled match, ``report`` is the recovery report.
+    The four tables meet in one aggregation by unit.
+    """
+    columns = {"is_listed": "boolean", "from_crawl": "boolean", "from_recovery": "boolean", "form_year": "int"}
+
+    def facts(df: DataFrame, name: str, value) -> DataFrame:
+        return df.select("unit_id", *[(value if c == name else F.lit(None)).cast(t).alias(c) for c, t in columns.items()])
+
+    rows = (facts(units, "is_listed", F.lit(True)).union(facts(crawled, "from_crawl", F.lit(True)))
+            .union(facts(report.filter(F.col("file_url") != NOT_FOUND), "from_recovery", F.lit(True)))
+            .union(facts(known_forms, "form_year", F.col("form_year"))))
+    flags = [F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in list(columns)[:3]]
+    now, earlier = F.col("from_crawl") | F.col("from_recovery"), F.col("last_form_year").isNotNull()
+    change = F.when(now & earlier, "kept").when(now, "gained").when(earlier, "lost").otherwise("none")
+    return rows.groupBy("unit_id").agg(*flags, F.max("form_year").alias("last_form_year")).withColumn("change", change)
+
+
 def still_missing(report: DataFrame, leftover: DataFrame) -> DataFrame:
     """Unscraped units whose recovery also found nothing."""
     nf = report.filter(F.col("file_url") == NOT_FOUND).select("unit_id").distinct()
@@ -157,5 +177,5 @@ def still_missing(report: DataFrame, leftover: DataFrame) -> DataFrame:
 __all__ = [
     "failure_urls", "distinct_failures", "host_domains", "with_registered_domain",
     "attribute_failures", "domain_overlap", "retried_downloads", "classify_recovered",
-    "recovery_report", "newly_recovered", "still_missing", "document_hashes",
+    "recovery_report", "newly_recovered", "compare_years", "still_missing", "document_hashes",
 ]

@@ -69,6 +69,22 @@ def load_units(roster: DataFrame) -> DataFrame:
     )
 
 
+def match_years(units: DataFrame, last_year: DataFrame) -> DataFrame:
+    """This year's units against last year's, by exact unit_id: one row per unit of either.
+
+    ``status`` is 'new', 'gone', 'renamed' or 'kept'; names are compared exactly. The start
+    URL and external domain are last year's.
+    """
+    now = units.select("unit_id", F.col("name").alias("new_name"), F.lit(True).alias("is_listed"))
+    before = last_year.select("unit_id", F.col("name").alias("old_name"), "start_url", "external_domain",
+                              F.lit(True).alias("was_listed"))
+    status = (F.when(F.col("was_listed").isNull(), "new").when(F.col("is_listed").isNull(), "gone")
+              .when(~F.col("new_name").eqNullSafe(F.col("old_name")), "renamed").otherwise("kept"))
+    return now.join(before, "unit_id", "full").select(
+        "unit_id", status.alias("status"), F.when(F.col("is_listed"), F.col("new_name")).otherwise(F.col("old_name")).alias("name"),
+        "start_url", "external_domain")
+
+
 def conflicting_keys(roster: DataFrame) -> DataFrame:
     """Keys whose roster rows still differ after cleaning, with the number of variants."""
     return _roster_by_key(roster).filter(F.col("n_variants") > 1).select("unit_id", "n_variants")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from formscout.functions.text import TITLE_WITH_SUFFIX
 from formscout.operators import audit as A
 from formscout.operators import recovery as R
+from formscout.plans.classify import matches_per_unit
 from formscout.session import work_dir
 from formscout.sources.reports import read_report, write_report
 from formscout.sources.tables import Tables
@@ -79,3 +80,10 @@ def newly_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
 def still_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return R.still_missing(recovery_table(t), A.leftover_units(t.unit_state))
+
+
+def compare_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This year's forms, crawled or recovered, against those of earlier collections."""
+    t = Tables(spark, data_dir)
+    crawled = matches_per_unit(spark, data_dir).filter("n_matches > 0")
+    return R.compare_years(t.unit_state, crawled, recovery_table(t), t.known_forms)

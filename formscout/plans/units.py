@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formscout.operators import units as U
 from formscout.schemas import UNITS
@@ -23,11 +24,30 @@ def load_units(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """
     out_dir = out_dir or work_dir(spark, "load_units")
     roster = Tables(spark, data_dir).roster
+    return _write_units(U.load_units(roster), roster, out_dir).select(*LOAD_UNITS_COLUMNS)
+
+
+def _write_units(units: DataFrame, roster: DataFrame, out_dir: str) -> DataFrame:
     tag = new_tag()
-    units_path = save_snapshot(U.load_units(roster), f"{out_dir}/units", tag)
+    path = save_snapshot(units, f"{out_dir}/units", tag)
     save_snapshot(U.rejected_roster_rows(roster), f"{out_dir}/rejected", tag)
     save_snapshot(U.conflicting_keys(roster), f"{out_dir}/conflicts", tag)
-    return load_table(spark, units_path, UNITS).select(*LOAD_UNITS_COLUMNS)
+    return load_table(units.sparkSession, path, UNITS)
+
+
+def start_next_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Open a collection year: this year's roster against last year's units.
+
+    Known start URLs and external domains are carried over, which saves searching for them.
+    Writes the new unit table and the two roster reports as ``load_units`` does, and returns
+    which units are new, renamed, kept or gone.
+    """
+    out_dir = out_dir or work_dir(spark, "next_year")
+    t = Tables(spark, data_dir)
+    units, last_year = U.load_units(t.roster), t.unit_state
+    known = last_year.select("unit_id", F.col("start_url").alias("known_url"), F.col("external_domain").alias("known_domain"))
+    carried = U.update_units(units, known, {"start_url": F.col("known_url"), "external_domain": F.col("known_domain")})
+    return U.match_years(_write_units(carried, t.roster, out_dir), last_year)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

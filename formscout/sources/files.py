@@ -32,15 +32,35 @@ def read_documents(spark: SparkSession, root: str, pattern: str | None = None) -
     on the default file system that names none, so only the folders below scheme and host
     are compared. A relative root is refused.
     """
-    base = re.sub(_FILE_SYSTEM_RE, "", root).rstrip("/")
-    if base and not base.startswith("/"):
-        raise ValueError(f"the document folder must be absolute, not {root!r}")
+    below = _path_below(root)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(root)
-    rel = F.regexp_extract(F.col("path"), _FILE_SYSTEM_RE + _regex_quote(base) + r"/+(.*)$", 1)
-    return files.select(rel.alias("relative_path"), F.col("content").alias("body"), "length")
+    return reader.load(root).select(below.alias("relative_path"), F.col("content").alias("body"), "length")
+
+
+def empty_documents(spark: SparkSession, root: str) -> DataFrame:
+    """relative_path of the stored files without any byte, which Spark's file sources skip.
+
+    They are the files that the source lists but does not read. The listing is the one that
+    the source holds anyway; only paths are compared.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(names, text).toDF(), spark)
+    # The listing is percent-encoded, where a plus sign stands for itself.
+    path = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    below = _path_below(root)
+    return listed.select(path.alias("path")).select(below.alias("relative_path")).join(
+        files.select(below.alias("relative_path")), "relative_path", "left_anti")
+
+
+def _path_below(root: str):
+    base = re.sub(_FILE_SYSTEM_RE, "", root).rstrip("/")
+    if base and not base.startswith("/"):
+        raise ValueError(f"the document folder must be absolute, not {root!r}")
+    return F.regexp_extract(F.col("path"), _FILE_SYSTEM_RE + _regex_quote(base) + r"/+(.*)$", 1)
 
 
 def _regex_quote(text: str) -> str:
