@@ -34,6 +34,8 @@ OTHER, START = "~", "^"
 BACKOFF = 4.0
 # Accepted training URLs that the calibrated margin may reject.
 FALSE_REJECTS = 0.01
+# Steps per unit of score in which the margin is looked for.
+MARGIN_STEPS = 10_000
 
 
 def url_parts(url: str = "url") -> dict[str, Column]:
@@ -70,12 +72,14 @@ def _grams(spelled: Column) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
-def fit(urls: DataFrame) -> DataFrame:
+def fit(urls: DataFrame, count: str | None = None) -> DataFrame:
     """gram, gain: for every string of ORDER characters seen in ``urls`` (spelling, blocked),
-    how much likelier (in log) its last character is among rejected than accepted URLs."""
-    grams = stored(urls.select("blocked", F.explode(_grams(F.col("spelling"))).alias("gram"))
-                   .groupBy("gram").agg(F.sum(F.col("blocked").cast("double")).alias("n1"),
-                                        F.sum((~F.col("blocked")).cast("double")).alias("n0")), "url-grams")
+    how much likelier (in log) its last character is among rejected than accepted URLs.
+    A row stands for as many URLs as its column ``count`` says, or for one."""
+    number = F.col(count).cast("double") if count else F.lit(1.0)
+    grams = stored(urls.select("blocked", number.alias("number"), F.explode(_grams(F.col("spelling"))).alias("gram"))
+                   .groupBy("gram").agg(F.sum(F.when(F.col("blocked"), F.col("number")).otherwise(0.0)).alias("n1"),
+                                        F.sum(F.when(F.col("blocked"), 0.0).otherwise(F.col("number"))).alias("n0")), "url-grams")
     scored = grams.select("gram", *[F.lit(1.0 / (len(ALPHABET) + 2)).alias(f"p{k}") for k in (0, 1)])
     for size in range(1, ORDER + 1):
         ending = F.substr("gram", F.lit(ORDER - size + 1), F.lit(size))
@@ -96,27 +100,40 @@ def score(urls: DataFrame, model: DataFrame, key: str) -> DataFrame:
             .groupBy(key).agg(F.avg(F.coalesce("gain", F.lit(0.0))).alias("score")))
 
 
+def margin(scores: DataFrame, false_rejects: float) -> float:
+    """The least score, rounded up to a step, that at most this share of all URLs in ``scores``
+    (score, urls) exceeds; infinite without any."""
+    steps = (scores.groupBy(F.ceil(F.col("score") * MARGIN_STEPS).alias("step")).agg(F.sum("urls").alias("urls"))
+             .orderBy(F.desc("step")).collect())
+    above, allowed = 0, false_rejects * sum(row["urls"] for row in steps)
+    for row in steps:
+        above += row["urls"]
+        if above > allowed:
+            return row["step"] / MARGIN_STEPS
+    return float("inf")
+
+
 def filter_urls(pages: DataFrame, rules=RULES, false_rejects: float = FALSE_REJECTS) -> DataFrame:
     """page_id, host, path, rule, score and verdict of every row of ``pages`` (page_id, url).
 
-    Distinct (host, path) pairs are judged once, so repeated URLs agree. A null URL, or one
+    Every distinct (host, path) pair that a rule decides counts once in the models and the
+    margin. URLs of one spelling are scored together, so repeated URLs agree. A null URL, or one
     without ``://``, has empty parts and is allowed like any URL that nothing speaks
     against. Where the rules do not decide both ways, all undecided URLs are allowed.
     """
     rule, verdict = rule_verdict(rules)
     parts = (pages.select("page_id", "url").withColumns(url_parts())
              .withColumns({"rule": rule, "ruled": verdict, "spelling": _spelling()}))
-    distinct = stored(parts.groupBy("spelling").agg(F.max("ruled").alias("ruled"), F.max(F.col("ruled").isNull()).alias("open"))
-                      .withColumn("fold", F.pmod(F.xxhash64("spelling"), F.lit(4))), "url-spellings")
-    ruled = distinct.filter(F.col("ruled").isNotNull()).withColumn("blocked", F.col("ruled") == "block")
-    model = fit(ruled.filter("fold > 0"))
+    spellings = stored(parts.select("host", "path", "spelling", "ruled").distinct()
+                       .groupBy("spelling", "ruled").agg(F.count("*").alias("urls"))
+                       .withColumn("fold", F.pmod(F.xxhash64("spelling"), F.lit(4))), "url-spellings")
+    ruled = spellings.filter(F.col("ruled").isNotNull()).withColumn("blocked", F.col("ruled") == "block")
+    model = fit(ruled.filter("fold > 0"), "urls")
     # A fold apart from the training URLs calibrates the margin.
-    apart = ruled.filter("fold = 0")
-    margin = (score(apart, model, "spelling").join(apart.filter(~F.col("blocked")).select("spelling"), "spelling")
-              .agg(F.percentile_approx("score", 1 - false_rejects).alias("margin"), F.count("*").alias("accepted"))
-              .crossJoin(ruled.agg(F.coalesce(F.max("blocked"), F.lit(False)).alias("both"))).first())
-    limit = max(margin["margin"] or 0.0, 0.0) if margin["both"] and margin["accepted"] else float("inf")
-    scores = score(distinct.filter("open"), model, "spelling")
+    accepted = ruled.filter("fold = 0 AND NOT blocked")
+    both = ruled.agg(F.max("blocked")).first()[0]
+    limit = max(margin(score(accepted, model, "spelling").join(accepted, "spelling"), false_rejects), 0.0) if both else float("inf")
+    scores = score(spellings.filter("ruled IS NULL"), model, "spelling")
     return (parts.join(scores, "spelling", "left")
             .select("page_id", "host", "path", "rule", F.when(F.col("ruled").isNull(), F.col("score")).alias("score"),
                     F.coalesce("ruled", F.when((F.col("score") > limit) & (F.col("host") != ""), "block").otherwise("allow"))

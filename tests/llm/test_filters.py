@@ -140,6 +140,22 @@ def test_character_models_follow_their_definition(spark):
         assert math.isclose(gain, math.log(probability(gram, True) / probability(gram, False)), abs_tol=1e-9)
 
 
+def test_numbered_urls_all_count(spark):
+    # Made up for the test: two spellings of ruled URLs, one of them shared by many URLs.
+    spellings = spark.createDataFrame([("^^^ab", True, 3), ("^^^ac", False, 1)], "spelling string, blocked boolean, urls long")
+    single = spark.createDataFrame([("^^^ab", True)] * 3 + [("^^^ac", False)], "spelling string, blocked boolean")
+    assert sorted(urls.fit(spellings, "urls").collect()) == sorted(urls.fit(single).collect())
+    scores = spark.createDataFrame([(0.5, 98), (0.7, 1), (0.9, 1)], "score double, urls long")
+    assert [urls.margin(scores, share) for share in (0.0, 0.01, 0.02)] == [0.9, 0.7, 0.5]
+
+    def score(numbered):
+        found = [f"http://a.net/es/news/{i}" for i in range(numbered)] + [f"http://a.com/{w}/news" for w in "abcdefgh"]
+        pages = spark.createDataFrame(list(enumerate([*found, "http://b.org/es/news/1"])), "page_id long, url string")
+        return urls.filter_urls(pages).filter("host = 'b.org'").first()["score"]
+
+    assert score(1) != score(40)
+
+
 def test_article_without_page_furniture():
     page = """<html><head><title>t</title><style>p{}</style></head><body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
     <div class="cookie notice">We use cookies, many, many, many of them, on this page.</div>
