@@ -3,8 +3,10 @@
 Paragraphs earn points for being there, for their length and for commas, and pass them to
 the elements around them, the full points to the parent and less to those further out. An
 element's points are discounted by the share of its text that is link text. The best element
-is the article; neighbours of it that score well are kept with it. Menus, forms, adverts and
-other furniture are recognised by their tags, roles and class names and never take part.
+is the article; neighbours of it that score well are kept with it. Menus, adverts and other
+furniture are recognised by their tags, roles and class names and do not take part. Forms and
+class names can also be those of a wrapper around the article: the one that holds most of the
+page's points is no furniture.
 """
 
 from __future__ import annotations
@@ -24,13 +26,15 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header html li main menu nav ol p pre section summary table tbody td
 tfoot th thead tr ul""".split())
 # Elements whose content is no reading text.
-HIDDEN = frozenset("""aside button canvas dialog footer form head iframe input menu nav noscript object script select style
+HIDDEN = frozenset("""aside button canvas dialog footer head iframe input menu nav noscript object script select style
 svg template textarea""".split())
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*"
     r"|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|reply|share|sharing|sidebar|signup|social|sponsor\w*"
     r"|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
+FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
+# Names of what readers add, which can be longer than the article.
+DISCUSSION = re.compile(r"(?:^|\s)(?:comment|disqus|repl(?:y|ies))", re.I)
 # Start tags that end an open element of these kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -44,10 +48,11 @@ DISTANT = (1.0, 0.5, 0.25)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "hidden", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "parts", "hidden", "suspect", "discussion", "points", "size", "linked")
 
     def __init__(self, tag: str, parent: Element | None, hidden: bool):
         self.tag, self.parent, self.hidden = tag, parent, hidden
+        self.suspect = self.discussion = False
         self.parts: list[Element | str] = []
         self.points, self.size, self.linked = ARTICLE_POINTS.get(tag, 0.0), 0, 0
 
@@ -58,6 +63,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None, False)
+        self.suspects = False
 
     def _end(self, tags: set[str] | frozenset[str], fences: frozenset[str] = frozenset()) -> None:
         node = self.at
@@ -86,9 +92,12 @@ class TreeBuilder(HTMLParser):
             while node and node.tag not in ("article", "main"):
                 node = node.parent
             hidden = hidden or node is None
-        if not hidden and tag not in ("html", "body", "article", "main"):
-            hidden = bool(FURNITURE.search(given.get("class", "")) or FURNITURE.search(given.get("id", "")))
         node = Element(tag, self.at, hidden)
+        if not hidden and tag not in ("html", "body", "article", "main"):
+            names = given.get("class", ""), given.get("id", "")
+            node.suspect = tag == "form" or given.get("role", "").lower() == "form" or any(map(FURNITURE.search, names))
+            node.discussion = node.suspect and any(map(DISCUSSION.search, names))
+            self.suspects |= node.suspect
         self.at.parts.append(node)
         self.at = node
 
@@ -129,30 +138,65 @@ def blocks(element: Element) -> list[str]:
     return found
 
 
-def score_tree(root: Element) -> list[Element]:
-    """Every visible element, after giving each its points and text sizes."""
+def visible(root: Element) -> list[Element]:
+    """Every visible element, each before those inside it."""
     order, todo = [], [root]
     while todo:
         node = todo.pop()
         if not node.hidden:
             order.append(node)
             todo += [p for p in node.parts if isinstance(p, Element)]
+    return order
+
+
+def paragraph_points(node: Element) -> float:
+    """Points for the text that stands in a block directly."""
+    if node.tag not in BLOCKS:
+        return 0.0
+    text = "".join(p for p in node.parts if isinstance(p, str)).strip()
+    text = (text + "".join(" ".join(blocks(p)) for p in node.parts if isinstance(p, Element) and p.tag not in BLOCKS)).strip()
+    return 1 + text.count(",") + min(len(text) / 100, 3) if text else 0.0
+
+
+def hide_furniture(root: Element) -> None:
+    """Hide the elements that look like furniture, but not those around the article.
+
+    A paragraph belongs to the innermost such element around it, or else to the page. The
+    owner of most points holds the article. A discussion only does if it has the title too.
+    """
+    order = visible(root)
+    owner: dict[Element, Element] = {}
+    points: dict[Element, float] = {root: 0.0}
+    titled = set()
+    for node in order:
+        owner[node] = node if node.suspect or node is root else owner[node.parent]
+        points[owner[node]] = points.get(owner[node], 0.0) + paragraph_points(node) + ARTICLE_POINTS.get(node.tag, 0.0)
+        if node.tag == "h1":
+            titled.add(owner[node])
+    node = max((n for n in points if not n.discussion or n in titled), key=points.get)
+    around = set()
+    while node:
+        around.add(node)
+        node = node.parent
+    for node in order:
+        node.hidden = node.suspect and node not in around
+
+
+def score_tree(root: Element) -> list[Element]:
+    """Every visible element, after giving each its points and text sizes."""
+    order = visible(root)
     for node in reversed(order):
-        own = "".join(p for p in node.parts if isinstance(p, str)).strip()
-        node.size += len(own)
+        node.size += len("".join(p for p in node.parts if isinstance(p, str)).strip())
         if node.tag == "a":
             node.linked = node.size
-        if node.tag in BLOCKS and node.size:
-            inline = own + "".join(" ".join(blocks(p)) for p in node.parts if isinstance(p, Element) and p.tag not in BLOCKS)
-            if text := inline.strip():
-                points = 1 + text.count(",") + min(len(text) / 100, 3)
-                # Text that stands in a container directly counts for that container.
-                around = node.parent if node.tag in ("p", "pre", "li", "td", "blockquote") or node.tag[0] == "h" else node
-                for share in DISTANT:
-                    if around is None:
-                        break
-                    around.points += share * points
-                    around = around.parent
+        if node.size and (points := paragraph_points(node)):
+            # Text that stands in a container directly counts for that container.
+            around = node.parent if node.tag in ("p", "pre", "li", "td", "blockquote") or node.tag[0] == "h" else node
+            for share in DISTANT:
+                if around is None:
+                    break
+                around.points += share * points
+                around = around.parent
         if node.parent:
             node.parent.size += node.size
             node.parent.linked += node.linked
@@ -164,6 +208,8 @@ def main_text(page: str) -> str:
     builder = TreeBuilder()
     builder.feed(page)
     builder.close()
+    if builder.suspects:
+        hide_furniture(builder.root)
 
     def worth(node: Element) -> float:
         return node.points * (1 - node.linked / node.size) if node.size else 0.0

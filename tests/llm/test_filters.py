@@ -167,6 +167,20 @@ def test_article_without_page_furniture():
     assert html.main_text("<div>" * 20_000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<form id="aspnetForm" action="./">', "</form>"), ('<div class="container no-sidebar">', "</div>"),
+    ('<div class="post has-comments">', "</div>"), ('<div class="sidebar-left">', "</div>"),
+    ('<form><div class="page sidebar-left"><div id="with-ads">', "</div></div></form>"), ("<div>", "</div>")])
+def test_article_inside_a_wrapper_named_like_furniture(start, end):
+    # Made up for the test: comments that are longer than the article, in one piece and one by one.
+    article = "<h1>Title</h1><p>One, two, three, and more.</p><p>Four, five, six, and more.</p>"
+    menu, form = '<div class="menu"><a href="/">Home</a></div>', "<form>Your name <input></form>"
+    long = "<p>First, I say, first of all, this is long, very long, and wordy.</p>"
+    for comments in (f'<div id="comments">{long * 5}</div>', f'<div id="comments">{f"<div class=comment>{long}</div>" * 5}</div>'):
+        for page in (menu + start + article + form + comments + end, menu + start + article + form + end + comments):
+            assert html.main_text(page) == "Title\nOne, two, three, and more.\nFour, five, six, and more."
+
+
 def test_stored_articles_are_returned_whole(spark, sf001):
     pages = {r["page_id"]: r["html"] for r in read_table(spark, sf001, "pages").collect()}
     for row in html.article_texts(spark, sf001).collect():
