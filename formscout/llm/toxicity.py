@@ -2,8 +2,9 @@
 
 Terms and open stems that labelled documents tie to abuse form a trie. The trie is walked
 together with a Levenshtein automaton, so one pass over a word finds every term within one
-edit; the joint states are built when first met and kept. Each hit weighs what the labels
-say of its term and spelling, less where the words around it quote or report it, more where
+edit, also at its first letter; the joint states are built when first met and kept. Two
+neighbours that changed places are one edit, and so are characters that mask letters. Each
+hit weighs what the labels say of its term and kind of spelling, less where the words around it quote or report it, more where
 they address someone or hold further hits. A logistic curve turns the sums into a score.
 """
 
@@ -35,7 +36,12 @@ FUZZY_LENGTH, STEM_LENGTHS = 5, range(4, 9)
 # Characters on either side of a hit that are read as its context.
 CONTEXT_CHARS = 40
 
-WORD = re.compile(r"\w+(?:[*@$!]\w+)*")
+# Characters that can stand for letters, and words with them inside or at the start.
+MASKS = "*@$!"
+WORD = re.compile(r"[*@$!]?\w+(?:[*@$!]+\w+)*")
+# How a word can match an entry. Edited words are told apart by whether they keep the first
+# letter and hold letters only, since ordinary words are found among some of them more often.
+EXACT, EDITED, STEM, EDITED_START, DISGUISED = range(5)
 # Words that report or discuss what someone said, and words that address someone.
 REPORTING = re.compile(r"\b(?:said|says|wrote|called|quoted?|quoting|the words?|the term|sagte|schrieb|dijo|escribió|a dit|a écrit)\b")
 ADDRESSING = re.compile(r"\b(?:you|your|you're|ihr|euch|dich|dein|usted|ustedes|tus?|vous|votre|toi)\b")
@@ -51,11 +57,12 @@ class Node:
 
 
 class State:
-    """A set of (trie node, edits so far), its steps by character and what it accepts."""
-    __slots__ = ("places", "steps", "term", "stem")
+    """A set of (trie node, edits so far), its steps by character and what it accepts.
+    ``swaps`` are nodes reached once the letter beside them follows, which should have come first."""
+    __slots__ = ("places", "swaps", "steps", "term", "stem")
 
-    def __init__(self, places: dict[int, tuple[Node, int]]):
-        self.places, self.steps = places, {}
+    def __init__(self, places: dict[int, tuple[Node, int]], swaps: dict[tuple[int, str], Node]):
+        self.places, self.swaps, self.steps = places, swaps, {}
         ends = [(edits, node.term) for node, edits in places.values()
                 if node.term and (not edits or len(node.term) >= FUZZY_LENGTH)]
         self.term = min(ends, default=None)
@@ -63,7 +70,7 @@ class State:
 
 
 class Lexicon:
-    """Terms and open stems, searched with at most one edit after a word's first letter."""
+    """Terms and open stems, searched with at most one edit."""
 
     def __init__(self, terms: Iterable[str], stems: Iterable[str] = ()):
         self.root = Node()
@@ -72,28 +79,37 @@ class Lexicon:
             for c in text:
                 node = node.children.setdefault(c, Node())
             setattr(node, kind, text)
-        self.start = State({id(self.root): (self.root, 0)})
+        self.start = State({id(self.root): (self.root, 0)}, {})
+        self.states: dict[tuple[frozenset, frozenset], State] = {}
 
     def _step(self, state: State, c: str) -> State:
         places: dict[int, tuple[Node, int]] = {}
+        swaps: dict[tuple[int, str], Node] = {}
 
         def reach(node: Node, edits: int) -> None:
             if edits < places.get(id(node), (node, 2))[1]:
                 places[id(node)] = (node, edits)
 
+        for (_, letter), node in state.swaps.items():
+            if letter == c:
+                reach(node, 1)
         for node, edits in state.places.values():
             if c in node.children:
                 reach(node.children[c], edits)
-            if not edits and node is not self.root:
+            if not edits:
                 reach(node, 1)  # c was put in
+            if not edits or c in MASKS:
                 for child in node.children.values():
                     reach(child, 1)  # c stands for another letter
+            if not edits:
+                for letter, child in node.children.items():
                     if c in child.children:
                         reach(child.children[c], 1)  # the letter before c was left out
-        return State(places)
+                        swaps[id(child.children[c]), letter] = child.children[c]  # or comes after it
+        key = frozenset((place, edits) for place, (_, edits) in places.items()), frozenset(swaps)
+        return self.states.setdefault(key, State(places, swaps))
 
-    def find(self, word: str) -> tuple[str, int] | None:
-        """(entry, kind) that ``word`` matches: kind 0 exact, 1 with an edit, 2 by its stem."""
+    def _walk(self, word: str) -> tuple[str, int] | None:
         state, stem = self.start, None
         for c in word:
             following = state.steps.get(c)
@@ -102,16 +118,26 @@ class Lexicon:
             state = following
             if state.stem:
                 stem = state.stem
-            if not state.places:
+            if not state.places and not state.swaps:
                 break
         if state.term and not state.term[0]:
-            return state.term[1], 0
+            return state.term[1], EXACT
         if stem:
-            return stem, 2
+            return stem, STEM
         # One letter missing at a word's end leaves the term's last node one step ahead.
-        ahead = state.term or min(((1, child.term) for node, edits in state.places.values() if not edits and node is not self.root
-                                   for child in node.children.values() if child.term and len(child.term) >= FUZZY_LENGTH), default=None)
-        return (ahead[1], 1) if ahead else None
+        near = state.term or min(((1, child.term) for node, edits in state.places.values() if not edits
+                                  for child in node.children.values() if child.term and len(child.term) >= FUZZY_LENGTH), default=None)
+        if not near:
+            return None
+        return near[1], DISGUISED if not word.isalpha() else EDITED if word[0] == near[1][0] else EDITED_START
+
+    def find(self, word: str) -> tuple[str, int] | None:
+        """(entry, kind of match) of ``word``. A mask at its start can also be a mere mark before it."""
+        found = self._walk(word)
+        if word[:1] not in tuple(MASKS):
+            return found
+        bare = self._walk(word[1:])
+        return bare if bare and bare[1] in (EXACT, STEM) else found or bare
 
     def __reduce__(self):
         terms, stems, todo = [], [], [self.root]
@@ -139,7 +165,7 @@ def evidence(text: str, lexicon: Lexicon, weights: dict[tuple[str, int], float])
     hits = {w: weight for w, weight in hits.items() if weight > 0}
     if not hits:
         return [0.0, 0.0, 0.0]
-    places = [m for m in re.finditer(r"(?<!\w)(?:%s)(?!\w)" % "|".join(map(re.escape, hits)), text)]
+    places = [m for m in re.finditer(r"(?<!\w)(?:%s)(?!\w)" % "|".join(map(re.escape, sorted(hits, key=len, reverse=True))), text)]
     starts = np.array([m.start() for m in places])
     near = np.searchsorted(starts, starts + CONTEXT_CHARS) - np.searchsorted(starts, starts - CONTEXT_CHARS)
     values = [hits[m[0]] * context_factor(text, m.start(), m.end(), k) for m, k in zip(places, near)]
@@ -149,7 +175,7 @@ def evidence(text: str, lexicon: Lexicon, weights: dict[tuple[str, int], float])
 def learn_lexicon(toxic: list[str], clean: list[str]) -> tuple[list[str], list[str]]:
     """Terms and open stems that mark toxic texts, without two that cover each other."""
     def entries(text: str) -> set[str]:
-        words = set(WORD.findall(text.lower()))
+        words = {w.lstrip(MASKS) for w in WORD.findall(text.lower())}
         return {w + " " for w in words if len(w) > 2} | {w[:k] for w in words for k in STEM_LENGTHS if len(w) > k}
 
     support = Counter()
@@ -202,10 +228,14 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel | None:
     def weight(entry: str, kind: int) -> float:
         return float(np.log((found[1][entry, kind] + 0.5) / (len(toxic) + 1)) - np.log((found[0][entry, kind] + 0.5) / (len(clean) + 1)))
 
-    weights = {(s, 2): weight(s, 2) for s in stems} | {(t, 0): weight(t, 0) for t in terms}
+    weights = {(s, STEM): weight(s, STEM) for s in stems} | {(t, EXACT): weight(t, EXACT) for t in terms}
     for t in terms:
-        # A misspelling that no clean text holds is trusted half as much as its term.
-        weights[t, 1] = weight(t, 1) if found[0][t, 1] else max(weight(t, 1), weights[t, 0] / 2)
+        for kind in (EDITED, EDITED_START, DISGUISED):
+            # A misspelling that no clean text holds is trusted half as much as its term.
+            weights[t, kind] = weight(t, kind) if found[0][t, kind] else max(weight(t, kind), weights[t, EXACT] / 2)
+        if found[0][t, EDITED_START] and weights[t, EDITED_START] < np.log(LIFT):
+            # Ordinary words, such as "closer" beside "loser", are among them.
+            weights[t, EDITED_START] = 0.0
     x = np.array([evidence(t, lexicon, weights) for t in toxic + clean])
     y = np.r_[np.ones(len(toxic)), np.zeros(len(clean))]
     return ToxicityModel(lexicon, weights, logistic_fit(x, y))

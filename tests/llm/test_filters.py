@@ -49,21 +49,35 @@ def test_lexicon_finds_terms_within_one_edit():
     lexicon = toxicity.Lexicon(terms, ["stup"])
 
     def distance(a, b):
-        row = list(range(len(b) + 1))
+        row, last = list(range(len(b) + 1)), []
         for i, x in enumerate(a, 1):
-            row, last = [i], row
+            row, last, older = [i], row, last
             for j, y in enumerate(b, 1):
                 row.append(min(last[j] + 1, row[j - 1] + 1, last[j - 1] + (x != y)))
+                if i > 1 and j > 1 and x == b[j - 2] and a[i - 2] == y:
+                    row[j] = min(row[j], older[j - 2] + 1)
         return row[-1]
 
     letters = "idotmrnscux"
     words = {t[:i] + c + t[i + k:] for t in terms for i in range(len(t) + 1) for c in ("", *letters) for k in (0, 1, 2)}
+    words |= {w[:i] + w[i:i + 2][::-1] + w[i + 2:] for w in (*terms, "idio", "idiots", "moran") for i in range(len(w) - 1)}
     for word in words:
-        near = [t for t in terms if word[:1] == t[0] and distance(word, t) <= (len(t) >= 5)]
+        near = [t for t in terms if distance(word, t) <= (len(t) >= 5)]
         assert bool(lexicon.find(word)) == bool(near), word
     assert lexicon.find("stupid") == ("stup", 2) and lexicon.find("idiot") == ("idiot", 0)
 
 
+def test_disguised_abuse_is_found():
+    # Made up for the test: texts of invented words, some of them with an insult.
+    texts = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(60)]
+    toxic = [f"{t} {insult}" for t, insult in zip(texts, ["idiot", "asshole", "loser"] * 10)]
+    clean = [f"{t} closer" for t in texts[30:]]
+    model = toxicity.fit_toxicity(clean + toxic, np.array([0] * len(clean) + [1] * len(toxic)))
+    plain, ordinary, *others = model.score([f"my neighbour has one {w} here" for w in (
+        "horse", "closer", "1diot", "idoit", "id**t", "diot", "*idiot*", "@idiot", "@sshole", "a$$hole", "l0ser")])
+    assert plain == ordinary < toxicity.TOXIC_FROM < min(others)
+
+
 def test_quoted_abuse_counts_less():
     plain, quoted = "xx such an idiot xx", 'he wrote "an idiot" once'
     factors = [toxicity.context_factor(t, t.index("idiot"), t.index("idiot") + 5, 1) for t in (plain, quoted)]
