@@ -11,7 +11,7 @@ they address someone or hold further hits. A logistic curve turns the sums into
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
@@ -33,6 +33,8 @@ ENTRIES, SUPPORT = 300, 3
 LIFT = 6.0
 # Shortest term matched with an edit, and lengths of open stems.
 FUZZY_LENGTH, STEM_LENGTHS = 5, range(4, 9)
+# Smallest word hashes by which texts are compared, and their common share from which they are copies.
+SKETCH, COPY_FROM = 32, 0.85
 # Characters on either side of a hit that are read as its context.
 CONTEXT_CHARS = 40
 
@@ -213,11 +215,23 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.curve[:-1] + self.curve[-1], -30, 30)))
 
 
+def without_copies(texts: list[str]) -> list[str]:
+    """The first of each group of copies, most near ones included. Only texts that agree in
+    their two smallest word hashes are compared."""
+    kept, groups = [], defaultdict(list)
+    for text in texts:
+        hashes = sorted({crc32(w.encode()) for w in WORD.findall(text.lower())})[:SKETCH]
+        sketch, group = frozenset(hashes), groups[tuple(hashes[:2])]
+        if all(len(sketch & other) < COPY_FROM * max(len(sketch), len(other)) for other in group):
+            group.append(sketch)
+            kept.append(text)
+    return kept
+
+
 def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel | None:
     """Fit on texts with labels 0 or 1; None unless both occur. Most copies, near ones
     included, count once, so that no often copied text puts its own words in the lexicon."""
-    seen = {(int(y), *sorted({crc32(w.encode()) for w in WORD.findall(t.lower())})[:2]): t for t, y in zip(texts, labels)}
-    toxic, clean = ([t for key, t in seen.items() if key[0] == k] for k in (1, 0))
+    toxic, clean = (without_copies([t for t, y in zip(texts, labels) if y == k]) for k in (1, 0))
     if not toxic or not clean:
         return None
     terms, stems = learn_lexicon(toxic, clean)

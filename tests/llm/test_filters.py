@@ -78,6 +78,13 @@ def test_disguised_abuse_is_found():
     assert plain == ordinary < toxicity.TOXIC_FROM < min(others)
 
 
+def test_only_copies_are_left_out_of_a_fit():
+    # Made up for the test: texts that share their common words, and near copies of one.
+    common = " ".join(f"common{i}" for i in range(200))
+    texts = [f"{common} " + " ".join(f"w{i}x{j}" for j in range(200)) for i in range(30)]
+    assert toxicity.without_copies(texts + [f"{t} more" for t in texts] + ["", " "]) == [*texts, ""]
+
+
 def test_quoted_abuse_counts_less():
     plain, quoted = "xx such an idiot xx", 'he wrote "an idiot" once'
     factors = [toxicity.context_factor(t, t.index("idiot"), t.index("idiot") + 5, 1) for t in (plain, quoted)]
