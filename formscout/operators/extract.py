@@ -3,26 +3,26 @@
 The job is Spark's; the decoder is a parameter: ``extractor(data, max_pages)``
 returns the text of the first ``max_pages`` pages, or raises. Bodies are decoded where
 they are read and never enter a shuffle: a task skips contents that it has already
-seen, and only the extracted texts are reduced to one row per content hash. Each
-document gets a time limit; an error or timeout
-becomes a row with ``pages`` null and the error text ('timeout' for a timeout), so a
-timed-out document can be retried later.
+seen, and only the extracted texts are reduced to one row per content hash. A task
+decodes in one process of its own and ends it when a document passes the time limit, so
+a hanging decoder does not slow the documents after it. An error or timeout becomes a row
+with ``pages`` null and the error text ('timeout' for a timeout), so a timed-out document
+can be retried later.
 """
 
 from __future__ import annotations
 
-import threading
+import multiprocessing
 from collections.abc import Callable
+from multiprocessing.connection import Connection
+from multiprocessing.process import BaseProcess
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TEXTS_SCHEMA = "file_hash string, pages array<string>, error string"
-
-
-class ExtractionTimeout(Exception):
-    pass
+TIMEOUT = "timeout"
 
 
 def form_feed_pages(data: bytes, max_pages: int = 3) -> list[str]:
@@ -54,57 +54,77 @@ def pdfminer_pages(data: bytes, max_pages: int = 3) -> list[str]:
     return text.split("\f")[:max_pages]
 
 
-def _with_time_limit(fn: Callable, seconds: int):
-    """Run ``fn`` in a thread of its own, so that the limit holds from any thread. A call
-    that goes on after it is left behind and ends with the worker."""
-    if not seconds:
-        return fn()
-    result: list = []
-
-    def run():
+def _serve(connection: Connection, caller: Connection, extractor: Callable, max_pages: int) -> None:
+    """Decode one document after another until the caller goes away."""
+    caller.close()
+    while True:
+        try:
+            body = connection.recv_bytes()
+        except EOFError:
+            return
         try:
-            result.append((fn(), None))
+            connection.send((list(extractor(body, max_pages))[:max_pages], None))
         except Exception as exc:
-            result.append((None, exc))
-
-    worker = threading.Thread(target=run, daemon=True)
-    worker.start()
-    worker.join(seconds)
-    if not result:
-        raise ExtractionTimeout()
-    value, error = result[0]
-    if error:
-        raise error
-    return value
+            connection.send((None, f"{type(exc).__name__}: {exc}"))
+
+
+class Decoder:
+    """Runs an extractor in a process of its own. A document that takes too long, or brings
+    the process down, costs that process; the next document gets a new one."""
+
+    def __init__(self, extractor: Callable, max_pages: int, timeout: float):
+        self.extractor, self.max_pages, self.timeout = extractor, max_pages, timeout
+        self.process: BaseProcess | None = None
+        self.connection: Connection | None = None
+
+    def _start(self) -> None:
+        context = multiprocessing.get_context("fork")
+        self.connection, theirs = context.Pipe()
+        self.process = context.Process(target=_serve, args=(theirs, self.connection, self.extractor, self.max_pages), daemon=True)
+        self.process.start()
+        theirs.close()
+
+    def stop(self) -> None:
+        if self.process is not None:
+            self.process.kill()
+            self.process.join()
+            self.connection.close()
+            self.process = None
+
+    def read(self, body: bytes) -> tuple[list[str] | None, str | None]:
+        """The document's pages, or the error that it gave."""
+        if self.process is None:
+            self._start()
+        try:
+            self.connection.send_bytes(body)
+            if self.connection.poll(self.timeout or None):
+                return self.connection.recv()
+            self.stop()
+            return None, TIMEOUT
+        except (EOFError, OSError):
+            self.stop()
+            return None, "the decoder broke down"
 
 
-def _extract_batches(extractor: Callable, max_pages: int, timeout: int):
+def _extract_batches(extractor: Callable, max_pages: int, timeout: float):
     def run(batches):
         seen = set()
-        for pdf in batches:
-            first = ~pdf["file_hash"].duplicated() & ~pdf["file_hash"].isin(seen)
-            pdf = pdf[first]
-            seen.update(pdf["file_hash"])
-            out_pages, out_err = [], []
-            for body in pdf["body"]:
-                try:
-                    if body is None:
-                        raise ValueError("empty body")
-                    pages = _with_time_limit(lambda: extractor(bytes(body), max_pages), timeout)
-                    out_pages.append(list(pages)[:max_pages])
-                    out_err.append(None)
-                except ExtractionTimeout:
-                    out_pages.append(None)
-                    out_err.append("timeout")
-                except Exception as exc:
-                    out_pages.append(None)
-                    out_err.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"file_hash": pdf["file_hash"].to_numpy(), "pages": out_pages, "error": out_err})
+        decoder = Decoder(extractor, max_pages, timeout)
+        try:
+            for pdf in batches:
+                first = ~pdf["file_hash"].duplicated() & ~pdf["file_hash"].isin(seen)
+                pdf = pdf[first]
+                seen.update(pdf["file_hash"])
+                read = [(None, "ValueError: empty body") if body is None else decoder.read(bytes(body)) for body in pdf["body"]]
+                yield pd.DataFrame({"file_hash": pdf["file_hash"].to_numpy(), "pages": [pages for pages, _ in read],
+                                    "error": [error for _, error in read]})
+        finally:
+            decoder.stop()
     return run
 
 
 def extract_texts(documents: DataFrame, extractor: Callable = form_feed_pages, max_pages: int = 3,
-                  timeout: int = 20) -> DataFrame:
+                  timeout: float = 20) -> DataFrame:
     """(file_hash, pages, error) for every distinct content among ``documents``.
 
     ``documents`` needs a ``body`` column; ``file_hash`` (MD5 hex) is computed when

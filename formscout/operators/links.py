@@ -18,7 +18,7 @@ from formscout.functions.urls import (
     resolve_url, suffix_candidates, url_path_query,
 )
 from formscout.operators.partitioning import spread
-from formscout.operators.skew import salted_join
+from formscout.operators.skew import lookup_join
 
 # Comments and script elements, whichever starts first: either may hold the other's marks.
 _UNSEEN_RE = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"
@@ -85,9 +85,12 @@ def extract_links(responses: DataFrame) -> DataFrame:
     One row per anchor occurrence; hrefs are resolved against the page URL (RFC 3986)
     and only http(s) results are kept. Query and fragment are kept.
     """
-    hrefs = raw_hrefs(html_pages(responses))
-    resolved = hrefs.select("src_url", resolve_url(F.col("src_url"), F.col("href")).alias("url"))
-    return resolved.filter(is_http("url"))
+    return resolved_links(raw_hrefs(html_pages(responses)))
+
+
+def resolved_links(hrefs: DataFrame) -> DataFrame:
+    """(src_url, url) of the ``hrefs`` (src_url, href) that lead to http(s) URLs."""
+    return hrefs.select("src_url", resolve_url(F.col("src_url"), F.col("href")).alias("url")).filter(is_http("url"))
 
 
 def filter_link_types(links: DataFrame, denied=DENIED_EXTENSIONS) -> DataFrame:
@@ -130,33 +133,34 @@ def links_in_scope(links: DataFrame, seeds: DataFrame) -> DataFrame:
     return tagged.join(scope, "link_host", "left_semi").drop("link_host")
 
 
-def robots_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per distinct URL: allowed by its host's rules? Longest matching prefix of
-    path plus query wins, allow wins a tie; no matching rule allows.
+def _host_rules(rules: DataFrame) -> DataFrame:
+    """One row per host: its prefixes with their verdicts, and the prefix lengths, longest first.
+    Of rules for one prefix, an allowing one counts."""
+    one = (rules.filter(F.col("path_prefix").isNotNull())
+           .groupBy(F.lower("host").alias("rhost"), F.col("path_prefix").alias("prefix")).agg(F.bool_or("allow").alias("allow")))
+    return one.groupBy("rhost").agg(
+        F.map_from_entries(F.collect_list(F.struct("prefix", "allow"))).alias("verdicts"),
+        F.sort_array(F.collect_set(F.length("prefix")), asc=False).alias("lengths"))
+
+
+def with_robots_verdict(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """``urls`` with ``allowed``: do the rules of the URL's host let it be fetched?
 
-    Comparing every URL with every rule of its host costs URLs x rules on a busy host.
-    Instead each URL is cut at the distinct prefix lengths its host's rules use (at
-    most the longest prefix, however many rules there are), and the cuts are
-    equi-joined to the rules on (host, prefix), so only real matches are produced.
+    The longest prefix of path plus query that a rule names decides, and no rule allows. A
+    bare host is fetched as '/'. A host's rules are one map, in which the URL's prefixes are
+    looked up by length, so each URL meets one row however many rules there are.
     """
-    u = urls.select("url").distinct().select(
-        "url", hostname_of("url").alias("rhost"), url_path_query("url").alias("pq"))
-    r = rules.select(F.lower("host").alias("rhost"), F.col("path_prefix").alias("prefix"), "allow")
-    lengths = r.groupBy("rhost").agg(F.collect_set(F.length("prefix")).alias("lens"))
-    cuts = salted_join(u, lengths, "rhost", "left").select(
-        "url", "rhost", F.explode_outer("lens").alias("n"), "pq")
-    cuts = cuts.select("url", "rhost", F.expr("substring(pq, 1, n)").alias("prefix"))
-    matched = salted_join(cuts, r, ["rhost", "prefix"], "left")
-    rank = F.struct(F.length("prefix").alias("n"), F.col("allow").cast("int").alias("a"))
-    best = F.max_by("allow", F.when(F.col("allow").isNotNull(), rank))
-    return matched.groupBy("url").agg(best.alias("allow")).select(
-        "url", F.coalesce(F.col("allow"), F.lit(True)).alias("allowed"))
+    asked = url_path_query("url")
+    asked = F.when(asked.startswith("/"), asked).otherwise(F.concat(F.lit("/"), asked))
+    verdicts = F.transform("lengths", lambda n: F.try_element_at("verdicts", F.substring(F.col("pq"), F.lit(1), n)))
+    return (lookup_join(urls.withColumns({"rhost": hostname_of("url"), "pq": asked}), _host_rules(rules), "rhost", "left")
+            .withColumn("allowed", F.coalesce(F.get(F.filter(verdicts, lambda v: v.isNotNull()), 0), F.lit(True)))
+            .select(*[F.col(c) for c in urls.columns], "allowed"))
 
 
 def robots_allowed(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Rows of ``urls`` whose URL the robots rules allow (``urls`` is read twice)."""
-    verdicts = robots_verdicts(urls, rules).filter(F.col("allowed")).select("url")
-    return urls.join(verdicts, "url", "left_semi")
+    """Rows of ``urls`` whose URL the robots rules allow."""
+    return with_robots_verdict(urls, rules).filter("allowed").drop("allowed")
 
 
 def pdf_links(responses: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from formscout.operators.classify import with_term_flag
 from formscout.operators.fetch import document_hashes
 from formscout.operators.links import header
 from formscout.operators.ranking import number_within
-from formscout.operators.skew import salted_join
+from formscout.operators.skew import lookup_join
 
 NOT_FOUND = "SBC not found via crawling"
 NO_PAGE = "no page"
@@ -86,7 +86,7 @@ def attribute_failures(failures: DataFrame, unit_domains: DataFrame, skip=()) ->
     if skip:
         f = f.filter(~F.col("domain").isin(skip))
         ud = ud.filter(~F.col("domain").isin(skip))
-    return salted_join(f, ud, "domain").select("url", "unit_id", "domain").distinct()
+    return lookup_join(f, ud, "domain").select("url", "unit_id", "domain").distinct()
 
 
 def domain_overlap(failure_domains: DataFrame, unit_domains: DataFrame) -> DataFrame:
@@ -127,15 +127,15 @@ def recovery_report(attributed: DataFrame, hits: DataFrame) -> DataFrame:
     domain without any hit.
 
     ``attributed`` holds (url, unit_id, domain); ``hits`` holds (url, filename) of
-    the retried URLs that passed. A unit with several hitless domains gets one
-    not-found row, carrying the smallest such domain.
+    the retried URLs that passed. A unit with several hitless domains gets a not-found
+    row for each.
     """
     found = attributed.join(hits, "url", "inner").select(
         "unit_id", F.lit(NO_PAGE).alias("page"), F.col("url").alias("file_url"), "filename", "domain"
     ).distinct()
     hit_domains = attributed.join(hits.select("url"), "url", "left_semi").select("domain").distinct()
     missing = (attributed.join(hit_domains, "domain", "left_anti")
-               .groupBy("unit_id").agg(F.min("domain").alias("domain"))
+               .select("unit_id", "domain").distinct()
                .select("unit_id", F.lit(NO_PAGE).alias("page"), F.lit(NOT_FOUND).alias("file_url"),
                        F.lit(NOT_FOUND).alias("filename"), "domain"))
     return found.unionByName(missing)

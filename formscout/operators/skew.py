@@ -10,6 +10,10 @@ usual, with a single bucket.
 The table of hot keys is broadcast; its size is bounded by construction (a key is hot
 only when it holds more than ``rows_per_task`` rows, so there are at most
 rows / rows_per_task of them) and checked before broadcasting.
+
+Where the other side is a stored table that is often small (units, domains, rules), a
+lookup join counts it first. A small one is broadcast: then the large side is neither
+shuffled nor read a second time to find its hot keys.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 2_000_000
 # The hot-key table is broadcast only up to this many keys.
 HOT_KEY_LIMIT = 200_000
+# A lookup table is broadcast up to this many rows.
+LOOKUP_LIMIT = 500_000
 
 
 def hot_keys(big: DataFrame, on: list[str], rows_per_task: int | None = None) -> DataFrame:
@@ -53,3 +59,11 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str] | str, how: str
                       F.lit(0), F.coalesce(F.col("__buckets"), F.lit(1)) - 1)))
                   .drop("__buckets"))
     return salted_big.join(replicated, [*on, "__salt"], how).drop("__salt")
+
+
+def lookup_join(big: DataFrame, lookup: DataFrame, on: list[str] | str, how: str = "inner") -> DataFrame:
+    """``big.join(lookup, on, how)`` for a ``lookup`` that is cheap to read: broadcast if its
+    counted rows stay under the limit, else salted."""
+    if lookup.limit(LOOKUP_LIMIT + 1).count() <= LOOKUP_LIMIT:
+        return big.join(F.broadcast(lookup), on, how)
+    return salted_join(big, lookup, on, how)

@@ -2,7 +2,7 @@
 WITH u AS (
     SELECT DISTINCT url,
            lower(regexp_replace(regexp_replace(coalesce(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)', 1), ''), '^.*@', ''), ':[0-9]*$', '')) AS host,
-           regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//[^/?#]*([^#]*)', 1) AS pq
+           regexp_replace(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//[^/?#]*([^#]*)', 1), '^([^/]|$)', '/\1') AS pq
     FROM responses WHERE attempt = 1
 ), m AS (
     SELECT u.url, r.allow, length(r.path_prefix) AS n

@@ -15,7 +15,7 @@ from formscout.operators import classify as C
 from formscout.operators import recovery as R
 from formscout.operators import search as S
 from formscout.operators import units as U
-from formscout.operators.links import robots_verdicts
+from formscout.operators.links import with_robots_verdict
 from formscout.schemas import ROSTER, UNITS
 
 
@@ -229,14 +229,17 @@ def test_registered_domain_longest_suffix(spark):
 
 def test_robots_longest_prefix_and_allow_ties(spark):
     urls = one_col(spark, ["http://a.test/admin/x", "http://a.test/admin/public/y",
-                           "http://a.test/search?q=1", "http://b.test/admin", "http://A.TEST/tie"], "url")
+                           "http://a.test/search?q=1", "http://b.test/admin", "http://A.TEST/tie",
+                           "http://c.test", "http://c.test?q", "http://c.test/open"], "url")
     rules = spark.createDataFrame([
         ("a.test", "/admin", False), ("a.test", "/admin/public", True), ("a.test", "/", True),
         ("a.test", "/search", False), ("a.test", "/tie", False), ("a.test", "/tie", True),
+        ("c.test", "/", False), ("c.test", "/open", True),
     ], "host string, path_prefix string, allow boolean")
-    got = {r["url"]: r["allowed"] for r in robots_verdicts(urls, rules).collect()}
+    got = {r["url"]: r["allowed"] for r in with_robots_verdict(urls, rules).collect()}
     assert got == {"http://a.test/admin/x": False, "http://a.test/admin/public/y": True,
-                   "http://a.test/search?q=1": False, "http://b.test/admin": True, "http://A.TEST/tie": True}
+                   "http://a.test/search?q=1": False, "http://b.test/admin": True, "http://A.TEST/tie": True,
+                   "http://c.test": False, "http://c.test?q": False, "http://c.test/open": True}
 
 
 def _units(spark, rows):

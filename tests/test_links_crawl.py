@@ -165,6 +165,17 @@ def test_crawl_matches_breadth_first_search(spark, name, broadcast_limit, monkey
     assert any(d == 2 for d, _ in got.values())
 
 
+def test_only_reached_pages_are_parsed(spark, monkeypatch):
+    parsed, hrefs = [], CR.raw_hrefs
+    monkeypatch.setattr(CR, "raw_hrefs", lambda pages: parsed.extend(r["url"] for r in pages.collect()) or hrefs(pages))
+    links = {"http://a.test/": b'<a href="/1">', "http://a.test/1": b'<a href="/2">', "http://a.test/2": b"", "http://a.test/lost": b""}
+    responses = spark.createDataFrame([(url, 1, 200, {"content-type": "text/html"}, body, None, None) for url, body in links.items()], RESPONSES)
+    seeds = spark.createDataFrame([("http://a.test/",)], "start_url string")
+    rules = spark.createDataFrame([], "host string, path_prefix string, allow boolean")
+    assert CR.crawl(seeds, responses, rules).count() == 3
+    assert parsed == ["http://a.test/", "http://a.test/1"]
+
+
 def test_crawl_chain_of_four_pages_stops_at_depth_two(spark):
     def page(url, links):
         body = "".join(f'<a href="{x}">x</a>' for x in links).encode()

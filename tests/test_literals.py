@@ -2,10 +2,11 @@
 
 import datetime as dt
 import hashlib
+import os
 
 from pyspark.sql import functions as F
 
-from formscout.operators import audit, fetch, search
+from formscout.operators import audit, fetch, recovery, search
 from formscout.operators.export import purge_files
 from formscout.operators.extract import extract_texts
 from formscout.operators.links import raw_hrefs
@@ -51,6 +52,32 @@ def test_extraction_moves_no_bodies_and_starts_no_job(spark):
     assert found[hashlib.md5(b"\xff").hexdigest()]["error"]
 
 
+def test_hanging_documents_leave_the_others_readable(spark):
+    # Made up for the test: documents that hang the decoder, end its process or are fine.
+    def decode(data, max_pages):
+        if data.startswith(b"hang"):
+            while True:
+                pass
+        if data.startswith(b"crash"):
+            os._exit(1)
+        return [data.decode()]
+
+    bodies = [b"good 0", *(b"hang %d" % i for i in range(5)), b"crash", b"good 1", b"good 2"]
+    docs = spark.createDataFrame([(bytearray(b),) for b in bodies], "body binary").coalesce(1)
+    found = {r["file_hash"]: (r["pages"], r["error"]) for r in extract_texts(docs, decode, timeout=0.5).collect()}
+    for body in bodies:
+        expected = {b"good": ([body.decode()], None), b"hang": (None, "timeout"), b"cras": (None, "the decoder broke down")}[body[:4]]
+        assert found[hashlib.md5(body).hexdigest()] == expected
+
+
+def test_a_unit_on_two_domains_without_forms_has_two_rows(spark):
+    attributed = spark.createDataFrame([("http://a.test/1", "u", "a.test"), ("http://a.test/2", "u", "a.test"), ("http://b.test/", "u", "b.test"),
+                                        ("http://c.test/f", "u", "c.test")], "url string, unit_id string, domain string")
+    hits = spark.createDataFrame([("http://c.test/f", "f.pdf")], "url string, filename string")
+    report = sorted((r["domain"], r["filename"]) for r in recovery.recovery_report(attributed, hits).collect())
+    assert report == [("a.test", recovery.NOT_FOUND), ("b.test", recovery.NOT_FOUND), ("c.test", "f.pdf")]
+
+
 def test_reports_return_every_text_as_it_was(spark, tmp_path):
     values = [(" a.pdf ", 1), ("", 2), (None, 3), ('say "x", y', 4), ("two\nlines", 5), ("\\N?", 6)]
     path = write_report(spark.createDataFrame(values, "name string, n int"), str(tmp_path), "texts")

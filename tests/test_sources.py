@@ -104,6 +104,22 @@ def test_copies_are_idempotent_and_never_replace_other_files(spark, tmp_path):
     assert statuses()["u1"] == "present"
 
 
+def test_copies_to_a_uri_equal_those_to_a_path(spark, tmp_path):
+    from formscout.operators.export import export_files
+
+    (tmp_path / "store" / "full").mkdir(parents=True)
+    (tmp_path / "store" / "full" / "a b.pdf").write_bytes(b"x" * 3_000_000)
+    names = {"a b.pdf": "copied", "none.pdf": "failed"}
+
+    def copies(store, out):
+        plan = spark.createDataFrame([("u1", f"full/{n}", f"{out}/u1/{n}") for n in names], "unit_id string, path string, target_path string")
+        return {r["source_path"][5:]: r["status"] for r in export_files(plan, store, out).collect()}
+
+    for i, scheme in enumerate(["", "file:", "file://"]):
+        assert copies(f"{scheme}{tmp_path}/store", f"{scheme}{tmp_path}/out{i}") == names
+        assert [p.read_bytes() for p in (tmp_path / f"out{i}").rglob("*.*")] == [b"x" * 3_000_000]
+
+
 def test_purge_lists_without_deleting(spark, tmp_path):
     from formscout.operators.export import purge_files
 
