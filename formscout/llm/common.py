@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,27 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
             .select(F.coalesce("text", F.lit("")).alias("text"), "label"))
 
 
+def matrix_sums(vectors: DataFrame, products) -> dict[int, np.ndarray]:
+    """Square matrices summed over all tasks, by their size. ``products`` is a ``mapInArrow``
+    function that returns (size, dimension, products): rows of one matrix per task and size."""
+    rows = (vectors.mapInArrow(products, "size int, dimension int, products array<double>")
+            .select("size", "dimension", F.posexplode("products").alias("other", "value"))
+            .groupBy("size", "dimension", "other").agg(F.sum("value").alias("value"))
+            .groupBy("size", "dimension").agg(F.sort_array(F.collect_list(F.struct("other", "value")))["value"].alias("row")))
+    found: dict[int, dict[int, list[float]]] = {}
+    for size, dimension, row in rows.collect():
+        found.setdefault(size, {})[dimension] = row
+    return {size: np.array([rows[d] for d in sorted(rows)]) for size, rows in found.items()}
+
+
+def matrix_rows(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """What a task returns to ``matrix_sums``."""
+    for size, total in totals.items():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([size] * len(total), pa.int32()), pa.array(range(len(total)), pa.int32()), pa.array(list(total), pa.list_(pa.float64()))],
+            ["size", "dimension", "products"])
+
+
 def rows_of(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """Arrow batches cut to few rows, to bound the Python objects alive at a time."""
     for batch in batches:

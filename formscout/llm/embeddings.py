@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formscout.llm.common import read_table, stored
+from formscout.llm.common import matrix_rows, matrix_sums, read_table, small_join, stored
 from formscout.llm.graph import block_roots, components
 
 THRESHOLD = 0.93
@@ -42,29 +42,24 @@ def _unit_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             vector = vector / top if 0 < top < np.inf else None
             units.append(None if vector is None else vector / np.linalg.norm(vector))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("vec_id"), batch.column("label"), pa.array(units, pa.list_(pa.float64()))],
-            ["vec_id", "label", "unit"]).filter(pa.array([u is not None for u in units], pa.bool_()))
+            [batch.column("row"), batch.column("label"), pa.array(units, pa.list_(pa.float64()))],
+            ["row", "label", "unit"]).filter(pa.array([u is not None for u in units], pa.bool_()))
 
 
-def _outer_sums(size: int):
-    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            flat = batch.column("unit").flatten().to_numpy().reshape(-1, size)
-            total += flat.T @ flat
-        yield pa.RecordBatch.from_arrays([pa.array([total.ravel()])], ["total"])
-    return sums
+def _outer_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        sizes = batch.column("unit").value_lengths().to_numpy()
+        for size in np.unique(sizes):
+            flat = batch.column("unit").filter(pa.array(sizes == size)).flatten().to_numpy().reshape(-1, size)
+            totals[size] = totals.get(size, 0) + flat.T @ flat
+    yield from matrix_rows(totals)
 
 
-def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
-    """Orthogonal axes (columns) of unit vectors, the one with most of their length first.
-    The only data that reaches the caller is one size x size matrix."""
-    total = (vectors.select("unit").mapInArrow(_outer_sums(size), "total array<double>")
-             .select(F.posexplode("total").alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value")))
-    matrix = np.zeros(size * size)
-    for at, value in total.collect():
-        matrix[at] = value
-    return np.linalg.eigh(matrix.reshape(size, size))[1][:, ::-1]
+def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """For each length of unit vectors, orthogonal axes (columns), the one with most of their
+    length first. The only data that reaches the caller is one matrix for each length."""
+    return {size: np.linalg.eigh(total)[1][:, ::-1] for size, total in matrix_sums(vectors.select("unit"), _outer_sums).items()}
 
 
 def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -92,16 +87,16 @@ def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float
     return i[close], j[close]
 
 
-def _compare(axes: np.ndarray, threshold: float):
+def _compare(axes: dict[int, np.ndarray], threshold: float):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("side", kind="stable")
-        unit, ids, side = np.stack(rows["unit"]), rows["vec_id"].to_numpy(), rows["side"].to_numpy()
+        unit, ids, side = np.stack(rows["unit"]), rows["row"].to_numpy(), rows["side"].to_numpy()
         n, split = len(ids), int(np.searchsorted(side, side[-1]))
         counts, root = np.zeros(n, np.int64), np.arange(n)
         # A tile of two parts compares one with the other, a tile of one part all within it.
         for x in range(0, split or n, BLOCK_ROWS):
             for y in range(split or x, n, BLOCK_ROWS):
-                i, j = close_pairs(unit[x:min(x + BLOCK_ROWS, split or n)], unit[y:y + BLOCK_ROWS], axes, threshold)
+                i, j = close_pairs(unit[x:min(x + BLOCK_ROWS, split or n)], unit[y:y + BLOCK_ROWS], axes[unit.shape[1]], threshold)
                 i, j = i + x, j + y
                 if x == y:
                     i, j = i[i < j], j[i < j]
@@ -109,39 +104,36 @@ def _compare(axes: np.ndarray, threshold: float):
                 apart = root[i] != root[j]
                 if apart.any():
                     root = block_roots(n, np.r_[np.arange(n), i[apart]], np.r_[root, j[apart]])
-        return pd.DataFrame({"vec_id": ids, "links": counts, "root": ids[root]})[counts > 0]
+        return pd.DataFrame({"row": ids, "links": counts, "root": ids[root]})[counts > 0]
     return compare
 
 
 def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """vec_id, n_links and component_id for every distinct vec_id of ``vectors``
-    (vec_id, embedding, label).
+    """vec_id, n_links and component_id for every row of ``vectors`` (vec_id, embedding, label).
 
-    Only vectors with equal labels are compared; a null label, a null or zero vector and one
-    with a null or non-finite component link with nothing, and neither do vectors of another
-    length than most. Of rows that repeat a vec_id the smallest (label, embedding) counts.
-    Other columns are ignored.
+    Only vectors with equal labels and of equal length are compared; a null label, a null or
+    zero vector and one with a null or non-finite component link with nothing. Rows that
+    repeat a vec_id are vectors of their own. Other columns are ignored.
     """
-    rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
-    rows = stored(rows.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*"),
-                  "vectors")
-    usable = stored(rows.filter("label is not null and embedding is not null").mapInArrow(
-        _unit_vectors, rows.select("vec_id", "label", F.col("embedding").alias("unit")).schema), "unit-vectors")
-    sizes = usable.groupBy(F.size("unit").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if sizes is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    usable = usable.filter(F.size("unit") == sizes["size"])
-    parts = F.ceil(F.col("count") / PART_ROWS).cast("int")
-    tiles = (usable.join(F.broadcast(usable.groupBy("label").count().withColumn("parts", parts)), "label")
-             .withColumn("side", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
+    rows = stored(vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
+                  .withColumn("row", F.monotonically_increasing_id()), "vectors")
+    usable = rows.filter("label is not null and embedding is not null").select("row", "label", "embedding")
+    usable = stored(usable.mapInArrow(_unit_vectors, usable.withColumnRenamed("embedding", "unit").schema), "unit-vectors")
+    usable = usable.withColumn("size", F.size("unit"))
+    groups = stored(usable.groupBy("label", "size").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")), "vector-groups")
+    tiles = (small_join(usable, groups, ["label", "size"])
+             .withColumn("side", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("tile", F.least("side", "other") * F.col("parts") + F.greatest("side", "other")))
-    found = stored(tiles.select("label", "tile", "side", "vec_id", "unit").groupBy("label", "tile").applyInPandas(
-        _compare(principal_axes(usable, sizes["size"]), threshold), "vec_id long, links long, root long"), "vector-links")
-    counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    groups = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "vec_id")
-    return (rows.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
-            .select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")))
+    found = stored(tiles.select("label", "size", "tile", "side", "row", "unit").groupBy("label", "size", "tile").applyInPandas(
+        _compare(principal_axes(usable), threshold), "row long, links long, root long"), "vector-links")
+    counts = found.groupBy("row").agg(F.sum("links").alias("links"))
+    linked = components(found.select(F.col("row").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "row")
+    linked = stored(rows.select("vec_id", "row").join(linked, "row"), "vector-components")
+    first = linked.groupBy("component").agg(F.min("vec_id").alias("first"))
+    linked = linked.join(first, "component").select("row", "first")
+    return (rows.select("vec_id", "row").join(counts, "row", "left").join(linked, "row", "left")
+            .select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("first", "vec_id").alias("component_id")))
 
 
 def vector_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ page's points is no furniture.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -31,7 +32,9 @@ svg template textarea""".split())
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*"
     r"|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|reply|share|sharing|sidebar|signup|social|sponsor\w*"
-    r"|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"|subscribe|toolbar)(?:$|[\s_-])", re.I)
+# Names that page builders give to any block; it is furniture only if it consists of links.
+VAGUE = re.compile(r"(?:^|[\s_-])widget(?:$|[\s_-])", re.I)
 FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
 # Names of what readers add, which can be longer than the article.
 DISCUSSION = re.compile(r"(?:^|\s)(?:comment|disqus|repl(?:y|ies))", re.I)
@@ -48,11 +51,13 @@ DISTANT = (1.0, 0.5, 0.25)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "hidden", "suspect", "discussion", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "parts", "hidden", "suspect", "vague", "discussion", "points", "size", "linked", "letters", "commas")
 
     def __init__(self, tag: str, parent: Element | None, hidden: bool):
         self.tag, self.parent, self.hidden = tag, parent, hidden
-        self.suspect = self.discussion = False
+        self.suspect = self.vague = self.discussion = False
+        # Of the text that stands in the element outside of blocks.
+        self.letters = self.commas = 0
         self.parts: list[Element | str] = []
         self.points, self.size, self.linked = ARTICLE_POINTS.get(tag, 0.0), 0, 0
 
@@ -64,15 +69,20 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None, False)
         self.suspects = False
+        self.open: Counter[str] = Counter()
 
     def _end(self, tags: set[str] | frozenset[str], fences: frozenset[str] = frozenset()) -> None:
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.at
         while node.parent and node.tag not in tags:
             if node.tag in fences:
                 return
             node = node.parent
         if node.parent:
-            self.at = node.parent
+            while self.at is not node.parent:
+                self.open[self.at.tag] -= 1
+                self.at = self.at.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -82,24 +92,24 @@ class TreeBuilder(HTMLParser):
         if tag == "body":
             self._end({"head"})
         if tag in VOID:
-            self.at.parts.append(" ")
+            if tag != "wbr":
+                self.at.parts.append(" ")
             return
         given = {name: value or "" for name, value in attrs}
         hidden = self.at.hidden or tag in HIDDEN or "hidden" in given or given.get("role", "").lower() in FURNITURE_ROLES
         if tag == "header":
             # A page's head is furniture, an article's holds its title.
-            node = self.at
-            while node and node.tag not in ("article", "main"):
-                node = node.parent
-            hidden = hidden or node is None
+            hidden = hidden or not (self.open["article"] or self.open["main"])
         node = Element(tag, self.at, hidden)
         if not hidden and tag not in ("html", "body", "article", "main"):
             names = given.get("class", ""), given.get("id", "")
             node.suspect = tag == "form" or given.get("role", "").lower() == "form" or any(map(FURNITURE.search, names))
             node.discussion = node.suspect and any(map(DISCUSSION.search, names))
-            self.suspects |= node.suspect
+            node.vague = not node.suspect and any(map(VAGUE.search, names))
+            self.suspects |= node.suspect or node.vague
         self.at.parts.append(node)
         self.at = node
+        self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -149,13 +159,28 @@ def visible(root: Element) -> list[Element]:
     return order
 
 
+def measure(order: list[Element]) -> None:
+    """Give each element the sizes of its text, given every element before those inside it."""
+    for node in order:
+        node.size = node.linked = node.letters = node.commas = 0
+    for node in reversed(order):
+        for part in node.parts:
+            if isinstance(part, str):
+                size = len(part.strip())
+                node.size, node.letters, node.commas = node.size + size, node.letters + size, node.commas + part.count(",")
+        if node.tag == "a":
+            node.linked = node.size
+        if node.parent:
+            node.parent.size += node.size
+            node.parent.linked += node.linked
+            if node.tag not in BLOCKS:
+                node.parent.letters += node.letters
+                node.parent.commas += node.commas
+
+
 def paragraph_points(node: Element) -> float:
     """Points for the text that stands in a block directly."""
-    if node.tag not in BLOCKS:
-        return 0.0
-    text = "".join(p for p in node.parts if isinstance(p, str)).strip()
-    text = (text + "".join(" ".join(blocks(p)) for p in node.parts if isinstance(p, Element) and p.tag not in BLOCKS)).strip()
-    return 1 + text.count(",") + min(len(text) / 100, 3) if text else 0.0
+    return 1 + node.commas + min(node.letters / 100, 3) if node.tag in BLOCKS and node.letters else 0.0
 
 
 def hide_furniture(root: Element) -> None:
@@ -165,6 +190,9 @@ def hide_furniture(root: Element) -> None:
     owner of most points holds the article. A discussion only does if it has the title too.
     """
     order = visible(root)
+    measure(order)
+    for node in order:
+        node.suspect |= node.vague and 2 * node.linked > node.size
     owner: dict[Element, Element] = {}
     points: dict[Element, float] = {root: 0.0}
     titled = set()
@@ -185,11 +213,9 @@ def hide_furniture(root: Element) -> None:
 def score_tree(root: Element) -> list[Element]:
     """Every visible element, after giving each its points and text sizes."""
     order = visible(root)
+    measure(order)
     for node in reversed(order):
-        node.size += len("".join(p for p in node.parts if isinstance(p, str)).strip())
-        if node.tag == "a":
-            node.linked = node.size
-        if node.size and (points := paragraph_points(node)):
+        if (points := paragraph_points(node)):
             # Text that stands in a container directly counts for that container.
             around = node.parent if node.tag in ("p", "pre", "li", "td", "blockquote") or node.tag[0] == "h" else node
             for share in DISTANT:
@@ -197,9 +223,6 @@ def score_tree(root: Element) -> list[Element]:
                     break
                 around.points += share * points
                 around = around.parent
-        if node.parent:
-            node.parent.size += node.size
-            node.parent.linked += node.linked
     return order
 
 
@@ -218,12 +241,27 @@ def main_text(page: str) -> str:
     best = max(order, key=worth)
     if not worth(best):
         return "\n".join(blocks(builder.root))
-    if best.parent is None:
-        return "\n".join(blocks(best))
-    kept = [n for n in best.parent.parts if n is best or isinstance(n, Element) and not n.hidden and (
-        worth(n) >= NEIGHBOUR * worth(best) or n.tag == "h1"
-        or n.tag == "p" and best.tag not in ARTICLE_POINTS and n.linked * 4 < n.size)]
-    return "\n".join(block for node in kept for block in blocks(node))
+    # Whatever stands in an element that says it holds the article belongs to it.
+    node = best
+    while node:
+        best = node if node.tag in ARTICLE_POINTS else best
+        node = node.parent
+
+    def kept(node: Element, inside: bool) -> bool:
+        """Does a neighbour of the best element, or of one around it, belong to the article?"""
+        plain = node.size and node.linked * 4 < node.size
+        return (worth(node) >= NEIGHBOUR * worth(best) or node.tag == "h1"
+                or plain and best.tag not in ARTICLE_POINTS and (inside or node.tag == "p"))
+
+    texts, node = blocks(best), best
+    while node.parent:
+        around, at = node.parent, next(i for i, part in enumerate(node.parent.parts) if part is node)
+        # Next to the article's own container, outside of any, stand other parts of the page.
+        inside = around.tag not in ("html", "body")
+        before, after = ([block for part in parts if isinstance(part, Element) and not part.hidden and kept(part, inside) for block in blocks(part)]
+                         for parts in (around.parts[:at], around.parts[at + 1:]))
+        texts, node = [*before, *texts, *after], around
+    return "\n".join(texts)
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,8 +3,9 @@
 Sources share the size of the whole corpus by weight, but none is repeated more than
 ``max_epochs`` times; what a capped source cannot take goes to the others by weight, until
 no target is above its cap. A target of 2.4 times a source's size takes every document
-twice, and 0.4 of the words once more: documents in the order of a seeded hash, the last of
-them only in part, so that the words taken meet the target.
+twice, and 0.4 of the words once more: documents in the order of a seeded hash. The report
+counts the last of them in part, so that the words taken meet the target; the mix itself
+takes it whole or not at all.
 
 Everything is DataFrame expressions. Documents are never shuffled: the decision for a row
 depends on its own hash and on one row of its source.
@@ -110,16 +111,16 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: float
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: a row of ``docs`` for each repetition, with a partial one cut to its words."""
-    mixed = mix(docs, **options)
-    copies = F.concat(F.array_repeat(F.lit(None).cast("long"), F.col("whole").cast("int")),
-                      F.when(F.col("part") > 0, F.array("part")).otherwise(F.array().cast("array<long>")))
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("words").cast("int")), " ")
-    text = F.when(F.col("words").isNull(), F.col("text")).otherwise(cut)
-    out = mixed.withColumn("words", F.explode(copies)).withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    """The mix itself: a row of ``docs`` for each repetition, with all its columns.
+
+    Documents are taken whole. The one that a source's target ends in is taken once more if
+    that comes nearer to the target than leaving it out.
+    """
+    rest = F.struct(*[c for c in docs.columns if c != "text"])
+    mixed = mix(docs.select(rest.alias("row"), "doc_id", "text", "source"), **options)
+    times = F.col("whole") + ((F.col("part") > 0) & (2 * F.col("part") >= F.col("size"))).cast("long")
+    return (mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
+            .select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def mixture(spark: SparkSession, data_dir: str) -> DataFrame:

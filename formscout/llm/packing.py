@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from formscout.llm.common import read_table, rows_of, strings
-from formscout.llm.tokens import byte_encoder
+from formscout.llm.tokens import token_ids
 
 WINDOW = 1024
 END_ID = 0
@@ -89,7 +89,6 @@ def cut_lengths(total: int, window: int, max_padding: float = MAX_PADDING) -> li
 
 def _pack(path: str, window: int, with_ids: bool, schema: pa.Schema):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(path)
         sequence = TaskContext.get().partitionId() << 40
         pieces, rests = [], []
 
@@ -123,7 +122,7 @@ def _pack(path: str, window: int, with_ids: bool, schema: pa.Schema):
 
         for batch in rows_of(batches, 256):
             for doc, text in zip(batch.column("doc_id").to_pylist(), strings(batch)):
-                ids = np.append(encoder.encode_to_numpy(text, disallowed_special=()), np.uint32(END_ID)).astype(np.uint32)
+                ids = np.append(token_ids(path, text), np.uint32(END_ID)).astype(np.uint32)
                 full = len(ids) - len(ids) % window
                 for start in range(0, full, window):
                     pieces.append(piece(doc, start, ids[start:start + window], len(ids), sequence, 0))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formscout.llm.common import raw_texts, read_table, rows_of, small_join, stored
-from formscout.llm.tokens import rank_encoder
+from formscout.llm.tokens import plain_ids, rank_encoder
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -69,7 +69,7 @@ def _measure(vocabulary: str, schema: pa.Schema):
             rows = []
             for text in raw_texts(batch):
                 counts = text_counts(text)
-                ids = encoder.encode_to_numpy(text.decode("utf-8", "replace"), disallowed_special=())
+                ids = plain_ids(encoder, text.decode("utf-8", "replace"))
                 if len(ids) > 1:
                     share = np.unique(ids, return_counts=True)[1] / len(ids)
                     entropy = float(-(share * np.log2(share)).sum() / np.log2(len(ids)))

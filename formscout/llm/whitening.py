@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formscout.llm.common import read_table, stored
+from formscout.llm.common import matrix_rows, matrix_sums, read_table, stored
 
 STEPS_PER_UNIT = 64
 OFFSET = 1_000_000
@@ -92,24 +92,10 @@ def _products(fits: dict[int, tuple[int, list[int]]], axes: dict[int, Whitener]
             size = x.shape[1]
             values = centred(x, *fits[size]) if axes is None else components(x, axes[size])
             totals[size] = totals.get(size, 0) + (values * weight[:, None]).T @ values
-        for size, total in totals.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([size] * len(total), pa.int32()), pa.array(range(len(total)), pa.int32()), pa.array(list(total), pa.list_(pa.float64()))],
-                ["size", "dimension", "products"])
+        yield from matrix_rows(totals)
     return products
 
 
-def _matrices(vectors: DataFrame, products) -> dict[int, np.ndarray]:
-    rows = (vectors.mapInArrow(products, "size int, dimension int, products array<double>")
-            .select("size", "dimension", F.posexplode("products").alias("other", "value"))
-            .groupBy("size", "dimension", "other").agg(F.sum("value").alias("value"))
-            .groupBy("size", "dimension").agg(F.sort_array(F.collect_list(F.struct("other", "value")))["value"].alias("row")))
-    found: dict[int, dict[int, list[float]]] = {}
-    for size, dimension, row in rows.collect():
-        found.setdefault(size, {})[dimension] = row
-    return {size: np.array([rows[d] for d in sorted(rows)]) for size, rows in found.items()}
-
-
 def components(x: np.ndarray, fit: Whitener) -> np.ndarray:
     """Grid vectors (rows) along the axes, each axis at variance one; 0 along one without variance."""
     varied = fit.variances > NO_VARIANCE * max(fit.variances.max(initial=0), 0)
@@ -126,7 +112,7 @@ def fit_whitener(vectors: DataFrame, count: int = COMPONENTS) -> dict[int, White
     for row in sums.orderBy("size", "dimension").collect():
         fits.setdefault(row["size"], (row["n"], []))[1].append(int(row["total"]))
     fitted = {}
-    for size, products in _matrices(vectors, _products(fits)).items():
+    for size, products in matrix_sums(vectors, _products(fits)).items():
         variances, axes = np.linalg.eigh(products / fits[size][0])
         fitted[size] = Whitener(*fits[size], axes[:, ::-1][:, :count], np.maximum(variances[::-1][:count], 0), float(np.trace(products) / fits[size][0]))
     return fitted
@@ -135,7 +121,7 @@ def fit_whitener(vectors: DataFrame, count: int = COMPONENTS) -> dict[int, White
 def _identity_error(vectors: DataFrame, fitted: dict[int, Whitener]) -> dict[int, float]:
     """How far the components' covariance is from the identity at most, measured on all vectors."""
     errors = {}
-    for size, products in _matrices(vectors, _products({}, fitted)).items():
+    for size, products in matrix_sums(vectors, _products({}, fitted)).items():
         covariance = products / fitted[size].n
         varied = np.diag(covariance) > 0
         errors[size] = float(np.abs(covariance - np.eye(len(covariance)))[np.ix_(varied, varied)].max(initial=0))

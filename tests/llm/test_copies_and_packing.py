@@ -67,13 +67,17 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
     centres = rng.normal(size=(12, 64))
     rows = [(i, (centres[i % 12] + rng.normal(size=64) * 0.27).tolist(), i % 12 % 3) for i in range(150)]
     rows += [(200, None, 1), (201, [0.0] * 64, 1), (202, [float("nan")] * 64, 1), (203, rows[0][1], None), (204, [None] * 64, 1)]
-    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
-    usable = [(i, np.array(v) / np.linalg.norm(v), label) for i, v, label in rows[:150]]
-    links = [(a[0], b[0]) for a, b in combinations(usable, 2) if a[2] == b[2] and a[1] @ b[1] >= 0.93]
-    assert links
-    roots = _smallest_reachable([r[0] for r in rows], links)
-    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embeddings.near_vectors(vectors).collect()}
-    assert found == {i: (sum(i in link for link in links), roots[i]) for i in roots}
+    # Vectors of another length, and rows that repeat an id with other vectors.
+    rows += [(300 + i, rng.normal(size=3).tolist(), 1) for i in range(40)] + [(5, rows[7][1], rows[7][2]), (5, None, None), (301, rows[8][1], 1)]
+    vectors = spark.createDataFrame([(*row, 0) for row in rows], "vec_id long, embedding array<double>, label int, row int")
+    usable = [(at, np.array(v) / np.linalg.norm(v), label) for at, (i, v, label) in enumerate(rows) if not 200 <= i <= 204 and v]
+    links = [(a[0], b[0]) for a, b in combinations(usable, 2) if a[2] == b[2] and len(a[1]) == len(b[1]) and a[1] @ b[1] >= 0.93]
+    assert any(len(rows[a][1]) == 3 for a, _ in links)
+    roots = _smallest_reachable(range(len(rows)), links)
+    smallest = {root: min(rows[at][0] for at in roots if roots[at] == root) for root in roots.values()}
+    found = sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in embeddings.near_vectors(vectors).collect())
+    assert found == sorted((rows[at][0], sum(at in link for link in links), smallest[roots[at]]) for at in roots)
+    assert embeddings.near_vectors(vectors.limit(0)).collect() == []
 
 
 def test_mixture_meets_capped_targets(spark):
@@ -99,8 +103,13 @@ def test_mixture_meets_capped_targets(spark):
         assert words <= 3 * row["size"] and abs(row["target"] - targets[row["source"]]) < 1e-6
         taken[row["source"]] = taken.get(row["source"], 0) + words
     assert len(mixed) == len(rows) and all(abs(taken[s] - targets[s]) <= 2 for s in taken)
-    copies = mixing.mixed_documents(docs).collect()
-    assert sum(len(r["text"].split()) for r in copies) == sum(taken.values())
+    # Columns with the names of the operator's own keep their values, and texts stay whole.
+    named = docs.selectExpr("*", "doc_id as size", "text as key", "'x' as words", "1 as part", "doc_id as row")
+    copies = mixing.mixed_documents(named).collect()
+    texts = {r[0]: r[1] for r in rows}
+    assert all(r["text"] == r["key"] == texts[r["doc_id"]] and r["size"] == r["row"] == r["doc_id"] and r["words"] == r["target"] == "x" for r in copies)
+    mix_sizes = {s: sum(len(r["text"].split()) for r in copies if r["source"] == s) for s in taken}
+    assert all(abs(mix_sizes[s] - targets[s]) <= 30 for s in taken)
     assert sorted(map(str, mixing.mix(docs.repartition(7)).collect())) == sorted(map(str, mixed))
     assert mixing.mix(docs.limit(0)).count() == 0
 
@@ -122,11 +131,10 @@ def test_best_fit_matches_a_plain_search(lengths):
 
 def test_packed_documents_read_back(spark):
     # Made up for the test: blanks, a special token's name and a text of several windows.
-    texts = [None, "", "Hello, wörld <|endoftext|>", "a  b\n\n c " * 900, "x", "x", "日本語 ñ"]
+    texts = [None, "", "Hello, wörld <|endoftext|>", "a  b\n\n c " * 900, "x", "x", "日本語 ñ", "a" + " " * 1_200_000 + "b"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     pieces = packing.pack_documents(docs, packing.default_tokenizer(), with_ids=True).collect()
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         own = sorted((p for p in pieces if p["doc_id"] == i), key=lambda p: p["start"])

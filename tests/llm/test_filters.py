@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from formscout.llm.common import held_out, read_table
 
 DOCS = "doc_id long, text string, lang string, source string, score int"
 # Made up for the tests: nulls, blanks, one very long text, repeated and clashing values.
-ODD = [(1, None, None, None, 0), (2, "", "en", "a", 0), (3, " \n\t", "en", "a", 0), (4, "word " * 300_000, "en", "b", 0),
+ODD = [(1, None, None, None, 0), (2, "", "en", "a", 0), (3, " \n\t", "en", "a", 0), (4, "word " * 300_000 + " " * 1_200_000, "en", "b", 0),
        (5, "same", "en", "a", 1), (5, "same", "en", "a", 1), (6, "été ñ 漢字 \x00", None, "b", None)]
 
 
@@ -202,6 +203,25 @@ def test_article_inside_a_wrapper_named_like_furniture(start, end):
             assert html.main_text(page) == "Title\nOne, two, three, and more.\nFour, five, six, and more."
 
 
+def test_every_block_of_an_article_is_kept():
+    # Made up for the test: blocks as page builders wrap them, and a short last paragraph.
+    texts = [f"Block {i}, a text, with some words." for i in range(3)]
+    blocks = "".join(f'<div class="elementor-element elementor-widget"><div class="elementor-widget-container"><p>{t}</p></div></div>' for t in texts)
+    for start, end in (("<div>", "</div>"), ("<article>", "</article>"), ("", "")):
+        assert html.main_text(f'{start}<div class="elementor-widget-wrap">{blocks}</div>{end}') == "\n".join(texts)
+    long = "A long text, with commas, and more of them. " * 30
+    page = f'<div class="widget"><a href="/">Home</a></div><div><section><p>{long}</p></section><div><p>Short end.</p></div></div>'
+    assert html.main_text(page) == f"{long.strip()}\nShort end."
+    assert html.main_text("<p>super<wbr>long words<br>here") == "superlong words here"
+
+
+def test_deeply_nested_pages_end():
+    for piece in ("<b><h1>", "<b>x<h1>y", "<li><b>"):
+        start = time.process_time()
+        html.main_text(piece * (1_000_000 // len(piece)))
+        assert time.process_time() - start < 60
+
+
 def test_stored_articles_are_returned_whole(spark, sf001):
     pages = {r["page_id"]: r["html"] for r in read_table(spark, sf001, "pages").collect()}
     for row in html.article_texts(spark, sf001).collect():
