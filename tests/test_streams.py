@@ -1,6 +1,12 @@
 """Streams over logs that arrive in pieces, late, twice or under a new checkpoint."""
 
+import os
+
+import pytest
+
+from formscout.plans import ingest
 from formscout.schemas import CRAWL_LOG, DOWNLOAD_LOG, UNITS
+from formscout.sources.state import load_table, snapshot_names
 from formscout.streaming.downloads import emitted_downloads, start_new_downloads_stream
 from formscout.streaming.ingest import latest_units, start_ingest_stream
 
@@ -33,6 +39,54 @@ def test_a_run_counts_in_full_however_its_files_arrive(spark, tmp_path):
     assert _ingest(spark, base, "new-checkpoint") == 3
 
 
+@pytest.mark.parametrize("fold_after", [1, 3, 100])
+def test_running_totals_equal_a_recount(spark, tmp_path, monkeypatch, fold_after):
+    monkeypatch.setattr(ingest, "FOLD_AFTER", fold_after)
+    state = str(tmp_path / "state")
+    # Per run: pages and document contents of a.test; contents repeat within and across runs.
+    runs = {"r1": (["u1", "u2"], ["x", "x", "y"]), "r2": (["u1", None], ["y", None]), "r3": ([], ["y", "z"])}
+    for run_id, (urls, hashes) in runs.items():
+        documents = spark.createDataFrame([("d", "full/d.pdf", h, "downloaded", "a.test", run_id) for h in hashes], DOWNLOAD_LOG)
+        path = ingest.ingest_logs(spark, _units(spark), _pages(spark, urls, run_id), documents, state)
+    unit = load_table(spark, path, UNITS).first()
+    assert (unit["is_scraped"], unit["page_count"], unit["document_count"]) == (True, 3, 3)
+    assert bool(snapshot_names(spark, f"{state}/{ingest.HOST_TOTALS}")) == (fold_after < 100)
+
+
+def test_known_contents_are_read_from_the_folders_of_the_hosts_at_hand(spark, tmp_path):
+    state = str(tmp_path / "state")
+
+    def documents(host, run_id):
+        return spark.createDataFrame([("d", "full/d.pdf", "x", "downloaded", host, run_id)], DOWNLOAD_LOG)
+
+    for n in range(3):
+        ingest.ingest_logs(spark, _units(spark), None, documents(f"{n}.test", f"r{n}"), state)
+    new = ingest.new_contents(spark, documents("0.test", "r9").union(documents("9.test", "r9")), state)
+    assert [r["host"] for r in new.collect()] == ["9.test"]
+
+
+def test_batch_replayed_after_its_commit_emits_nothing_and_keeps_the_state(spark, tmp_path):
+    base = str(tmp_path)
+
+    def deliver(run_id, *urls):
+        rows = [(u, "full/x.pdf", h, "downloaded", "a.test", run_id) for u in urls for h in ("h2", None, "h1")]
+        spark.createDataFrame(rows, DOWNLOAD_LOG).coalesce(1).write.parquet(f"{base}/in/{run_id}")
+
+    def stream():
+        start_new_downloads_stream(spark, f"{base}/in", f"{base}/out", f"{base}/checkpoint").awaitTermination()
+        return sorted(map(tuple, emitted_downloads(spark, f"{base}/out").collect()))
+
+    deliver("r1", "u1", None)
+    first = [("u1", "r1", None, "a.test")]
+    assert stream() == first
+    # As after a crash between this library's commit and Spark's.
+    for name in ("0", ".0.crc"):
+        os.remove(f"{base}/checkpoint/commits/{name}")
+    assert stream() == first
+    deliver("r2", "u1", "u2")
+    assert stream() == [*first, ("u2", "r2", None, "a.test")]
+
+
 def test_new_checkpoint_over_earlier_output_emits_only_new_urls(spark, tmp_path):
     base = str(tmp_path)
 
