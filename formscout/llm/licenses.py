@@ -7,6 +7,7 @@ only around their hits does the ``regex`` library look for the notice with up to
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,8 @@ OTHER_NOTICES = {
 }
 # One edit is allowed for each started run of this many characters.
 CHARS_PER_EDIT = 12
+# A first word of at most this many characters must stand unchanged: one edit makes "mit" of "bit" or "it".
+EXACT_CHARS = 3
 
 # Lower-cases A-Z and turns every other ASCII character but digits and a-z into a space.
 _FOLD = bytes(b if b > 127 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32
@@ -58,7 +61,10 @@ def _notice(phrase: str, label: str, base: bool) -> Notice:
     edits = max(1, len(phrase) // CHARS_PER_EDIT)
     cuts = [len(phrase) * i // (edits + 1) for i in range(edits + 2)]
     seeds = tuple((a, phrase[a:b].encode()) for a, b in zip(cuts, cuts[1:]))
-    pattern = regex.compile(rb"(?b)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(phrase, literal_spaces=True).encode(), edits))
+    first = len(phrase.split(" ")[0])
+    fixed = first if first <= EXACT_CHARS else 0
+    exact, free = (regex.escape(part, literal_spaces=True).encode() for part in (phrase[:fixed], phrase[fixed:]))
+    pattern = regex.compile(rb"(?b)(?<= )%s(?:%s){e<=%d}(?= )" % (exact, free, edits))
     return Notice(phrase.encode(), label, base, edits, seeds, pattern)
 
 
@@ -83,16 +89,27 @@ def find_notices(words: bytes, notices: list[Notice]) -> list[tuple[Notice, int,
                                 spans[hit.start()] = (hit.end(), edits)
                 at = words.find(seed, at + 1)
         end = -1
-        exact = {s for s, (_, edits) in spans.items() if not edits}
+        exact = sorted(s for s, (_, edits) in spans.items() if not edits)
         for start, (stop, edits) in sorted(spans.items()):
             # A near match that touches an exact one is the same place read less well.
-            if edits and (start < end or any(start < e + size and e < stop for e in exact)):
+            before = bisect_left(exact, stop)
+            if edits and (start < end or before and start < exact[before - 1] + size):
                 continue
             found.append((notice, start, stop, edits))
             end = stop
     return found
 
 
+def word_numbers(words: bytes, places: Iterable[int]) -> dict[int, int]:
+    """The number of the word that starts at each place, from 0."""
+    numbers, last, seen = {}, 0, -1
+    for place in sorted(places):
+        seen += words.count(b" ", last, place)
+        numbers[place] = seen
+        last = place
+    return numbers
+
+
 def _scan(notices: list[Notice]):
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows_of(batches):
@@ -101,10 +118,12 @@ def _scan(notices: list[Notice]):
                 words = text.translate(_FOLD).split()
                 joined = b" %s " % b" ".join(words)
                 counts.append(len(words))
+                found = find_notices(joined, notices)
+                numbers = word_numbers(joined, {start for _, start, _, _ in found})
                 matches.append([
-                    {"label": n.label, "notice": n.phrase.decode(), "first_word": joined.count(b" ", 0, start) - 1,
+                    {"label": n.label, "notice": n.phrase.decode(), "first_word": numbers[start],
                      "words": joined.count(b" ", start, end) + 1, "edits": edits, "base": n.base}
-                    for n, start, end, edits in find_notices(joined, notices)])
+                    for n, start, end, edits in found])
             kind = pa.list_(pa.struct([("label", pa.string()), ("notice", pa.string()), ("first_word", pa.int64()),
                                        ("words", pa.int64()), ("edits", pa.int32()), ("base", pa.bool_())]))
             yield pa.RecordBatch.from_arrays(

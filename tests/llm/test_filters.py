@@ -105,6 +105,21 @@ def test_every_exact_notice_is_found(words):
     assert found == expected
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("an IT license", []), ("the bit license", []), ("a bed license", []), ("with license", []),
+    ("MIT licence", ["mit"]), ("an mit-licensed tool", ["mit"]), ("the BSD licens", ["bsd"]), ("apachee license", ["apache"]),
+])
+def test_short_names_must_stand_unchanged(spark, text, labels):
+    match = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["matches"]
+    assert [m["label"] for m in match] == labels
+
+
+def test_text_of_many_notices_keeps_every_place(spark):
+    docs = spark.createDataFrame([(1, "mit license mitt licence " * 20000)], "doc_id long, text string")
+    exact = [m["first_word"] for m in licenses.scan_licenses(docs).first()["matches"] if not m["edits"]]
+    assert exact == list(range(0, 80000, 4))
+
+
 def test_misspelled_notice_is_reported_with_its_span(spark):
     docs = spark.createDataFrame([(1, "Under the GENERAL publik License, v2")], "doc_id long, text string")
     match = licenses.scan_licenses(docs).first()["matches"][0]
