@@ -122,15 +122,17 @@ def failed_urls(responses: DataFrame) -> DataFrame:
     return meta.filter(bad).select("url", "status", "error_class")
 
 
-def not_found_stats(responses: DataFrame) -> DataFrame:
-    """Per host, the number of first-attempt 404s and their distinct URLs, sorted and
-    joined with ', '. The distinct step is a shuffle on (host, url), so only unique
-    URLs reach the per-host list."""
-    nf = response_meta(responses).filter(F.col("status") == 404).select(host_of("url").alias("host"), "url")
-    counts = nf.groupBy("host").agg(F.count(F.lit(1)).alias("n_not_found"))
-    lists = nf.distinct().groupBy("host").agg(
-        F.array_join(F.array_sort(F.collect_list("url")), ", ").alias("urls"))
-    return counts.join(lists, "host", "inner")
+def not_found_urls(responses: DataFrame) -> DataFrame:
+    """The URLs that gave a 404 at the first attempt: host, url and how many responses did."""
+    missing = response_meta(responses).filter(F.col("status") == 404)
+    return missing.groupBy(host_of("url").alias("host"), "url").agg(F.count(F.lit(1)).alias("n_responses"))
+
+
+def not_found_stats(urls: DataFrame) -> DataFrame:
+    """Per host of ``not_found_urls``, the number of responses and the URLs, sorted and
+    joined with ', '."""
+    return urls.groupBy("host").agg(
+        F.sum("n_responses").alias("n_not_found"), F.array_join(F.array_sort(F.collect_list("url")), ", ").alias("urls"))
 
 
 def error_stats(responses: DataFrame) -> DataFrame:

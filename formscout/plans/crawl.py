@@ -12,9 +12,11 @@ from formscout.operators import fetch as FE
 from formscout.operators import links as LK
 from formscout.session import work_dir
 from formscout.sources import logs as LG
-from formscout.sources.state import save_table
+from formscout.sources.state import load_table, save_snapshot, save_table
 from formscout.sources.tables import Tables
 
+NOT_FOUND_URLS = "not_found_urls"
+
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return LK.extract_links(Tables(spark, data_dir).responses)
@@ -66,8 +68,16 @@ def failed_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.failed_urls(Tables(spark, data_dir).responses)
 
 
-def not_found_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.not_found_stats(Tables(spark, data_dir).responses)
+def not_found_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Missing pages per host, with their URLs in one cell.
+
+    The rows behind it are written as ``not_found_urls`` under ``out_dir``, to work through
+    hosts that miss more pages than anyone reads in a cell.
+    """
+    out_dir = out_dir or work_dir(spark, "not_found")
+    urls = FE.not_found_urls(Tables(spark, data_dir).responses)
+    path = save_snapshot(urls, f"{out_dir}/{NOT_FOUND_URLS}")
+    return FE.not_found_stats(load_table(spark, path, urls.schema))
 
 
 def error_stats(spark: SparkSession, data_dir: str) -> DataFrame:

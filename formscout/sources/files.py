@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import reduce
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,18 +46,30 @@ def read_documents(spark: SparkSession, root: str, pattern: str | None = None) -
 def empty_documents(spark: SparkSession, root: str) -> DataFrame:
     """relative_path of the stored files without any byte, which Spark's file sources skip.
 
-    They are the files that the source lists but does not read. The listing is the one that
-    the source holds anyway; only paths are compared.
+    Folders are listed in tasks, one level below the other, and only folders and empty
+    files are kept. As in Spark's own reads, names that start with '_' or '.' are left out.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listed = DataFrame(spark._jsparkSession.createDataset(names, text).toDF(), spark)
-    # The listing is percent-encoded, where a plus sign stands for itself.
-    path = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
-    below = _path_below(root)
-    return listed.select(path.alias("path")).select(below.alias("relative_path")).join(
-        files.select(below.alias("relative_path")), "relative_path", "left_anti")
+    _path_below(root)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    storage = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    uri = storage.makeQualified(folder).toUri().toString()
+
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for name in batch["relative_path"]:
+                found = files.get_file_info(fs.FileSelector(f"{base}/{name}".rstrip("/")))
+                kept = [(f"{name}/{e.base_name}".lstrip("/"), e.type == fs.FileType.Directory) for e in found
+                        if not e.base_name.startswith(("_", ".")) and (e.type == fs.FileType.Directory or e.size == 0)]
+                yield pd.DataFrame(kept, columns=["relative_path", "is_folder"])
+
+    folders, empty = spark.createDataFrame([("",)], "relative_path string"), []
+    while not folders.isEmpty():
+        level = (folders.repartition("relative_path").mapInPandas(entries, "relative_path string, is_folder boolean")
+                 .checkpoint(eager=True))
+        empty.append(level.filter(~F.col("is_folder")).select("relative_path"))
+        folders = level.filter("is_folder").select("relative_path")
+    return reduce(DataFrame.union, empty)
 
 
 def _path_below(root: str):

@@ -10,10 +10,12 @@ from formscout.operators import audit, fetch, recovery, search
 from formscout.operators.export import purge_files
 from formscout.operators.extract import extract_texts
 from formscout.operators.links import raw_hrefs
+from formscout.plans import crawl
 from formscout.plans.crawl import crawl_and_log
 from formscout.schemas import DOWNLOAD_LOG, RESPONSES, RULES, SEARCH_RESPONSES, UNIT_SNAPSHOTS, UNITS
 from formscout.sources.logs import read_download_log_csv
 from formscout.sources.reports import read_report, write_report
+from formscout.sources.state import latest_snapshot
 
 
 def _rows(spark, schema, *rows):
@@ -136,3 +138,11 @@ def test_unit_history_steps(spark):
     found = audit.unit_history(_rows(spark, UNIT_SNAPSHOTS, *rows)).orderBy("step").select("start_url", "change", "n_snapshots", "page_count")
     assert [tuple(r) for r in found.collect()] == [("a", "first", 1, None), ("a", "outcome", 2, 4), ("b", "override", 1, 0), ("a", "url", 1, 0)]
     assert found.filter(F.col("change") == "first").count() == 1
+
+
+def test_missing_pages_are_listed_in_a_table_too(spark, tmp_path, sf0001):
+    per_host = crawl.not_found_stats(spark, sf0001, str(tmp_path)).collect()
+    rows = latest_snapshot(spark, str(tmp_path / crawl.NOT_FOUND_URLS), "host string, url string, n_responses bigint")
+    listed = sorted((r["host"], r["url"]) for r in rows.collect())
+    assert listed == sorted((r["host"], url) for r in per_host for url in r["urls"].split(", "))
+    assert rows.agg(F.sum("n_responses")).first()[0] == sum(r["n_not_found"] for r in per_host) > 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from formscout.schemas import UNITS
 from formscout.sources import logs as LG
-from formscout.sources.files import read_documents, read_roster
+from formscout.sources.files import empty_documents, read_documents, read_roster
 from formscout.sources.reports import write_report
 from formscout.sources.state import latest_snapshot, load_table, save_snapshot, save_table
 
@@ -31,6 +31,17 @@ def test_documents_read_back_by_relative_path(spark, tmp_path):
         read_documents(spark, "store")
 
 
+def test_empty_files_are_found_in_every_folder(spark, tmp_path):
+    tmp_path = tmp_path / "file store"
+    for name in ("top.pdf", "full/a b+c%20.pdf", "full/deep/er/x.pdf", "_hidden/y.pdf", "full/.part"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"")
+    (tmp_path / "full" / "read.pdf").write_bytes(b"x")
+    for root in (str(tmp_path), f"file:{tmp_path}/"):
+        found = sorted(r["relative_path"] for r in empty_documents(spark, root).collect())
+        assert found == ["full/a b+c%20.pdf", "full/deep/er/x.pdf", "top.pdf"]
+
+
 def test_run_logs_round_trip(spark, tmp_path):
     pages = spark.createDataFrame([(None, "http://a.test/", "a.test", "text/html"),
                                    ("http://a.test/", 'http://a.test/"q",x', "a.test", "application/pdf")],
