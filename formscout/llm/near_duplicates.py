@@ -36,6 +36,8 @@ SKETCH_BITS = 512
 COARSE = 0.6
 # Classes in each part of a large bucket or group.
 PART_ROWS = 512
+# Shingles of each part of a group, which bound the memory of one comparison (8 bytes each).
+PART_SHINGLES = 2_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -110,11 +112,13 @@ def _describe(size: int, id_type: pa.DataType):
     return describe
 
 
-def _with_parts(df: DataFrame, key: str, size: int = PART_ROWS) -> DataFrame:
-    """Drop groups of one row, and tell every other row in how many parts its group is cut.
+def _with_parts(df: DataFrame, key: str, shingles=None) -> DataFrame:
+    """Drop groups of one row, and tell every other row in how many parts its group is cut:
+    by its rows and, where a column tells them, by its ``shingles``.
     Meant for narrow rows: wide columns are attached to those that remain."""
-    counts = df.groupBy(key).agg(F.count("*").alias("members")).filter("members > 1")
-    return df.join(counts.select(key, F.ceil(F.col("members") / size).cast("int").alias("parts")), key)
+    load = F.greatest(F.count("*") / PART_ROWS, F.sum(F.lit(0) if shingles is None else shingles) / PART_SHINGLES)
+    counts = df.groupBy(key).agg(F.count("*").alias("members"), F.ceil(load).cast("int").alias("parts"))
+    return df.join(counts.filter("members > 1").drop("members"), key)
 
 
 def _in_tiles(df: DataFrame, row: str) -> DataFrame:
@@ -136,7 +140,7 @@ def _similar_sketches(limit: int):
                 continue
             bits = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64).reshape(batch.num_rows, -1)
             keys = np.column_stack([batch.column("bucket").to_numpy(), batch.column("tile").to_numpy()])
-            ids = batch.column("class_id").to_numpy()
+            ids = batch.column("head").to_numpy()
             if rest is not None:
                 keys, ids, bits = (np.concatenate(x) for x in zip(rest, (keys, ids, bits)))
             cut = np.flatnonzero((keys != keys[-1]).any(1))
@@ -165,13 +169,16 @@ def _similar_sketches(limit: int):
 
 
 def _shingles_of(size: int):
+    """The shingle set of each class, from the text that has its fingerprint; other texts
+    under the same doc_id have none."""
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows_of(batches):
-            sets = [shingle_set(text, size) for text in raw_texts(batch)]
+            sets = [shingle_set(text, size).tobytes() for text in raw_texts(batch)]
+            prints = batch.column("print").to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("class_id"), batch.column("group"), batch.column("parts"),
-                 pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["class_id", "group", "parts", "shingles"])
+                [batch.column("head"), batch.column("group"), batch.column("parts"),
+                 pa.array([s if xxhash.xxh3_128_digest(s) == p else None for s, p in zip(sets, prints)], pa.binary())],
+                ["head", "group", "parts", "shingles"])
     return read
 
 
@@ -179,7 +186,7 @@ def _confirm(threshold: int, limit: int):
     """Spanning links of one tile among the pairs whose full sets are similar enough."""
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
-        ids, sizes = rows["class_id"].to_numpy(), np.array([len(s) for s in sets])
+        ids, sizes = rows["head"].to_numpy(), np.array([len(s) for s in sets])
         order = np.argsort(sizes, kind="stable")
         sets, ids, sizes = [sets[i] for i in order], ids[order], sizes[order]
         bits = np.stack([odd_sketch(signature(s)).view(np.uint64) for s in sets]) if len(sets) > 2 else None
@@ -215,23 +222,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
     described = stored(docs.mapInArrow(
         _describe(shingle_words, pa.int64()),
         "doc_id long, n_shingles long, print binary, bands array<long>, sketch binary"), "near-described")
-    # Equal sets have equal bands and sketches, so any row's will do.
+    # Equal sets have equal bands and sketches, so any row's will do. Classes are linked by a hash
+    # of their fingerprint, since texts that share a doc_id belong to different classes.
     classes = stored(described.filter("print is not null").groupBy("print").agg(
-        F.min("doc_id").alias("class_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
-        "near-classes").withColumn("head", F.xxhash64("print"))
+        F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch")), "near-classes").withColumn("head", F.xxhash64("print"))
     heads = classes.filter("class_id is not null")
     buckets = _with_parts(heads.select("head", F.explode("bands").alias("bucket")), "bucket")
-    coarse = (_in_tiles(buckets.join(heads.select("head", "class_id", "sketch"), "head"), "class_id")
-              .select("bucket", "tile", "class_id", "sketch").repartition("bucket", "tile")
+    coarse = (_in_tiles(buckets.join(heads.select("head", "sketch"), "head"), "head")
+              .select("bucket", "tile", "head", "sketch").repartition("bucket", "tile")
               .sortWithinPartitions("bucket", "tile").mapInArrow(_similar_sketches(limit), "a long, b long"))
-    groups = stored(_with_parts(components(coarse).select(F.col("node").alias("class_id"), F.col("component").alias("group")),
-                                "group"), "near-groups")
+    groups = components(coarse).select(F.col("node").alias("head"), F.col("component").alias("group"))
+    groups = stored(_with_parts(groups.join(heads.select("head", "class_id", "print", "n_shingles"), "head"),
+                                "group", F.col("n_shingles")).drop("n_shingles"), "near-groups")
     members = (small_join(docs.withColumnRenamed("doc_id", "class_id"), groups, "class_id")
-               .mapInArrow(_shingles_of(shingle_words), "class_id long, group long, parts int, shingles binary")
+               .mapInArrow(_shingles_of(shingle_words), "head long, group long, parts int, shingles binary")
                .filter("length(shingles) > 0"))
-    links = _in_tiles(members, "class_id").groupBy("group", "tile").applyInPandas(_confirm(percent, limit), "a long, b long")
-    linked = stored(components(links).select(F.col("node").alias("class_id"), "component"), "near-links")
-    labels = classes.join(linked, "class_id", "left").select("print", F.coalesce("component", "class_id").alias("component_id"))
+    links = _in_tiles(members, "head").groupBy("group", "tile").applyInPandas(_confirm(percent, limit), "a long, b long")
+    linked = stored(components(links).select(F.col("node").alias("head"), "component")
+                    .join(heads.select("head", "class_id"), "head"), "near-links")
+    smallest = linked.groupBy("component").agg(F.min("class_id").alias("component_id"))
+    labels = classes.select("print", "head", "class_id").join(
+        linked.join(smallest, "component").select("head", "component_id"), "head", "left").select(
+        "print", F.coalesce("component_id", "class_id").alias("component_id"))
     return (described.select("doc_id", "n_shingles", "print").join(labels, "print", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 

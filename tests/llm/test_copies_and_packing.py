@@ -26,9 +26,9 @@ def _smallest_reachable(nodes, links):
     return root
 
 
-@pytest.mark.parametrize("part_rows", [512, 3])
-def test_near_duplicates_match_all_pairs(spark, monkeypatch, part_rows):
-    monkeypatch.setattr(near_duplicates._with_parts, "__defaults__", (part_rows,))
+@pytest.mark.parametrize("limit, value", [("PART_ROWS", 512), ("PART_ROWS", 3), ("PART_SHINGLES", 400)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(near_duplicates, limit, value)
     rng = random.Random(5)
     texts = [None, "", "one two", "One  two", "one two three"]
     for _ in range(12):
@@ -50,6 +50,15 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, part_rows):
     assert found == {i: (len(sets[i]), expected[i]) for i in range(len(texts))}
 
 
+def test_texts_that_share_an_id_keep_groups_of_their_own(spark):
+    a, b, c = ([f"{name}{i}" for i in range(100)] for name in "abc")
+    rows = [(1, a), (1, b), (2, [*a, "more"]), (3, [*b, "more"]), (0, [*b, "most"]), (4, c), (4, c), (None, c)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    found = sorted((r["doc_id"] if r["doc_id"] is not None else 9, r["component_id"])
+                   for r in near_duplicates.near_duplicates(docs).collect())
+    assert found == [(0, 0), (1, 0), (1, 1), (2, 1), (3, 0), (4, 4), (4, 4), (9, 4)]
+
+
 def test_empty_table_has_no_duplicates(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, component_id int")
     assert near_duplicates.first_of_each(docs).collect() == []
