@@ -59,6 +59,22 @@ def first_page_with(pages: Column | str, phrase: str = TITLE, max_pages: int = 3
     return F.when(found > 0, found.cast("int"))
 
 
+_GAP = r"[\t\n\x0B\f\r \x{85}\p{Z}]*"
+_DATE = r"([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})"
+COVERAGE_PERIOD = f"(?i)coverage period{_GAP}:?{_GAP}{_DATE}{_GAP}[-\u2013]{_GAP}{_DATE}(?![0-9])"
+
+
+def coverage_period(pages: Column | str, max_pages: int = 3) -> tuple[Column, Column]:
+    """First and last day of the coverage period that the first pages name, such as
+    'Coverage Period: 1/1/2021 - 12/31/2021'. The first such place counts; both days are
+    null without one, or if either date does not exist."""
+    places = F.transform(F.slice(_c(pages), 1, max_pages), lambda p: F.regexp_extract(p, COVERAGE_PERIOD, 0))
+    place = F.get(F.filter(places, lambda p: p != ""), 0)
+    first, last = (F.try_to_date(F.regexp_extract(place, COVERAGE_PERIOD, k), "M/d/yyyy") for k in (1, 2))
+    exist = (F.year(first) > 0) & (F.year(last) > 0)
+    return F.when(exist, first), F.when(exist, last)
+
+
 def term_flag(pages: Column | str, term: str = TITLE_WITH_SUFFIX, case_sensitive: bool = True) -> Column:
     """True if any page contains ``term``; null pages or elements give false."""
     needle = term if case_sensitive else term.lower()

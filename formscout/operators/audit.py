@@ -196,3 +196,27 @@ def unit_history(snapshots: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_snapshots"), last.alias("last"))
         .select("unit_id", "step", "start_url", "is_scraped", "change", "first_at", "last_at", "n_snapshots",
                 *[F.col(f"last.{c}").alias(c) for c in counts]))
+
+
+def explain_leftovers(units: DataFrame, resolved: DataFrame, leading_on: DataFrame, page_counts: DataFrame,
+                      candidates: DataFrame) -> DataFrame:
+    """Why each unit not yet scraped gave no results, and how many other links its searches found.
+
+    ``resolved`` holds the final response of every captured URL, ``leading_on`` the start URLs
+    that a crawl gets beyond, ``page_counts`` (unit_id, n_pages) the logged pages. A unit with
+    logged pages was crawled although the unit table does not show it.
+    """
+    left = units.filter(F.col("is_scraped") == F.lit(False)).select("unit_id", "start_url")
+    final = resolved.select(F.col("url").alias("start_url"), "final_status", "content_type", "error", F.lit(True).alias("captured"))
+    others = (candidates.join(left, "unit_id").filter(~candidates["start_url"].eqNullSafe(left["start_url"]))
+              .groupBy("unit_id").agg(F.count_distinct(candidates["start_url"]).alias("n_alternatives")))
+    kind = F.coalesce(F.lower("content_type"), F.lit(""))
+    reason = (F.when(F.col("start_url").isNull(), "no_url").when(F.col("captured").isNull(), "not_captured")
+              .when(F.col("error").isNotNull(), "redirect").when(F.col("final_status").isNull(), "network_error")
+              .when(F.col("final_status") != 200, "http_error").when(kind.contains("pdf"), "document")
+              .when(~kind.contains("text/html"), "other_type").when(F.col("leads_on").isNull(), "no_links").otherwise("works"))
+    return (left.join(final, "start_url", "left").join(leading_on.withColumn("leads_on", F.lit(True)), "start_url", "left")
+            .join(page_counts, "unit_id", "left").join(others, "unit_id", "left")
+            .select("unit_id", "start_url", reason.alias("reason"), F.col("final_status").cast("int").alias("status"),
+                    F.coalesce("n_pages", F.lit(0)).cast("bigint").alias("n_logged"),
+                    F.coalesce("n_alternatives", F.lit(0)).cast("bigint").alias("n_alternatives")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formscout.functions.names import download_name, strip_white
-from formscout.functions.text import TITLE_WITH_SUFFIX
+from formscout.functions.text import TITLE_WITH_SUFFIX, coverage_period
 from formscout.functions.urls import hostname_of, suffix_candidates
 from formscout.operators.classify import with_term_flag
 from formscout.operators.fetch import document_hashes
@@ -168,6 +168,31 @@ def compare_years(units: DataFrame, crawled: DataFrame, report: DataFrame, known
     return rows.groupBy("unit_id").agg(*flags, F.max("form_year").alias("last_form_year")).withColumn("change", change)
 
 
+def catalog_forms(hosts: DataFrame, crawled: DataFrame, recovered: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every form of the year once per unit, with its sources, URLs and coverage period.
+
+    ``crawled`` (host, url, file_hash) are distinct forms in the crawl's log, ``recovered``
+    (unit_id, url, file_hash) those of the recovery, and ``hosts`` (unit_id, host) the units.
+    URLs are counted per host before they are given to its units. A URL that both sources
+    have counts once.
+    """
+    per_host = crawled.groupBy("host", "file_hash").agg(F.count("url").alias("n_urls"), F.min("url").alias("url"))
+    from_crawl = lookup_join(per_host, hosts, "host").select(
+        "unit_id", "file_hash", "n_urls", "url", F.lit(True).alias("from_crawl"), F.lit(False).alias("from_recovery"))
+    known = recovered.join(hosts, "unit_id", "left").join(
+        crawled.withColumn("known", F.lit(True)), ["host", "url", "file_hash"], "left")
+    from_recovery = known.groupBy("unit_id", "file_hash").agg(
+        F.count_distinct(F.when(F.col("known").isNull(), F.col("url"))).alias("n_urls"), F.min("url").alias("url"),
+        F.lit(False).alias("from_crawl"), F.lit(True).alias("from_recovery"))
+    forms = from_crawl.unionByName(from_recovery).groupBy("unit_id", "file_hash").agg(
+        F.min("url").alias("url"), F.sum("n_urls").alias("n_urls"),
+        F.bool_or("from_crawl").alias("from_crawl"), F.bool_or("from_recovery").alias("from_recovery"))
+    first, last = coverage_period("pages")
+    periods = texts.select("file_hash", first.alias("first_day"), last.alias("last_day")).filter("first_day IS NOT NULL")
+    return forms.join(periods, "file_hash", "left").select(
+        "unit_id", "file_hash", "url", "n_urls", "from_crawl", "from_recovery", "first_day", "last_day")
+
+
 def still_missing(report: DataFrame, leftover: DataFrame) -> DataFrame:
     """Unscraped units whose recovery also found nothing."""
     nf = report.filter(F.col("file_url") == NOT_FOUND).select("unit_id").distinct()
@@ -177,5 +202,5 @@ def still_missing(report: DataFrame, leftover: DataFrame) -> DataFrame:
 __all__ = [
     "failure_urls", "distinct_failures", "host_domains", "with_registered_domain",
     "attribute_failures", "domain_overlap", "retried_downloads", "classify_recovered",
-    "recovery_report", "newly_recovered", "compare_years", "still_missing", "document_hashes",
+    "recovery_report", "newly_recovered", "compare_years", "catalog_forms", "still_missing", "document_hashes",
 ]

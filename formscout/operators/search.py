@@ -88,11 +88,7 @@ def override_urls(units: DataFrame, candidates: DataFrame, choices: DataFrame) -
     choice = choices.groupBy("unit_id").agg(F.min("rank").alias("rank"))
     picked = choice.join(newest_candidates(candidates), ["unit_id", "rank"], "inner").select(
         "unit_id", F.col("start_url").alias("new_url"))
-    zero = F.lit(0).cast("bigint")
-    return update_units(units, picked, {
-        "start_url": F.col("new_url"), "is_scraped": F.lit(False),
-        "page_count": zero, "document_count": zero, "match_count": zero,
-    })
+    return restart_units(units, picked)
 
 
 def latest_call_candidates(search_responses: DataFrame, units: DataFrame) -> DataFrame:
@@ -171,3 +167,49 @@ def search_call_summary(search_responses: DataFrame) -> DataFrame:
         F.max("searched_at").alias("last_searched_at"),
         F.count_distinct(F.when(ok, F.try_element_at(F.col("items"), F.lit(1))["link"])).alias("n_rank1_links"),
     )
+
+
+def separate_shared_urls(units: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Leave each start URL that several matched units share to one of them, and move the others.
+
+    The unit that found the URL at the best rank keeps it. The others take search results
+    that no unit starts at, best ranks first and then by unit_id, each link once. Returns
+    (unit_id, start_url, change, new_start_url, rank), where ``change`` is 'kept', 'moved' or
+    'stuck' if no link was left.
+
+    A unit and a link that are each other's first choice are matched in any order of
+    processing, so every turn settles all such pairs at once instead of one after another.
+    """
+    matched = units.filter((F.col("match_count") > 0) & F.col("start_url").isNotNull()).select("unit_id", "start_url")
+    shared = matched.groupBy("start_url").agg(F.count("*").alias("n_units")).filter("n_units > 1").select("start_url")
+    matched = matched.join(shared, "start_url").checkpoint(eager=True)
+    found = (newest_candidates(candidates).filter(F.col("start_url").isNotNull())
+             .join(matched.select("unit_id"), "unit_id", "left_semi")
+             .groupBy("unit_id", F.col("start_url").alias("link")).agg(F.min("rank").alias("rank")).checkpoint(eager=True))
+    own = found.withColumnsRenamed({"link": "start_url", "rank": "own_rank"})
+    first = F.min(F.struct(F.col("own_rank").isNull(), "own_rank", "unit_id"))["unit_id"]
+    keepers = (matched.join(own, ["unit_id", "start_url"], "left").groupBy("start_url").agg(first.alias("unit_id"))
+               .select("unit_id").checkpoint(eager=True))
+
+    taken = units.filter(F.col("start_url").isNotNull()).select(F.col("start_url").alias("link")).distinct()
+    choices = (found.join(keepers, "unit_id", "left_anti").join(taken, "link", "left_anti")
+               .select("unit_id", "link", "rank").checkpoint(eager=True))
+    moved = choices.limit(0)
+    while not choices.isEmpty():
+        wanted = choices.groupBy("unit_id").agg(F.min("rank").alias("rank"))
+        given = choices.groupBy("link").agg(F.min(F.struct("rank", "unit_id")).alias("c")).select("link", "c.unit_id", "c.rank")
+        settled = given.join(wanted, ["unit_id", "rank"]).select("unit_id", "link", "rank").checkpoint(eager=True)
+        moved = moved.union(settled)
+        choices = (choices.join(settled.select("unit_id"), "unit_id", "left_anti")
+                   .join(settled.select("link"), "link", "left_anti").select("unit_id", "link", "rank").checkpoint(eager=True))
+    change = F.when(F.col("keeps"), "kept").when(F.col("link").isNotNull(), "moved").otherwise("stuck")
+    return (matched.join(keepers.withColumn("keeps", F.lit(True)), "unit_id", "left").join(moved, "unit_id", "left")
+            .select("unit_id", "start_url", change.alias("change"), F.coalesce("link", "start_url").alias("new_start_url"), "rank"))
+
+
+def restart_units(units: DataFrame, moved: DataFrame) -> DataFrame:
+    """``units`` with the new start URLs of ``moved`` (unit_id, new_url), to be scraped from scratch."""
+    zero = F.lit(0).cast("bigint")
+    return update_units(units, moved, {
+        "start_url": F.col("new_url"), "is_scraped": F.lit(False),
+        "page_count": zero, "document_count": zero, "match_count": zero})

@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from formscout.operators import attribute as AT
 from formscout.operators import audit as A
 from formscout.operators import classify as C
+from formscout.operators import crawl as CR
+from formscout.operators import fetch as FE
+from formscout.operators import paths as P
 from formscout.operators import recovery as R
+from formscout.operators import search as S
 from formscout.operators.units import unit_hosts
 from formscout.session import work_dir
 from formscout.sources.reports import read_report, write_report
+from formscout.sources.state import save_snapshot
 from formscout.sources.tables import Tables
 
 
@@ -95,3 +100,26 @@ def write_unit_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     units = Tables(spark, data_dir).unit_state
     path = write_report(units, out_dir, "units", run_time)
     return read_report(spark, path, units.schema)
+
+
+def explain_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each unit left over gave no results, and whether other search results remain to be tried."""
+    t = Tables(spark, data_dir)
+    resolved = FE.resolve_redirects(t.responses).checkpoint(eager=True)
+    onward = CR.leading_on(A.leftover_units(t.unit_state), resolved, t.responses, t.rules)
+    return A.explain_leftovers(t.unit_state, resolved, onward, AT.pages_per_unit(t.crawl_log, t.unit_state),
+                               S.rank_search_results(t.search_responses))
+
+
+def trace_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored documents that each unit's own start page led to, by the crawl log's referrers.
+
+    Units on a shared portal thus get credit for their own documents only. The documents that
+    no unit's start page led to are written as ``untraced_documents`` under ``out_dir``.
+    """
+    out_dir = out_dir or work_dir(spark, "trace")
+    t = Tables(spark, data_dir)
+    traced = P.trace_documents(t.unit_state, FE.resolve_redirects(t.responses), AT.unwrap_crawl_log(t.crawl_log),
+                               t.download_log, C.classify_documents(t.texts)).checkpoint(eager=True)
+    save_snapshot(t.download_log.select("url").distinct().join(traced, "url", "left_anti"), f"{out_dir}/untraced_documents")
+    return traced

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from formscout.functions.text import TITLE_WITH_SUFFIX
 from formscout.operators import audit as A
+from formscout.operators import classify as C
 from formscout.operators import recovery as R
+from formscout.operators.units import unit_hosts
 from formscout.plans.classify import matches_per_unit
 from formscout.session import work_dir
 from formscout.sources.reports import read_report, write_report
@@ -87,3 +89,14 @@ def compare_years(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     crawled = matches_per_unit(spark, data_dir).filter("n_matches > 0")
     return R.compare_years(t.unit_state, crawled, recovery_table(t), t.known_forms)
+
+
+def catalog_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All forms of the year, crawled or recovered, with the period each one covers."""
+    t = Tables(spark, data_dir)
+    forms = C.classify_documents(t.texts).filter("is_match").select("file_hash")
+    crawled = t.download_log.select("host", "url", "file_hash").distinct().join(forms, "file_hash")
+    retried = t.responses.filter(F.col("attempt") == 2).select("url", F.md5("body").alias("file_hash")).distinct()
+    recovered = (recovery_table(t).filter(F.col("file_url") != R.NOT_FOUND)
+                 .select("unit_id", F.col("file_url").alias("url")).distinct().join(retried, "url"))
+    return R.catalog_forms(unit_hosts(t.unit_state), crawled, recovered, t.texts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formscout.operators import audit as A
 from formscout.operators import search as S
@@ -60,3 +61,14 @@ def search_call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def alternate_candidates(spark: SparkSession, data_dir: str, rank: int | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     return S.alternate_candidates(_candidates(t), A.leftover_units(t.unit_state), rank)
+
+
+def separate_shared_urls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give units that share a start URL search results of their own, so that each site's
+    forms count for one unit. Writes the unit table, where moved units start from scratch."""
+    out_dir = out_dir or work_dir(spark, "separate")
+    t = Tables(spark, data_dir)
+    changes = S.separate_shared_urls(t.unit_state, _candidates(t)).checkpoint(eager=True)
+    moved = changes.filter("change = 'moved'").select("unit_id", F.col("new_start_url").alias("new_url"))
+    save_snapshot(S.restart_units(t.unit_state, moved), f"{out_dir}/units")
+    return changes

@@ -40,6 +40,8 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None).isoformat()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.date):  # DuckDB's frames hold dates as midnights
+        return dt.datetime(v.year, v.month, v.day).isoformat()
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray)):
