@@ -7,10 +7,12 @@
    differing bits (an XOR and a population count) estimate its similarity.
 3. Within buckets the sketches decide who may be similar. Only a spanning set of such pairs
    leaves a task, and its connected components are the coarse groups.
-4. Each coarse group gets its full shingle sets once, and links are confirmed on them.
+4. Each coarse group gets its full shingle sets, and links are confirmed on them.
 
-Large buckets and groups are cut into parts, and each pair of parts is one unit of work, so
-no task holds a whole group. With 32 bands of 4, a pair at the threshold of 0.8 is missed
+Large buckets and groups are cut into parts, so no task holds a whole one. The parts of a bucket
+of sketches are compared pair by pair. Full sets are linked within each part first, then one
+document stands for all that it is linked with, and only what is still separate after that is
+compared across parts. A large group of near copies thus moves a few times, not once per part. With 32 bands of 4, a pair at the threshold of 0.8 is missed
 with a probability below 1e-7; the sketch's bound lies five standard errors under it.
 """
 
@@ -176,21 +178,23 @@ def _shingles_of(size: int):
             sets = [shingle_set(text, size).tobytes() for text in raw_texts(batch)]
             prints = batch.column("print").to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("head"), batch.column("group"), batch.column("parts"),
+                [*map(batch.column, ("head", "group", "component", "tiles")),
                  pa.array([s if xxhash.xxh3_128_digest(s) == p else None for s, p in zip(sets, prints)], pa.binary())],
-                ["head", "group", "parts", "shingles"])
+                ["head", "group", "component", "tiles", "shingles"])
     return read
 
 
 def _confirm(threshold: int, limit: int):
-    """Spanning links of one tile among the pairs whose full sets are similar enough."""
+    """One tile's heads, each with one that stands for all it is linked with: those of its
+    ``component`` already, and those whose full sets are similar enough."""
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
         ids, sizes = rows["head"].to_numpy(), np.array([len(s) for s in sets])
         order = np.argsort(sizes, kind="stable")
         sets, ids, sizes = [sets[i] for i in order], ids[order], sizes[order]
+        _, first, known = np.unique(rows["component"].to_numpy()[order], return_index=True, return_inverse=True)
         bits = np.stack([odd_sketch(signature(s)).view(np.uint64) for s in sets]) if len(sets) > 2 else None
-        root = np.arange(len(ids))
+        root = first[known]
         for i in range(len(ids) - 1):
             # Larger sets, as long as they can still be similar, that are not linked yet.
             near = np.arange(i + 1, np.searchsorted(sizes, 100 * sizes[i] / threshold, "right"))
@@ -208,6 +212,39 @@ def _confirm(threshold: int, limit: int):
     return confirm
 
 
+def _part(key: str = "head"):
+    return F.pmod(F.xxhash64(key), F.col("parts")).cast("long")
+
+
+def _across_parts(groups: DataFrame, linked: DataFrame, compare) -> DataFrame:
+    """Links between the parts of large ``groups``, whose parts are ``linked`` (a, b) within.
+    ``compare`` returns the links (a, b) in the tiles of the rows that it is given."""
+    rows = groups.select("head", "group", "class_id", "print", "n_shingles").join(
+        linked.select(F.col("a").alias("head"), F.col("b").alias("component")), "head")
+    firsts = _with_parts(rows.filter("head = component"), "group", F.col("n_shingles"))
+    firsts = stored(compare(firsts.withColumn("tiles", F.array(_part()))), "near-firsts")
+    rows = stored(rows.join(firsts.withColumnsRenamed({"a": "component", "b": "root"}), "component", "left")
+                  .withColumn("component", F.coalesce("root", "component")).drop("root"), "near-linked")
+
+    # What is linked by now is a component. One that fills a part or more has parts of its own,
+    # which need no comparison with each other; the small ones of a group share parts.
+    load = F.greatest(F.count("*") / PART_ROWS, F.sum("n_shingles") / PART_SHINGLES)
+    sizes = rows.groupBy("group", "component").agg(load.alias("load"))
+    several = sizes.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1").select("group")
+    owner = F.when(F.col("load") >= 1, F.col("component"))
+    sizes = stored(sizes.join(several, "group").withColumns({"alone": owner.isNotNull(), "owner": F.coalesce(owner, F.lit(0))}), "near-separate")
+    shelves = sizes.groupBy("group", "alone", "owner").agg(F.ceil(F.sum("load")).alias("parts"))
+    parts = shelves.select("group", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda k: F.struct(
+        "alone", "owner", k.alias("part")))).alias("own"))
+    every = parts.groupBy("group").agg(F.collect_list("own").alias("others"))
+    others = F.filter("others", lambda o: ~(o["alone"] & F.col("own.alone") & (o["owner"] == F.col("own.owner"))))
+    tiles = parts.join(every, "group").select(
+        "group", "own.*", F.transform(others, lambda o: F.xxhash64(F.least("own", o), F.greatest("own", o))).alias("tiles"))
+    rows = (rows.join(sizes.select("group", "component", "alone", "owner"), ["group", "component"])
+            .join(shelves, ["group", "alone", "owner"]).withColumn("part", _part()).join(tiles, ["group", "alone", "owner", "part"]))
+    return firsts.union(compare(rows))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of ``docs`` (doc_id, text).
 
@@ -234,11 +271,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
               .sortWithinPartitions("bucket", "tile").mapInArrow(_similar_sketches(limit), "a long, b long"))
     groups = components(coarse).select(F.col("node").alias("head"), F.col("component").alias("group"))
     groups = stored(_with_parts(groups.join(heads.select("head", "class_id", "print", "n_shingles"), "head"),
-                                "group", F.col("n_shingles")).drop("n_shingles"), "near-groups")
-    members = (small_join(docs.withColumnRenamed("doc_id", "class_id"), groups, "class_id")
-               .mapInArrow(_shingles_of(shingle_words), "head long, group long, parts int, shingles binary")
-               .filter("length(shingles) > 0"))
-    links = _in_tiles(members, "head").groupBy("group", "tile").applyInPandas(_confirm(percent, limit), "a long, b long")
+                                "group", F.col("n_shingles")), "near-groups")
+
+    def compare(rows: DataFrame) -> DataFrame:
+        rows = stored(rows.select("head", "group", "component", "tiles", "class_id", "print"), "near-rows")
+        return (small_join(docs.withColumnRenamed("doc_id", "class_id"), rows, "class_id")
+                .mapInArrow(_shingles_of(shingle_words), "head long, group long, component long, tiles array<long>, shingles binary")
+                .filter("length(shingles) > 0").withColumn("tile", F.explode("tiles")).drop("tiles")
+                .groupBy("group", "tile").applyInPandas(_confirm(percent, limit), "a long, b long").distinct())
+
+    links = stored(compare(groups.withColumns({"component": F.col("head"), "tiles": F.array(_part())})), "near-within")
+    large = groups.filter("parts > 1")
+    if not large.isEmpty():
+        links = links.union(_across_parts(large, links, compare))
     linked = stored(components(links).select(F.col("node").alias("head"), "component")
                     .join(heads.select("head", "class_id"), "head"), "near-links")
     smallest = linked.groupBy("component").agg(F.min("class_id").alias("component_id"))

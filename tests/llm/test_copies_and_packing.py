@@ -50,6 +50,29 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, limit, value):
     assert found == {i: (len(sets[i]), expected[i]) for i in range(len(texts))}
 
 
+def test_a_large_group_of_near_copies_moves_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_ROWS", 10)
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join([*words[:i], f"changed{i}", *words[i + 1:]]) for i in range(300)]
+    # Similar to the others in most words, but to none of them closely enough.
+    texts += [" ".join([*words[:250], *(f"{name}{i}" for i in range(40))]) for name in "ab"]
+    seen, confirm = spark.sparkContext.accumulator(0), near_duplicates._confirm
+
+    def counted(*args):
+        check = confirm(*args)
+
+        def run(rows):
+            seen.add(len(rows))
+            return check(rows)
+        return run
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: 0 if i < 300 else i for i in range(302)}
+    assert seen.value < 4 * len(texts)
+
+
 def test_texts_that_share_an_id_keep_groups_of_their_own(spark):
     a, b, c = ([f"{name}{i}" for i in range(100)] for name in "abc")
     rows = [(1, a), (1, b), (2, [*a, "more"]), (3, [*b, "more"]), (0, [*b, "most"]), (4, c), (4, c), (None, c)]
