@@ -19,6 +19,7 @@ with a probability below 1e-7; the sketch's bound lies five standard errors unde
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -221,10 +222,16 @@ def _across_parts(groups: DataFrame, linked: DataFrame, compare) -> DataFrame:
     ``compare`` returns the links (a, b) in the tiles of the rows that it is given."""
     rows = groups.select("head", "group", "class_id", "print", "n_shingles").join(
         linked.select(F.col("a").alias("head"), F.col("b").alias("component")), "head")
-    firsts = _with_parts(rows.filter("head = component"), "group", F.col("n_shingles"))
-    firsts = stored(compare(firsts.withColumn("tiles", F.array(_part()))), "near-firsts")
-    rows = stored(rows.join(firsts.withColumnsRenamed({"a": "component", "b": "root"}), "component", "left")
-                  .withColumn("component", F.coalesce("root", "component")).drop("root"), "near-linked")
+    links = []
+    while True:
+        # Firsts that fill several parts are compared again, as long as that leaves half of them or fewer.
+        firsts = stored(_with_parts(rows.filter("head = component"), "group", F.col("n_shingles")), "near-firsts")
+        found = stored(compare(firsts.withColumn("tiles", F.array(_part()))), "near-firsts-linked")
+        links.append(found)
+        rows = stored(rows.join(found.withColumnsRenamed({"a": "component", "b": "root"}), "component", "left")
+                      .withColumn("component", F.coalesce("root", "component")).drop("root"), "near-linked")
+        if firsts.filter("parts > 1").isEmpty() or 2 * found.filter("a <> b").count() < found.count():
+            break
 
     # What is linked by now is a component. One that fills a part or more has parts of its own,
     # which need no comparison with each other; the small ones of a group share parts.
@@ -242,7 +249,7 @@ def _across_parts(groups: DataFrame, linked: DataFrame, compare) -> DataFrame:
         "group", "own.*", F.transform(others, lambda o: F.xxhash64(F.least("own", o), F.greatest("own", o))).alias("tiles"))
     rows = (rows.join(sizes.select("group", "component", "alone", "owner"), ["group", "component"])
             .join(shelves, ["group", "alone", "owner"]).withColumn("part", _part()).join(tiles, ["group", "alone", "owner", "part"]))
-    return firsts.union(compare(rows))
+    return reduce(DataFrame.union, links, compare(rows))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
