@@ -48,3 +48,9 @@ def test_documents_of_a_shared_host_are_spread(spark, small_tasks):
     log = _rows(spark, DOWNLOAD_LOG, [{"url": f"http://portal.test/{i}", "host": "portal.test", "run_id": "r"} for i in range(100)])
     given = AT.attribute_documents(log.coalesce(1), _portal_units(spark))
     assert given.count() == 3000 and _largest_task(given) <= 300
+
+
+def test_pages_of_a_shared_host_are_spread(spark, small_tasks):
+    log = _rows(spark, CRAWL_LOG, [{"url": f"http://portal.test/{i}", "host": "portal.test", "run_id": "r"} for i in range(100)])
+    given = AT.attribute_pages(log.coalesce(1), _portal_units(spark))
+    assert given.count() == 3000 and _largest_task(given) <= 300
