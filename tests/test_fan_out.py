@@ -54,3 +54,10 @@ def test_pages_of_a_shared_host_are_spread(spark, small_tasks):
     log = _rows(spark, CRAWL_LOG, [{"url": f"http://portal.test/{i}", "host": "portal.test", "run_id": "r"} for i in range(100)])
     given = AT.attribute_pages(log.coalesce(1), _portal_units(spark))
     assert given.count() == 3000 and _largest_task(given) <= 300
+
+
+def test_a_run_is_written_by_several_tasks(spark, tmp_path, small_tasks):
+    log = _rows(spark, CRAWL_LOG, [{"url": f"http://portal.test/{i}", "host": "portal.test", "run_id": "r"} for i in range(100)])
+    ingest_logs(spark, _portal_units(spark), log.coalesce(1), None, str(tmp_path))
+    written = spark.read.parquet(os.path.join(tmp_path, UNIT_PAGES))
+    assert written.count() == 3000 and written.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1500
