@@ -61,3 +61,12 @@ def test_a_run_is_written_by_several_tasks(spark, tmp_path, small_tasks):
     ingest_logs(spark, _portal_units(spark), log.coalesce(1), None, str(tmp_path))
     written = spark.read.parquet(os.path.join(tmp_path, UNIT_PAGES))
     assert written.count() == 3000 and written.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1500
+
+
+def test_pending_files_are_compared_once_per_host(spark):
+    log = _rows(spark, DOWNLOAD_LOG, [
+        {"host": "portal.test", "relative_path": p, "file_hash": h, "run_id": r}
+        for p, h, r in [("old", "h1", "1"), ("new", "h2", "2"), ("new", "h2", "3"), ("bad", "h3", "1"), ("bad", "h4", "2")]])
+    texts = _rows(spark, TEXTS, [{"file_hash": h, "pages": ["text"]} for h in ("h1", "h2", "h4")])
+    pending = C.pending_per_unit(log, log.filter("run_id = '1'"), _portal_units(spark, 2), texts)
+    assert sorted(map(tuple, pending.collect())) == [("u0", "new", "h2"), ("u1", "new", "h2")]
