@@ -18,7 +18,7 @@ from formscout.operators.classify import with_term_flag
 from formscout.operators.fetch import document_hashes
 from formscout.operators.links import header
 from formscout.operators.ranking import number_within
-from formscout.operators.skew import lookup_join
+from formscout.operators.skew import fan_out_join, lookup_join
 
 NOT_FOUND = "SBC not found via crawling"
 NO_PAGE = "no page"
@@ -78,15 +78,41 @@ def with_registered_domain(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
 
 
 def attribute_failures(failures: DataFrame, unit_domains: DataFrame, skip=()) -> DataFrame:
-    """(url, unit_id, domain) for units registered on the URL's domain; ``skip``
+    """Distinct (url, unit_id, domain) for units registered on the URL's domain; ``skip``
     domains give nothing."""
-    ud = unit_domains.select("unit_id", F.lower("domain").alias("domain")).distinct()
-    f = failures.select("url", "domain")
+    ud = registered_units(unit_domains)
+    f = failures.select("url", "domain").distinct()
     skip = [s.lower() for s in skip]
     if skip:
         f = f.filter(~F.col("domain").isin(skip))
         ud = ud.filter(~F.col("domain").isin(skip))
-    return lookup_join(f, ud, "domain").select("url", "unit_id", "domain").distinct()
+    return fan_out_join(f, ud, "domain").select("url", "unit_id", "domain")
+
+
+def registered_units(unit_domains: DataFrame) -> DataFrame:
+    """Distinct (unit_id, domain), domains in lower case."""
+    return unit_domains.select("unit_id", F.lower("domain").alias("domain")).distinct()
+
+
+def failures_per_unit(failures: DataFrame, unit_domains: DataFrame) -> DataFrame:
+    """Distinct failed URLs per unit with any, counted once per domain: a URL has one domain."""
+    per_domain = failures.groupBy("domain").agg(F.count_distinct("url").alias("n"))
+    return registered_units(unit_domains).join(per_domain, "domain").groupBy("unit_id").agg(
+        F.sum("n").alias("n_failed_urls"))
+
+
+def reported_failures(failures: DataFrame, hits: DataFrame, every_hit: bool = True) -> DataFrame:
+    """The failed URLs (url, domain) that decide the recovery report: all hits, and one URL
+    for each domain without any. Without ``every_hit``, one URL for each domain, a hit if it
+    has one; that tells which units have a form.
+    """
+    flagged = failures.select("url", "domain").join(
+        hits.select("url").distinct().withColumn("is_hit", F.lit(True)), "url", "left")
+    hit = F.coalesce("is_hit", F.lit(False))
+    one_each = flagged.groupBy("domain").agg(F.max_by("url", F.struct(hit, "url")).alias("url"), F.bool_or(hit).alias("has_hit"))
+    if not every_hit:
+        return one_each.select("url", "domain")
+    return flagged.filter(hit).select("url", "domain").union(one_each.filter(~F.col("has_hit")).select("url", "domain"))
 
 
 def domain_overlap(failure_domains: DataFrame, unit_domains: DataFrame) -> DataFrame:
@@ -126,15 +152,14 @@ def recovery_report(attributed: DataFrame, hits: DataFrame) -> DataFrame:
     """One distinct row per owning unit and hit, plus a not-found row per unit on a
     domain without any hit.
 
-    ``attributed`` holds (url, unit_id, domain); ``hits`` holds (url, filename) of
+    ``attributed`` holds distinct (url, unit_id, domain); ``hits`` holds (url, filename) of
     the retried URLs that passed. A unit with several hitless domains gets a not-found
     row for each.
     """
-    found = attributed.join(hits, "url", "inner").select(
-        "unit_id", F.lit(NO_PAGE).alias("page"), F.col("url").alias("file_url"), "filename", "domain"
-    ).distinct()
-    hit_domains = attributed.join(hits.select("url"), "url", "left_semi").select("domain").distinct()
-    missing = (attributed.join(hit_domains, "domain", "left_anti")
+    found = lookup_join(attributed, hits.distinct(), "url").select(
+        "unit_id", F.lit(NO_PAGE).alias("page"), F.col("url").alias("file_url"), "filename", "domain")
+    hit_domains = found.select("domain", F.lit(True).alias("has_hit")).distinct().checkpoint(eager=True)
+    missing = (lookup_join(attributed, hit_domains, "domain", "left").filter(F.col("has_hit").isNull())
                .select("unit_id", "domain").distinct()
                .select("unit_id", F.lit(NO_PAGE).alias("page"), F.lit(NOT_FOUND).alias("file_url"),
                        F.lit(NOT_FOUND).alias("filename"), "domain"))
@@ -201,6 +226,6 @@ def still_missing(report: DataFrame, leftover: DataFrame) -> DataFrame:
 
 __all__ = [
     "failure_urls", "distinct_failures", "host_domains", "with_registered_domain",
-    "attribute_failures", "domain_overlap", "retried_downloads", "classify_recovered",
+    "attribute_failures", "registered_units", "failures_per_unit", "reported_failures", "domain_overlap", "retried_downloads", "classify_recovered",
     "recovery_report", "newly_recovered", "compare_years", "catalog_forms", "still_missing", "document_hashes",
 ]

@@ -56,12 +56,20 @@ def classify_recovered(spark: SparkSession, data_dir: str, term: str = TITLE_WIT
     return R.classify_recovered(t.responses, t.texts, term)
 
 
-def recovery_table(t: Tables, skip=(), term: str = TITLE_WITH_SUFFIX) -> DataFrame:
-    # Both inputs are read several times by the report: materialise them once.
-    attributed = R.attribute_failures(_failure_domains(t), t.unit_domains, skip).checkpoint(eager=True)
+def recovery_hits(t: Tables, term: str = TITLE_WITH_SUFFIX) -> DataFrame:
+    """(url, filename) of the retried URLs that lead to a form."""
     judged = R.classify_recovered(t.responses, t.texts, term).filter(F.col("is_hit")).select("url")
-    hits = judged.join(R.retried_downloads(t.responses), "url", "inner").checkpoint(eager=True)
-    return R.recovery_report(attributed, hits).select(*RECOVERED_COLUMNS)
+    return judged.join(R.retried_downloads(t.responses), "url", "inner").checkpoint(eager=True)
+
+
+def recovery_table(t: Tables, skip=(), term: str = TITLE_WITH_SUFFIX, every_hit: bool = True) -> DataFrame:
+    """The recovery report. Without ``every_hit`` it names one form for each domain, which is
+    enough to tell the units with a form from the others."""
+    hits = recovery_hits(t, term)
+    # Only the failed URLs that decide the report are given to units. They are few, so that
+    # giving them anew to each part of the report costs less than storing the attributed rows.
+    telling = R.reported_failures(_failure_domains(t), hits, every_hit).checkpoint(eager=True)
+    return R.recovery_report(R.attribute_failures(telling, t.unit_domains, skip), hits).select(*RECOVERED_COLUMNS)
 
 
 def recover_failures(spark: SparkSession, data_dir: str, skip=(), out_dir: str | None = None,

@@ -63,6 +63,15 @@ def test_a_run_is_written_by_several_tasks(spark, tmp_path, small_tasks):
     assert written.count() == 3000 and written.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1500
 
 
+def test_only_telling_failures_reach_the_units(spark):
+    failures = spark.createDataFrame([(f"http://{d}.test/{i}", f"{d}.test") for d in "ab" for i in range(50)], "url string, domain string")
+    hits = spark.createDataFrame([("http://a.test/7", "f.pdf"), ("http://a.test/9", "g.pdf")], "url string, filename string")
+    telling = sorted(r["url"] for r in R.reported_failures(failures, hits).collect())
+    assert len(telling) == 3 and telling[:2] == ["http://a.test/7", "http://a.test/9"]
+    one_each = {r["domain"]: r["url"] for r in R.reported_failures(failures, hits, every_hit=False).collect()}
+    assert sorted(one_each) == ["a.test", "b.test"] and one_each["a.test"] in telling[:2]
+
+
 def test_pending_files_are_compared_once_per_host(spark):
     log = _rows(spark, DOWNLOAD_LOG, [
         {"host": "portal.test", "relative_path": p, "file_hash": h, "run_id": r}
