@@ -56,6 +56,13 @@ def test_pages_of_a_shared_host_are_spread(spark, small_tasks):
     assert given.count() == 3000 and _largest_task(given) <= 300
 
 
+def test_failures_of_a_shared_domain_are_spread(spark, small_tasks):
+    failures = spark.createDataFrame([(f"http://portal.test/{i}", "portal.test") for i in range(100)], "url string, domain string")
+    domains = spark.createDataFrame([(f"u{i}", "Portal.test") for i in range(30)], "unit_id string, domain string")
+    given = R.attribute_failures(failures.coalesce(1), domains)
+    assert given.count() == 3000 and _largest_task(given) <= 300
+
+
 def test_a_run_is_written_by_several_tasks(spark, tmp_path, small_tasks):
     log = _rows(spark, CRAWL_LOG, [{"url": f"http://portal.test/{i}", "host": "portal.test", "run_id": "r"} for i in range(100)])
     ingest_logs(spark, _portal_units(spark), log.coalesce(1), None, str(tmp_path))
