@@ -89,7 +89,7 @@ def newly_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def still_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return R.still_missing(recovery_table(t), A.leftover_units(t.unit_state))
+    return R.still_missing(recovery_table(t, every_hit=False), A.leftover_units(t.unit_state))
 
 
 def compare_years(spark: SparkSession, data_dir: str) -> DataFrame:
