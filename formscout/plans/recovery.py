@@ -84,7 +84,7 @@ def recover_failures(spark: SparkSession, data_dir: str, skip=(), out_dir: str |
 
 def newly_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return R.newly_recovered(recovery_table(t), t.known_forms)
+    return R.newly_recovered(recovery_table(t, every_hit=False), t.known_forms)
 
 
 def still_missing(spark: SparkSession, data_dir: str) -> DataFrame:
