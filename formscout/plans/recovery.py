@@ -96,7 +96,7 @@ def compare_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's forms, crawled or recovered, against those of earlier collections."""
     t = Tables(spark, data_dir)
     crawled = matches_per_unit(spark, data_dir).filter("n_matches > 0")
-    return R.compare_years(t.unit_state, crawled, recovery_table(t), t.known_forms)
+    return R.compare_years(t.unit_state, crawled, recovery_table(t, every_hit=False), t.known_forms)
 
 
 def catalog_forms(spark: SparkSession, data_dir: str) -> DataFrame:
