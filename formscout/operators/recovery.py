@@ -193,28 +193,38 @@ def compare_years(units: DataFrame, crawled: DataFrame, report: DataFrame, known
     return rows.groupBy("unit_id").agg(*flags, F.max("form_year").alias("last_form_year")).withColumn("change", change)
 
 
-def catalog_forms(hosts: DataFrame, crawled: DataFrame, recovered: DataFrame, texts: DataFrame) -> DataFrame:
+def unit_sites(hosts: DataFrame, unit_domains: DataFrame) -> DataFrame:
+    """(unit_id, site, hosts, domains): units with the same hosts and domains share a site."""
+    none = F.lit(None).cast("string")
+    keys = hosts.select("unit_id", "host", none.alias("domain")).union(
+        registered_units(unit_domains).select("unit_id", none, "domain"))
+    sites = keys.groupBy("unit_id").agg(F.array_sort(F.collect_set("host")).alias("hosts"),
+                                        F.array_sort(F.collect_set("domain")).alias("domains"))
+    return sites.withColumn("site", F.sha2(F.to_json(F.struct("hosts", "domains")), 256))
+
+
+def catalog_forms(units: DataFrame, crawled: DataFrame, recovered: DataFrame, texts: DataFrame) -> DataFrame:
     """Every form of the year once per unit, with its sources, URLs and coverage period.
 
-    ``crawled`` (host, url, file_hash) are distinct forms in the crawl's log, ``recovered``
-    (unit_id, url, file_hash) those of the recovery, and ``hosts`` (unit_id, host) the units.
-    URLs are counted per host before they are given to its units. A URL that both sources
-    have counts once.
+    ``crawled`` (host, url, file_hash) are the forms in the crawl's log, ``recovered``
+    (domain, url, file_hash) those of the recovery, and ``units`` comes from ``unit_sites``.
+    All units of a site have the same forms, so these are put together once per site and
+    given to its units at the end. A URL that both sources have counts once.
     """
-    per_host = crawled.groupBy("host", "file_hash").agg(F.count("url").alias("n_urls"), F.min("url").alias("url"))
-    from_crawl = lookup_join(per_host, hosts, "host").select(
-        "unit_id", "file_hash", "n_urls", "url", F.lit(True).alias("from_crawl"), F.lit(False).alias("from_recovery"))
-    known = recovered.join(hosts, "unit_id", "left").join(
-        crawled.withColumn("known", F.lit(True)), ["host", "url", "file_hash"], "left")
-    from_recovery = known.groupBy("unit_id", "file_hash").agg(
-        F.count_distinct(F.when(F.col("known").isNull(), F.col("url"))).alias("n_urls"), F.min("url").alias("url"),
-        F.lit(False).alias("from_crawl"), F.lit(True).alias("from_recovery"))
-    forms = from_crawl.unionByName(from_recovery).groupBy("unit_id", "file_hash").agg(
-        F.min("url").alias("url"), F.sum("n_urls").alias("n_urls"),
+    sites = units.select("site", "hosts", "domains").dropDuplicates(["site"])
+
+    def of_sites(forms: DataFrame, key: str, from_crawl: bool) -> DataFrame:
+        return fan_out_join(forms, sites.select("site", F.explode(f"{key}s").alias(key)), key).select(
+            "site", "file_hash", "url", F.lit(from_crawl).alias("from_crawl"), F.lit(not from_crawl).alias("from_recovery"))
+
+    forms = of_sites(crawled, "host", True).union(of_sites(recovered, "domain", False)).groupBy("site", "file_hash").agg(
+        F.min("url").alias("url"), F.count_distinct("url").alias("n_urls"),
         F.bool_or("from_crawl").alias("from_crawl"), F.bool_or("from_recovery").alias("from_recovery"))
     first, last = coverage_period("pages")
     periods = texts.select("file_hash", first.alias("first_day"), last.alias("last_day")).filter("first_day IS NOT NULL")
-    return forms.join(periods, "file_hash", "left").select(
+    # Read twice, to be spread and to be given to the units.
+    dated = forms.join(periods, "file_hash", "left").checkpoint(eager=True)
+    return fan_out_join(dated, units.select("unit_id", "site"), "site").select(
         "unit_id", "file_hash", "url", "n_urls", "from_crawl", "from_recovery", "first_day", "last_day")
 
 
@@ -226,6 +236,6 @@ def still_missing(report: DataFrame, leftover: DataFrame) -> DataFrame:
 
 __all__ = [
     "failure_urls", "distinct_failures", "host_domains", "with_registered_domain",
-    "attribute_failures", "registered_units", "failures_per_unit", "reported_failures", "domain_overlap", "retried_downloads", "classify_recovered",
+    "attribute_failures", "registered_units", "failures_per_unit", "reported_failures", "unit_sites", "domain_overlap", "retried_downloads", "classify_recovered",
     "recovery_report", "newly_recovered", "compare_years", "catalog_forms", "still_missing", "document_hashes",
 ]

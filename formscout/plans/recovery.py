@@ -105,6 +105,6 @@ def catalog_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     forms = C.classify_documents(t.texts).filter("is_match").select("file_hash")
     crawled = t.download_log.select("host", "url", "file_hash").distinct().join(forms, "file_hash")
     retried = t.responses.filter(F.col("attempt") == 2).select("url", F.md5("body").alias("file_hash")).distinct()
-    recovered = (recovery_table(t).filter(F.col("file_url") != R.NOT_FOUND)
-                 .select("unit_id", F.col("file_url").alias("url")).distinct().join(retried, "url"))
-    return R.catalog_forms(unit_hosts(t.unit_state), crawled, recovered, t.texts)
+    recovered = _failure_domains(t).join(recovery_hits(t).select("url"), "url").select("url", "domain").join(retried, "url")
+    units = R.unit_sites(unit_hosts(t.unit_state), t.unit_domains).checkpoint(eager=True)
+    return R.catalog_forms(units, crawled.checkpoint(eager=True), recovered.checkpoint(eager=True), t.texts)

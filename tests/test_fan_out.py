@@ -79,6 +79,19 @@ def test_only_telling_failures_reach_the_units(spark):
     assert sorted(one_each) == ["a.test", "b.test"] and one_each["a.test"] in telling[:2]
 
 
+def test_units_of_one_site_share_their_catalogue(spark):
+    hosts = spark.createDataFrame([("u", "www.a.test"), ("v", "www.a.test"), ("w", "www.a.test")], "unit_id string, host string")
+    domains = spark.createDataFrame([("u", "a.test"), ("v", "A.test"), ("w", "b.test"), ("x", "b.test")], "unit_id string, domain string")
+    units = R.unit_sites(hosts, domains)
+    assert units.select("site").distinct().count() == 3
+    crawled = spark.createDataFrame([("www.a.test", "http://www.a.test/1", "h")], "host string, url string, file_hash string")
+    recovered = spark.createDataFrame([("a.test", "http://www.a.test/1", "h"), ("b.test", "http://b.test/2", "h")],
+                                      "domain string, url string, file_hash string")
+    forms = R.catalog_forms(units, crawled, recovered, _rows(spark, TEXTS, [{"file_hash": "h", "pages": ["no dates"]}]))
+    found = {r["unit_id"]: (r["n_urls"], r["from_crawl"], r["from_recovery"]) for r in forms.collect()}
+    assert found == {"u": (1, True, True), "v": (1, True, True), "w": (2, True, True), "x": (1, False, True)}
+
+
 def test_pending_files_are_compared_once_per_host(spark):
     log = _rows(spark, DOWNLOAD_LOG, [
         {"host": "portal.test", "relative_path": p, "file_hash": h, "run_id": r}
