@@ -119,12 +119,11 @@ def unit_status_report(units: DataFrame, pages: DataFrame, documents: DataFrame,
                        matches: DataFrame, failed: DataFrame) -> DataFrame:
     """One status line per unit: counts of pages, documents, matches and failed URLs,
     and the stage it has reached."""
-    failed_counts = failed.groupBy("unit_id").agg(F.count_distinct("url").alias("n_failed_urls"))
     out = (units.select("unit_id", "start_url")
            .join(pages.select("unit_id", "n_pages"), "unit_id", "left")
            .join(documents.select("unit_id", "n_documents"), "unit_id", "left")
            .join(matches.select("unit_id", "n_matches"), "unit_id", "left")
-           .join(failed_counts, "unit_id", "left"))
+           .join(failed.select("unit_id", "n_failed_urls"), "unit_id", "left"))
     zero = F.lit(0).cast("bigint")
     cols = {c: F.coalesce(F.col(c), zero).cast("bigint") for c in
             ["n_pages", "n_documents", "n_matches", "n_failed_urls"]}

@@ -74,7 +74,7 @@ def unit_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = C.matches_per_unit_from_hosts(host_level, units)
     failures = R.with_registered_domain(R.distinct_failures(R.failure_urls(t.failure_log)).select("url"),
                                         t.suffixes)
-    failed = R.attribute_failures(failures, t.unit_domains)
+    failed = R.failures_per_unit(failures, t.unit_domains)
     return A.unit_status_report(units, pages, documents, matches, failed)
 
 

@@ -79,6 +79,14 @@ def test_only_telling_failures_reach_the_units(spark):
     assert sorted(one_each) == ["a.test", "b.test"] and one_each["a.test"] in telling[:2]
 
 
+def test_failures_are_counted_over_all_domains_of_a_unit(spark):
+    failures = spark.createDataFrame([("http://a.test/1", "a.test"), ("http://a.test/2", "a.test"), ("http://b.test/", "b.test")],
+                                     "url string, domain string")
+    domains = spark.createDataFrame([("u", "a.test"), ("u", "A.test"), ("u", "b.test"), ("v", "b.test"), ("w", "c.test")],
+                                    "unit_id string, domain string")
+    assert sorted(map(tuple, R.failures_per_unit(failures, domains).collect())) == [("u", 3), ("v", 1)]
+
+
 def test_units_of_one_site_share_their_catalogue(spark):
     hosts = spark.createDataFrame([("u", "www.a.test"), ("v", "www.a.test"), ("w", "www.a.test")], "unit_id string, host string")
     domains = spark.createDataFrame([("u", "a.test"), ("v", "A.test"), ("w", "b.test"), ("x", "b.test")], "unit_id string, domain string")
