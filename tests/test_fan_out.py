@@ -63,6 +63,13 @@ def test_failures_of_a_shared_domain_are_spread(spark, small_tasks):
     assert given.count() == 3000 and _largest_task(given) <= 300
 
 
+@pytest.mark.parametrize("job", [export.number_matches])
+def test_matches_are_given_to_units_in_many_tasks(spark, sf001, monkeypatch, job):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    plan = job(spark, sf001)
+    assert plan.count() > 50 and _largest_task(plan) <= 45
+
+
 def test_a_run_is_written_by_several_tasks(spark, tmp_path, small_tasks):
     log = _rows(spark, CRAWL_LOG, [{"url": f"http://portal.test/{i}", "host": "portal.test", "run_id": "r"} for i in range(100)])
     ingest_logs(spark, _portal_units(spark), log.coalesce(1), None, str(tmp_path))
