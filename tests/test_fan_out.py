@@ -63,7 +63,7 @@ def test_failures_of_a_shared_domain_are_spread(spark, small_tasks):
     assert given.count() == 3000 and _largest_task(given) <= 300
 
 
-@pytest.mark.parametrize("job", [export.number_matches, export.with_clean_name])
+@pytest.mark.parametrize("job", [export.number_matches, export.with_clean_name, export.export_matches])
 def test_matches_are_given_to_units_in_many_tasks(spark, sf001, monkeypatch, job):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
     plan = job(spark, sf001)
