@@ -9,8 +9,9 @@ language's last wanted score are never grown. For a grown phrase the cut before
 is a closer bound. Phrases with the highest ones are scored in full first, and of the others
 only those that can still reach the last wanted score.
 
-Texts are turned once into the hashes of their words, and every step scans those. A task
-counts phrases in large blocks before anything is shuffled. Which phrases a scan should look
+Texts are turned once into the hashes of their words, and every step scans those. Most
+phrases are rare, so hashes are counted first, packed into few rows, and words are only counted
+of phrases whose hash is frequent. Which phrases a scan should look
 at is told by a bit filter of bounded size: a wrong yes costs time but no phrase is missed,
 and counts come from the words themselves. Words are told apart by 64-bit hashes.
 """
@@ -18,7 +19,7 @@ and counts come from the words themselves. Words are told apart by 64-bit hashes
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import repeat
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -34,8 +35,10 @@ MIN_COUNT = 100
 TOP = 2000
 # First words are grown in steps, the rarest first; a step ends at this share of them.
 STEPS = (0.5, 1.0)
-# Words of texts in which a task counts at a time.
-BLOCK_WORDS = 1_000_000
+# Words of texts in which a task counts at a time; its memory grows with them.
+BLOCK_WORDS = 100_000
+# Words of all texts for each part in which hashes are added up.
+PART_WORDS = 2_000_000
 # A filter has 2 ** bits places: 64 or more for each phrase, but no more than 2 ** 28 (32 MB).
 MOST_FILTER_BITS = 28
 
@@ -96,27 +99,35 @@ class PhraseFilter(NamedTuple):
         return first & second & np.uint64(1) > 0
 
 
+def _hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The hashes of phrases given by their hash or by their words."""
+    if "hash" in batch.schema.names:
+        yield batch.column("hash").to_numpy().view(np.uint64)
+        return
+    words = batch.column("phrase").value_lengths().to_numpy()
+    for count in np.unique(words):
+        phrases = batch.column("phrase").filter(pa.array(words == count)).flatten().to_numpy().view(np.uint64)
+        h = np.zeros(len(phrases) // count, np.uint64)
+        for ids in phrases.reshape(-1, count).T:
+            h = _join_word(h, ids)
+        yield h
+
+
 def _set_bits(size: int):
     def set_bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(1 << (size - 6), np.uint64)
-        for batch in batches:
-            words = batch.column("phrase").value_lengths().to_numpy()
-            for count in np.unique(words):
-                phrases = batch.column("phrase").filter(pa.array(words == count)).flatten().to_numpy().view(np.uint64)
-                h = np.zeros(len(phrases) // count, np.uint64)
-                for ids in phrases.reshape(-1, count).T:
-                    h = _join_word(h, ids)
-                for at in _places(h, size):
-                    np.bitwise_or.at(bits, at >> np.uint64(6), np.uint64(1) << (at & np.uint64(63)))
+        for h in chain.from_iterable(map(_hashes, batches)):
+            for at in _places(h, size):
+                np.bitwise_or.at(bits, at >> np.uint64(6), np.uint64(1) << (at & np.uint64(63)))
         at = np.flatnonzero(bits)
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(bits[at].view(np.int64))], ["at", "bits"])
     return set_bits
 
 
 def phrase_filter(phrases: DataFrame) -> PhraseFilter:
-    """A filter of the stored ``phrases``; only its set bits reach the caller."""
+    """A filter of the stored ``phrases`` (phrase or hash); only its set bits reach the caller."""
     size = min(max(16, (64 * phrases.count()).bit_length()), MOST_FILTER_BITS)
-    rows = phrases.select("phrase").mapInArrow(_set_bits(size), "at int, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    rows = phrases.select("hash" if "hash" in phrases.columns else "phrase").mapInArrow(_set_bits(size), "at int, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     bits = np.zeros(1 << (size - 6), np.uint64)
     bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return PhraseFilter(bits, size)
@@ -165,21 +176,59 @@ def _grouped(block: Block, at: np.ndarray, h: np.ndarray, words: int) -> tuple[n
     return at, runs, [pa.array(c, pa.int64()) for c in columns]
 
 
-def _count(words: int, prefixes: PhraseFilter | None = None, last: PhraseFilter | None = None):
-    """Count phrases of so many words, if the filters take the words before the last and the last."""
+def _find(block: Block, words: int, prefixes: PhraseFilter | None = None, last: PhraseFilter | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of phrases of so many words, if the filters take the words before the last and the last."""
+    size = len(block.ids) - MAX_WORDS
+    h, able = np.zeros(size, np.uint64), np.ones(size, bool)
+    for k in range(words):
+        ids = block.ids[k:k + size]
+        able &= ids != 0
+        if prefixes and k == words - 1:
+            able &= prefixes.holds(h)
+            able[able] = last.holds(_join_word(np.uint64(0), ids[able]))
+        h = _join_word(h, ids)
+    at = np.flatnonzero(able)
+    return at, h[at]
+
+
+def _runs(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.r_[np.ones(min(1, len(ordered)), bool), ordered[1:] != ordered[:-1]])
+
+
+def _count_hashes(words: int, part_bits: int, *filters: PhraseFilter):
+    """Count the hashes of phrases; those with the same first bits share a row for each block."""
+    def count_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            h = np.sort(_find(block, words, *filters)[1])
+            runs = _runs(h)
+            counts, h = np.diff(np.r_[runs, len(h)]), h[runs]
+            parts = (h >> np.uint64(64 - part_bits)).astype(np.int32)
+            starts = _runs(parts)
+            ends = pa.py_buffer(np.r_[starts, len(h)].astype(np.int32) * 8)
+            packed = [pa.Array.from_buffers(pa.binary(), len(starts), [None, ends, pa.py_buffer(values)]) for values in (h, counts)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts[starts]), *packed], ["part", "hashes", "counts"])
+    return count_hashes
+
+
+def _frequent_hashes(least: int):
+    """The hashes of a part that were counted ``least`` times or more in all blocks."""
+    def frequent_hashes(part: pa.Table) -> pa.Table:
+        h, counts = (np.frombuffer(b"".join(part[name].to_pylist()), kind) for name, kind in (("hashes", np.uint64), ("counts", np.int64)))
+        order = np.argsort(h)
+        h = h[order]
+        runs = _runs(h)
+        return pa.table({"hash": h[runs][np.add.reduceat(counts[order], runs) >= least].view(np.int64)})
+    return frequent_hashes
+
+
+def _count(words: int, wanted: PhraseFilter, *filters: PhraseFilter):
+    """Count the wanted phrases of so many words by their words."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            size = len(block.ids) - MAX_WORDS
-            h, able = np.zeros(size, np.uint64), np.ones(size, bool)
-            for k in range(words):
-                ids = block.ids[k:k + size]
-                able &= ids != 0
-                if prefixes and k == words - 1:
-                    able &= prefixes.holds(h)
-                    able[able] = last.holds(_join_word(np.uint64(0), ids[able]))
-                h = _join_word(h, ids)
-            at = np.flatnonzero(able)
-            yield pa.RecordBatch.from_arrays(_grouped(block, at, h[at], words)[2], ["lang", *WORDS[:words], "count"])
+            at, h = _find(block, words, *filters)
+            taken = wanted.holds(h)
+            yield pa.RecordBatch.from_arrays(_grouped(block, at[taken], h[taken], words)[2], ["lang", *WORDS[:words], "count"])
     return count
 
 
@@ -208,19 +257,23 @@ def _longs(*names: str) -> str:
     return ", ".join(f"{name} long" for name in names)
 
 
-def _frequent(texts: DataFrame, words: int, *filters: PhraseFilter) -> DataFrame:
-    """lang, phrase and count of the phrases of so many words that occur ``MIN_COUNT`` times."""
-    ids = WORDS[:words]
-    return stored(texts.select("lang", "ids").mapInArrow(_count(words, *filters), _longs("lang", *ids, "count"))
+def _frequent(texts: DataFrame, part_bits: int, words: int, *filters: PhraseFilter) -> DataFrame:
+    """lang, phrase and count of the phrases of so many words that occur ``MIN_COUNT`` times.
+
+    Hashes are added up in 2 ** ``part_bits`` parts."""
+    ids, texts = WORDS[:words], texts.select("lang", "ids")
+    hashes = stored(texts.mapInArrow(_count_hashes(words, part_bits, *filters), "part int, hashes binary, counts binary")
+                    .groupBy("part").applyInArrow(_frequent_hashes(MIN_COUNT), "hash long"), "phrase-hashes")
+    return stored(texts.mapInArrow(_count(words, phrase_filter(hashes), *filters), _longs("lang", *ids, "count"))
                   .groupBy("lang", *ids).agg(F.sum("count").alias("count")).filter(F.col("count") >= MIN_COUNT)
                   .select("lang", F.array(*ids).alias("phrase"), "count"), "phrases")
 
 
-def grow(texts: DataFrame, first: DataFrame, words: PhraseFilter) -> DataFrame | None:
+def grow(texts: DataFrame, part_bits: int, first: DataFrame, words: PhraseFilter) -> DataFrame | None:
     """Frequent phrases (lang, phrase, count) of two and more words that start with a word of ``first``."""
     grown, prefixes = None, first
     for size in range(2, MAX_WORDS + 1):
-        prefixes = _frequent(texts, size, phrase_filter(prefixes), words)
+        prefixes = _frequent(texts, part_bits, size, phrase_filter(prefixes), words)
         if prefixes.isEmpty():
             break
         grown = prefixes if grown is None else grown.union(prefixes)
@@ -301,7 +354,8 @@ def mine_phrases(docs: DataFrame, top: int = TOP) -> DataFrame:
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("name"))
     texts = stored(docs.mapInArrow(_encode, "name string, lang long, ids binary, n long"), "phrase-words")
     totals = stored(texts.groupBy("lang", "name").agg(F.sum("n").alias("n")), "phrase-totals")
-    words = _frequent(texts, 1)
+    part_bits = max(6, ((totals.agg(F.sum("n")).first()[0] or 0) // PART_WORDS).bit_length())
+    words = _frequent(texts, part_bits, 1)
     frequent = phrase_filter(words)
     limits = stored(words.groupBy("lang").agg(F.percentile_approx("count", list(STEPS), 1000).alias("limits")), "phrase-steps")
     open_words = small_join(small_join(words, limits, "lang"), totals, "lang").withColumn("bound", F.expr("1000 * n div count"))
@@ -312,7 +366,7 @@ def mine_phrases(docs: DataFrame, top: int = TOP) -> DataFrame:
             first = first.filter(F.col("count") > F.col("limits")[step - 1])
             if settled is not None:
                 first = small_join(first, settled, "lang", "left").filter("least is null or bound >= least")
-        grown = grow(texts, stored(first.select("phrase"), "phrase-starts"), frequent)
+        grown = grow(texts, part_bits, stored(first.select("phrase"), "phrase-starts"), frequent)
         if grown is None:
             continue
         waiting = stored(with_bounds(grown, words, totals), "phrase-bounds")

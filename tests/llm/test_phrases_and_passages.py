@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from formscout.llm import collocations, contamination
@@ -53,6 +56,15 @@ def test_phrases_match_a_full_count(spark, monkeypatch, top, block, bits):
     assert expected and sorted(map(tuple, collocations.mine_phrases(docs, top).collect())) == expected
 
 
+def test_rare_phrases_are_packed_into_few_rows():
+    texts = [np.arange(i * 1000 + 1, (i + 1) * 1000 + 1, dtype=np.uint64).tobytes() for i in range(1000)] + [np.full(9, 7, np.uint64).tobytes()]
+    batch = pa.RecordBatch.from_arrays([pa.array([1] * len(texts)), pa.array(texts)], ["lang", "ids"])
+    packed = pa.Table.from_batches(collocations._count_hashes(1, 6)([batch]))
+    assert packed.num_rows <= 64 * 11 and max(len(h) for h in packed["hashes"].to_pylist()) < 8 * 4000
+    frequent = [h for part in range(64) for h in collocations._frequent_hashes(10)(packed.filter(pc.equal(packed["part"], part)))["hash"].to_pylist()]
+    assert frequent == collocations._join_word(np.uint64(0), np.array([7], np.uint64)).view(np.int64).tolist()
+
+
 def test_no_documents_no_phrases(spark):
     docs = spark.createDataFrame(ODD, "text string, lang string")
     assert collocations.mine_phrases(docs).collect() == collocations.mine_phrases(docs.limit(0)).collect() == []
