@@ -44,6 +44,19 @@ def test_a_fan_out_join_equals_a_plain_join(spark, monkeypatch, limit, together)
         map(str, big.join(lookup, "k").select("k", "v", "run", "w").collect()))
 
 
+@pytest.mark.parametrize("together", [None, "run"])
+def test_a_busy_key_is_spread_when_the_lookup_is_large(spark, monkeypatch, together):
+    monkeypatch.setattr(skew, "LOOKUP_LIMIT", 40)
+    big = spark.createDataFrame([("hot", i, f"r{i % 2}") for i in range(100)] + [("k1", 1, "r0"), ("k1", 1, "r0"), (None, 2, None)],
+                                "k string, v int, run string")
+    lookup = spark.createDataFrame([("hot", i) for i in range(30)] + [(f"k{i}", i) for i in range(30)] + [(None, 3)], "k string, w int")
+    got = skew.fan_out_join(big.coalesce(1), lookup, "k", together, rows_per_task=100)
+    assert sorted(map(str, got.select("k", "v", "run", "w").collect())) == sorted(
+        map(str, big.join(lookup, "k").select("k", "v", "run", "w").collect()))
+    # Broadcast keys are dealt evenly, without a copy of the lookup for each task.
+    assert _largest_task(got) <= 450
+
+
 def test_documents_of_a_shared_host_are_spread(spark, small_tasks):
     log = _rows(spark, DOWNLOAD_LOG, [{"url": f"http://portal.test/{i}", "host": "portal.test", "run_id": "r"} for i in range(100)])
     given = AT.attribute_documents(log.coalesce(1), _portal_units(spark))
