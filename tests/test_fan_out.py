@@ -83,6 +83,12 @@ def test_matches_are_given_to_units_in_many_tasks(spark, sf001, monkeypatch, job
     assert plan.count() > 50 and _largest_task(plan) <= 45
 
 
+def test_names_are_cleaned_before_matches_are_given_to_units(spark, sf001):
+    plan = export.export_matches(spark, sf001)
+    given = plan._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert given.startswith("Project") and "target_path" in given and "regexp_replace" not in given
+
+
 def test_a_run_is_written_by_several_tasks(spark, tmp_path, small_tasks):
     log = _rows(spark, CRAWL_LOG, [{"url": f"http://portal.test/{i}", "host": "portal.test", "run_id": "r"} for i in range(100)])
     ingest_logs(spark, _portal_units(spark), log.coalesce(1), None, str(tmp_path))
