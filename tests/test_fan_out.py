@@ -76,6 +76,16 @@ def test_failures_of_a_shared_domain_are_spread(spark, small_tasks):
     assert given.count() == 3000 and _largest_task(given) <= 300
 
 
+def test_failures_of_a_shared_domain_are_spread_among_many_domains(spark, monkeypatch, small_tasks):
+    monkeypatch.setattr(skew, "LOOKUP_LIMIT", 40)
+    failures = spark.createDataFrame([(f"http://portal.test/{i}", "portal.test") for i in range(100)] + [("http://d1.test/", "d1.test")],
+                                     "url string, domain string")
+    domains = spark.createDataFrame([(f"u{i}", "Portal.test") for i in range(30)] + [(f"v{i}", f"d{i}.test") for i in range(30)],
+                                    "unit_id string, domain string")
+    given = R.attribute_failures(failures.coalesce(1), domains)
+    assert given.count() == 3001 and _largest_task(given) <= 300
+
+
 @pytest.mark.parametrize("job", [export.number_matches, export.with_clean_name, export.export_matches])
 def test_matches_are_given_to_units_in_many_tasks(spark, sf001, monkeypatch, job):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
