collect_forms: hash documents, parse searches and find pages once

Symptom: A year's collection hashed every captured document three times, parsed the search results twice and looked up the pages of each crawl level twice.
Evidence: On 0.12 GB of input the query read 1,915,723 rows and shuffled 60.3 MB; six scans went over the responses.
Fix: The units, the search candidates, the pages of a crawl level and the documents found are stored as soon as they are known, and later steps read them. crawl_and_log also returns the content hashes, and hashes only documents that the crawl found unless these are too many to broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 815 -> 885 s, shuffle 0.63 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.62 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 144 -> 139 MB; at 6 GB of input CPU 4803 -> 5041 s, shuffle 5.52 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 20.51 -> 11.72 GB, longest task 1840 -> 1940 s, peak JVM execution memory of a task 697 -> 697 MB; with hot keys, at 1 GB of input CPU 920 -> 854 s, shuffle 0.63 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.62 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 144 -> 139 MB.

@@ -122,7 +122,8 @@ def find_start_urls(units: DataFrame, search_responses: DataFrame) -> tuple[Data
     marked searched and gets that call's time. Others keep every value, including
     units searched without result, which are therefore searched again next time.
     """
-    candidates = latest_call_candidates(search_responses, units)
+    # Read by both outputs: parse the payloads once.
+    candidates = latest_call_candidates(search_responses, units).checkpoint(eager=True)
     rank1 = candidates.filter((F.col("rank") == 1) & F.col("start_url").isNotNull()).select(
         "unit_id", F.col("start_url").alias("new_url"), F.col("searched_at").alias("new_at"))
     updated = update_units(

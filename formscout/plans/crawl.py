@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from formscout.operators import crawl as CR
 from formscout.operators import fetch as FE
 from formscout.operators import links as LK
+from formscout.operators.skew import LOOKUP_LIMIT
 from formscout.session import work_dir
 from formscout.sources import logs as LG
 from formscout.sources.state import load_table, save_snapshot, save_table
@@ -99,14 +100,16 @@ def run_id_of(run_time: dt.datetime) -> str:
 
 
 def crawl_and_log(spark: SparkSession, units: DataFrame, responses: DataFrame, rules: DataFrame,
-                  earlier_downloads: DataFrame, out_dir: str, run_id: str, max_depth: int = 2) -> DataFrame:
+                  earlier_downloads: DataFrame, out_dir: str, run_id: str, max_depth: int = 2
+                  ) -> tuple[DataFrame, DataFrame]:
     """Crawl from the unscraped units' start URLs and write the run's logs.
 
     Writes the crawl table, the page log (pages with a 200 response and a content
     type, as a crawler logs them: final URL, pre-redirect host), the document log
     (each document registered once across runs against ``earlier_downloads``, with a row
     for every host that led to it, so that each host's units get credit) and the failure
-    log of URLs that could not be processed. Returns the crawl table.
+    log of URLs that could not be processed. Returns the crawl table and the (url, file_hash)
+    of the documents found.
     """
     crawled = CR.crawl(CR.crawl_seeds(units), responses, rules, max_depth)
     path = save_table(crawled, f"{out_dir}/crawl/{run_id}", "error")
@@ -115,15 +118,20 @@ def crawl_and_log(spark: SparkSession, units: DataFrame, responses: DataFrame, r
     ok = crawled.filter((F.col("status") == 200) & F.col("content_type").isNotNull()
                         & F.col("error").isNull())
     pages = ok.select("referring_url", F.col("final_url").alias("url"), "host", "content_type")
-    doc_rows = ok.filter(F.col("is_document")).select(F.col("final_url").alias("url"), "host").distinct()
-    hashes = FE.document_hashes(responses).select("url", "file_hash")
-    registered = FE.register_downloads(hashes.join(doc_rows, "url", "left_semi"), earlier_downloads)
+    doc_rows = (ok.filter(F.col("is_document")).select(F.col("final_url").alias("url"), "host").distinct()
+                .checkpoint(eager=True))
+    if doc_rows.count() <= LOOKUP_LIMIT:
+        # Only the bodies of documents found are hashed.
+        responses = responses.join(F.broadcast(doc_rows.select("url")), "url", "left_semi")
+    hashes = (FE.document_hashes(responses).select("url", "file_hash").join(doc_rows, "url", "left_semi")
+              .checkpoint(eager=True))
+    registered = FE.register_downloads(hashes, earlier_downloads)
     documents = registered.join(doc_rows, "url", "inner")
     failures = crawled.filter(F.col("error").isNotNull() | F.col("status").isNull()
                               | ~F.col("status").between(200, 399)
                               | ((F.col("status") == 200) & F.col("content_type").isNull())).select("url")
     LG.write_run_logs(pages, documents, failures, f"{out_dir}/logs", run_id)
-    return crawled
+    return crawled, hashes
 
 
 def crawl_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -132,8 +140,8 @@ def crawl_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     out_dir = out_dir or work_dir(spark, "crawl")
     t = Tables(spark, data_dir)
     run_id = run_id_of(run_time or dt.datetime.now())
-    crawled = crawl_and_log(spark, t.unit_state, t.responses, t.rules, t.download_log,
-                            out_dir, run_id, max_depth)
+    crawled, _ = crawl_and_log(spark, t.unit_state, t.responses, t.rules, t.download_log,
+                               out_dir, run_id, max_depth)
     return crawled.select(*CR.CRAWL_COLUMNS)
 
 
