@@ -2,6 +2,7 @@
 and what all of them have in common is worked out once."""
 
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,3 +144,20 @@ def test_pending_files_are_compared_once_per_host(spark):
     texts = _rows(spark, TEXTS, [{"file_hash": h, "pages": ["text"]} for h in ("h1", "h2", "h4")])
     pending = C.pending_per_unit(log, log.filter("run_id = '1'"), _portal_units(spark, 2), texts)
     assert sorted(map(tuple, pending.collect())) == [("u0", "new", "h2"), ("u1", "new", "h2")]
+
+
+def test_names_of_matches_are_cleaned_once(spark):
+    # Made-up documents: two of one name, and two whose names come from the unit.
+    log = [("http://a.test/x/form.pdf", "p1"), ("http://a.test/y/form.pdf", "p2"), ("", "p3"), (None, "p4"), ("http://a.test/x/form.pdf", "p1")]
+    t = SimpleNamespace(
+        download_log=spark.createDataFrame([(url, path, "h", "a.test") for url, path in log],
+                                           "url string, relative_path string, file_hash string, host string"),
+        texts=spark.createDataFrame([("h", ["Summary of Benefits and Coverage"], None)], "file_hash string, pages array<string>, error string"),
+        unit_state=spark.createDataFrame([("u", "Unit", "http://a.test/"), ("v", None, "http://a.test/b"), ("w", "W", None)],
+                                         "unit_id string, name string, start_url string"))
+    plan = export.host_export_plan(t)
+    found = sorted((r["path"], r["url"], r["match_index"], r["file_name"]) for r in plan.collect())
+    assert found == [("p1", "http://a.test/x/form.pdf", 0, "form.pdf"), ("p2", "http://a.test/y/form.pdf", 1, "form_1.pdf"),
+                     ("p3", "", 2, None), ("p4", None, 3, None)]
+    assert export.unit_export_plan(t).groupBy("unit_id").count().orderBy("unit_id").collect() == [("u", 4), ("v", 4)]
+    assert "Join" not in plan._jdf.queryExecution().optimizedPlan().toString()
